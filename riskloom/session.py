@@ -1,0 +1,21 @@
+"""A Spark session with the settings that the jobs work best with."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    # Split a join partition that one client or loan dominates, even at the price of an extra shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression slows down the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session; ``settings`` override the recommended ones."""
+    builder = SparkSession.builder.appName("riskloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -1,0 +1,22 @@
+"""Listings and small files on any file system that Spark can reach (HDFS, object stores, local disk)."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder doesn't exist."""
+    fs, path = _resolve(spark, folder)
+    if not fs.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(path))
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. It cannot be half written, so it can record that other output is complete."""
+    fs, marker = _resolve(spark, path)
+    fs.create(marker, False).close()

@@ -1,0 +1,59 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+_lock = threading.Lock()
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This application's own folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it gets a temporary folder that is removed on exit.
+    """
+    context = spark.sparkContext
+    with _lock:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get(_SETTING, None) or _temporary_folder(context.master))
+        return context.getCheckpointDir()
+
+
+def _temporary_folder(master: str) -> str:
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"Set {_SETTING} to a folder that every executor of {master} can reach")
+    folder = tempfile.mkdtemp(prefix="riskloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from the stored rows.
+
+    Unlike a cache, the table gives the same rows after an executor is lost, lets later passes read single
+    columns, and tells the planner its true size.
+    """
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table cached while several passes read it. Blocks that are lost are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
