@@ -46,7 +46,7 @@ def sum_over_partitions(
         summary = summarize(_as_matrix(batch.column(0), width) for batch in batches)
         yield pa.record_batch({"position": np.arange(size, dtype=np.int32), "value": summary.ravel()})
 
-    summaries = arrays.mapInArrow(emit, "position int, value double")
+    summaries = arrays.toDF("row").mapInArrow(emit, "position int, value double")
     sums = summaries.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(size)
     total[sums["position"].to_numpy()] = sums["value"].to_numpy()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import quoted
 from riskloom.ml.layers import Layers, adam_step
 from riskloom.ml.matrices import map_matrix, sum_over_partitions
-from riskloom.ml.vectors import PROBABILITY, feature_array
+from riskloom.ml.vectors import PROBABILITY, NoTrainingRows, feature_array
 from riskloom.operators.fitted import FittedStep
 from riskloom.operators.sample import SEED, class_sizes
 from riskloom.sources.local import local_table
@@ -125,7 +125,7 @@ def fit_mlp(
     sizes = class_sizes(train, label)
     n_rows = sum(sizes.values())
     if n_rows == 0:
-        raise ValueError("There are no rows to train on")
+        raise NoTrainingRows("There are no rows to train on")
     shards = shards or max(2, round(math.sqrt(n_rows / batch_size) / 2))
     layers = Layers((len(features), *hidden, 1), tuple(dropout))
     parameters = layers.initial_parameters((sizes.get(1, 0) + 0.5) / (n_rows + 1), np.random.default_rng(seed))

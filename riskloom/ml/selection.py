@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quoted
 from riskloom.ml.trees import fit_forest
+from riskloom.ml.vectors import NoTrainingRows
 from riskloom.operators.columns import feature_columns
 from riskloom.operators.ordering import sort_descending
 from riskloom.operators.profile import describe_columns
@@ -41,11 +42,14 @@ def feature_importance(
 ) -> DataFrame:
     """Each feature column's share of the Gini impurity decrease in an unweighted random forest.
 
-    The shares add up to 1, unless no tree finds a split, as with a single class; then all are 0.
+    The shares add up to 1, unless there is nothing to split, as with one class or no rows; then all are 0.
     """
-    forest = fit_forest(df, features, label, key, trees, depth, balanced=False, seed=seed)
+    try:
+        forest = fit_forest(df, features, label, key, trees, depth, balanced=False, seed=seed)
+        importances = forest.model.featureImportances.toArray().tolist()
+    except NoTrainingRows:
+        importances = [0.0] * len(features)
     names = {column: name for name, column in feature_columns(df).items()}
-    importances = forest.model.featureImportances.toArray().tolist()
     return _as_shares(df.sparkSession, {names[column]: share for column, share in zip(features, importances)})
 
 

@@ -99,8 +99,8 @@ def first_trees(spark: SparkSession, boosted: TreeEnsemble, n_trees: int) -> Tre
     full = boosted.model._java_obj
     if not 1 <= n_trees <= full.getNumTrees():
         raise ValueError(f"Cannot take {n_trees} trees of {full.getNumTrees()}")
-    prefix = spark._jvm.java.util.Arrays.copyOf
-    shorter = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        full.uid(), prefix(full.trees(), n_trees), prefix(full.treeWeights(), n_trees)
-    )
+    ml = spark._jvm.org.apache.spark.ml
+    trees = spark.sparkContext._gateway.new_array(ml.regression.DecisionTreeRegressionModel, n_trees)
+    spark._jvm.System.arraycopy(full.trees(), 0, trees, 0, n_trees)
+    shorter = ml.classification.GBTClassificationModel(full.uid(), trees, full.treeWeights()[:n_trees])
     return _ensemble(boosted.features, GBTClassificationModel(shorter))

@@ -17,6 +17,18 @@ _SMALL_TABLE_PARTITIONS = 8
 _MIN_ROWS_PER_PARTITION = 1_000
 
 
+class NoTrainingRows(ValueError):
+    """A model was to be fitted on an empty table."""
+
+
+def count_training_rows(train: DataFrame) -> int:
+    """The number of rows, of which there must be some."""
+    n_rows = train.count()
+    if n_rows == 0:
+        raise NoTrainingRows("There are no rows to train on")
+    return n_rows
+
+
 def feature_array(features: Sequence[str]) -> Column:
     """The feature columns as one array of doubles. A gap becomes NaN, which every fit refuses."""
     values = ", ".join(f"coalesce(double({quoted(name)}), double('NaN'))" for name in features)
@@ -42,7 +54,7 @@ def in_key_order(df: DataFrame, key: str) -> DataFrame:
 
     Spark ML seeds its sampling per partition, so a seed alone doesn't make a forest repeatable.
     """
-    n_rows = df.count()
+    n_rows = count_training_rows(df)
     small = min(_SMALL_TABLE_PARTITIONS, n_rows // _MIN_ROWS_PER_PARTITION)
     partitions = max(1, small, math.ceil(n_rows / _ROWS_PER_PARTITION))
     return df.repartition(partitions, quoted(key)).sortWithinPartitions(quoted(key))

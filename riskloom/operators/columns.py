@@ -4,7 +4,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
@@ -31,7 +31,7 @@ def text_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
 def feature_columns(df: DataFrame, exclude: Collection[str] = ()) -> dict[str, str]:
     """Map each feature's exact name to the column that holds it, in table order.
 
-    The two are equal except where features differ only by case, which Spark's column names cannot.
+    The two are equal unless Spark cannot use the exact name, as when two features differ only by case.
     """
     return {
         field.metadata.get(FEATURE_NAME, field.name): field.name
@@ -115,12 +115,13 @@ def align_schema(df: DataFrame, like: DataFrame, fill: Scalar = 0) -> DataFrame:
 
 def name_features(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Rename all columns by position, from a mapping such as ``feature_columns`` returns."""
-    named = df.toDF(*columns.values())
-    for field, feature in zip(named.schema, columns):
-        if field.metadata.get(FEATURE_NAME, field.name) != feature:
-            column = F.col(quoted(field.name)).alias(field.name, metadata={FEATURE_NAME: feature})
-            named = named.select(*(column if name == field.name else quoted(name) for name in named.columns))
-    return named
+
+    def labelled(feature: str, column: str) -> Column | str:
+        if feature == column:
+            return quoted(column)
+        return F.col(quoted(column)).alias(column, metadata={FEATURE_NAME: feature})
+
+    return df.toDF(*columns.values()).select(*(labelled(*names) for names in columns.items()))
 
 
 def to_cells(df: DataFrame, cols: Sequence[str], dtype: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -133,7 +134,7 @@ def to_cells(df: DataFrame, cols: Sequence[str], dtype: str, keep: Sequence[str]
     return df.selectExpr(*kept, inline_rows(cells))
 
 
-def stack_tables(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+def stack_tables(tables: Mapping[str | int, DataFrame], name_column: str) -> DataFrame:
     """Union tables by column name under a leading column of their names; absent columns are null."""
     named = [df.select(F.lit(name).alias(name_column), "*") for name, df in tables.items()]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)

@@ -1,6 +1,7 @@
 """Turning text columns into numbers. Values compare exactly and sort by code point."""
 
 import itertools
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,9 @@ MAX_ONE_HOT_LEVELS = 15
 # Spark cannot plan a table much wider than this, so a larger vocabulary is refused.
 MAX_INDICATORS = 20_000
 
+# Kept out of column names: control characters, and the start of a ${variable}, which Spark SQL would expand.
+_UNFIT_FOR_NAMES = re.compile(r"[\x00-\x1f]|\$(?=\{)")
+
 
 def _made_unique(names: Iterable[str], fold: Callable[[str], str] = str) -> list[str]:
     """Append ``#2``, ``#3`` and so on to each name that equals an earlier one after ``fold``."""
@@ -36,8 +40,8 @@ def _made_unique(names: Iterable[str], fold: Callable[[str], str] = str) -> list
 class OneHotEncoder(FittedStep):
     """Replaces text columns by one 0/1 feature ``<column>_<value>`` per level, after the other columns.
 
-    Null and values outside ``levels`` give zeros. Where features differ only by case, the later column's name
-    gets a suffix; ``feature_columns`` gives the exact names.
+    Null and values outside ``levels`` give zeros. A column is named like its feature where Spark allows
+    it; of two that differ only by case, the later gets a suffix. ``feature_columns`` gives the exact names.
     """
 
     levels: Mapping[str, Sequence[str]]
@@ -50,7 +54,8 @@ class OneHotEncoder(FittedStep):
             *(f"int({quoted(name)} <=> {literal(value)})" for name, value in indicators),
         )
         features = _made_unique([*others, *(f"{name}_{value}" for name, value in indicators)])
-        return name_features(encoded, dict(zip(features, _made_unique(features, str.casefold))))
+        columns = _made_unique((_UNFIT_FOR_NAMES.sub("_", name) for name in features), str.casefold)
+        return name_features(encoded, dict(zip(features, columns)))
 
     def indicator_columns(self, encoded: DataFrame) -> dict[str, dict[str, str]]:
         """For each source column, the ``feature_columns`` of its indicators in a table that this encoder made."""

@@ -6,6 +6,7 @@ Tasks send bucket counts alone, all columns share each pass, and repeated values
 columns of small integers take one pass, most others two, and no column more than six.
 """
 
+import statistics
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -121,7 +122,4 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]
     values = observed(df)
     series = {name: f"double({values[name]})" for name in cols}
     middles = values_at_ranks(df, series, lambda _, n: [(n + 1) // 2, n // 2 + 1])
-    return {
-        name: sum(value / len(middle) for value in middle.values()) if middle else None
-        for name, middle in middles.items()
-    }
+    return {name: statistics.mean(middle.values()) if middle else None for name, middle in middles.items()}

@@ -84,7 +84,9 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
     Null and NaN become empty fields. The returned frame is lazy, so it costs nothing if it isn't used.
     """
-    nan_to_null(df).write.mode("overwrite").options(**_DIALECT).csv(path)
+    # A lone empty field would make a blank line, which readers skip.
+    missing = "NA" if len(df.columns) == 1 else ""
+    nan_to_null(df).write.mode("overwrite").options(**_DIALECT, nullValue=missing).csv(path)
     return read_csv(df.sparkSession, path, dict(df.dtypes))
 
 

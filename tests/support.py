@@ -1,12 +1,18 @@
 """Comparing Spark results with DuckDB, and brute-force versions of the metrics."""
 
 import os
+from contextlib import AbstractContextManager
+from pathlib import Path
+from types import ModuleType
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.sources.filesystem import write_marker
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -44,6 +50,12 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
+def read_csv_folder(folder: Path) -> pd.DataFrame:
+    """Written CSV as another tool sees it."""
+    parts = [pd.read_csv(path, float_precision="round_trip") for path in sorted(folder.glob("*.csv"))]
+    return pd.concat(part for part in parts if len(part))
+
+
 def pairwise_auc(labels, scores) -> float | None:
     """The AUC by its definition, from every pair of a positive and a negative."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
@@ -74,3 +86,51 @@ def logistic_optimum(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def logistic_scores(weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -(weights[0] + matrix @ weights[1:])))
+
+
+def right_singular_vectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each direction's share of the squared singular values, and the directions with their largest element positive."""
+    _, values, vectors = np.linalg.svd(matrix, full_matrices=False)
+    signs = np.sign([vector[np.abs(vector).argmax()] for vector in vectors])
+    return values**2 / np.sum(values**2), vectors.T * signs
+
+
+class LocalFeatures:
+    """A feature table of both splits in pandas, indexed by client and standardized on the training rows."""
+
+    def __init__(self, both: pd.DataFrame) -> None:
+        both = both.set_index("sk_id_curr").sort_index()
+        in_train = both.pop("split") == "train"
+        self.all_labels = both.pop("target")
+        self.unscaled = both.astype(float)
+        scaled = (both - both[in_train].mean()) / both[in_train].std(ddof=0).replace(0, 1)
+        self.train, self.test, self.labels = scaled[in_train], scaled[~in_train], self.all_labels[in_train]
+
+    def optimal_scores(self, directions: np.ndarray | None = None) -> pd.Series:
+        """The test scores of the exactly optimal logistic model, optionally on projected features."""
+        directions = np.eye(self.train.shape[1]) if directions is None else directions
+        weights = logistic_optimum(self.train.to_numpy() @ directions, self.labels.to_numpy())
+        return pd.Series(logistic_scores(weights, self.test.to_numpy() @ directions), self.test.index)
+
+
+def by_client(scores: DataFrame | pd.DataFrame) -> pd.Series:
+    """Predictions as a series in client order, once it is clear that they are probabilities, one per client."""
+    frame = scores.toPandas() if isinstance(scores, DataFrame) else scores
+    series = frame.set_index("sk_id_curr").iloc[:, -1].sort_index()
+    assert series.index.is_unique and series.between(0, 1).all()
+    return series
+
+
+class Crash(Exception):
+    """Stands in for a process that dies."""
+
+
+def crash_before_marker(module: ModuleType, part: str) -> AbstractContextManager:
+    """Make a module crash when its data is written but the marker whose path holds ``part`` is not."""
+
+    def write_or_crash(spark: SparkSession, path: str) -> None:
+        if part in path:
+            raise Crash(path)
+        write_marker(spark, path)
+
+    return mock.patch.object(module, "write_marker", write_or_crash)
