@@ -27,6 +27,11 @@ def literal(value: Scalar) -> str:
     return f"double('{float(value)!r}')"
 
 
+def array_of(elements: Iterable[str]) -> str:
+    """An array of expressions."""
+    return f"array({', '.join(elements)})"
+
+
 def observed(df: DataFrame) -> dict[str, str]:
     """For each column, the expression that gives its value with NaN turned into null."""
     return {
@@ -40,4 +45,4 @@ def inline_rows(rows: Iterable[Mapping[str, str]]) -> str:
     structs = (
         "struct(" + ", ".join(f"{sql} AS {quoted(name)}" for name, sql in row.items()) + ")" for row in rows
     )
-    return f"inline(array({', '.join(structs)}))"
+    return f"inline({array_of(structs)})"

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import quoted
 from riskloom.ml.trees import fit_forest
 from riskloom.ml.vectors import NoTrainingRows
-from riskloom.operators.columns import feature_columns
+from riskloom.operators.columns import feature_columns, to_cells
 from riskloom.operators.ordering import sort_descending
-from riskloom.operators.profile import describe_columns
 from riskloom.operators.sample import SEED
 from riskloom.sources.local import local_table
 
@@ -55,14 +54,11 @@ def feature_importance(
 
 def correlation_importance(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """A one-pass stand-in for a forest: each feature's share of the absolute correlations with the label."""
-
-    def measures(_: str, value: str) -> dict[str, str]:
-        # Spark's own corr fails on a constant column in ANSI mode.
-        pair = f"{value}, {quoted(label)}"
-        return {"correlation": f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair}) * regr_syy({pair})))"}
-
-    correlations = describe_columns(df, features, measures).collect()
-    return _as_shares(df.sparkSession, {name: abs(correlation or 0.0) for name, correlation in correlations})
+    pair = ("value", quoted(label))
+    # Spark's own corr fails on a constant column in ANSI mode.
+    correlation = F.try_divide(F.regr_sxy(*pair), F.sqrt(F.regr_sxx(*pair) * F.regr_syy(*pair)))
+    found = dict(to_cells(df, features, "double", keep=[label]).groupBy("column_name").agg(correlation).collect())
+    return _as_shares(df.sparkSession, {name: abs(found.get(name) or 0.0) for name in features})
 
 
 def rank_features(importances: DataFrame) -> DataFrame:

@@ -47,12 +47,11 @@ def _fit(
     label: str,
     key: str,
 ) -> TreeEnsemble:
-    # Spark ML cuts the lineage of long fits only if a checkpoint folder is set.
-    checkpoint_folder(train.sparkSession)
     weights = [estimator.getWeightCol()] if estimator.isSet(estimator.weightCol) else []
-    vectors = assemble_features(in_key_order(train, key), features)
-    with cached(vectors.select(FEATURES, binary_label(label), *weights)) as rows:
-        return _ensemble(features, estimator.fit(rows))
+    rows = assemble_features(in_key_order(train, key), features).select(FEATURES, binary_label(label), *weights)
+    # The checkpoint pins the layout for a fit of many jobs. Spark ML cuts its own lineage in the same folder.
+    checkpoint_folder(train.sparkSession)
+    return _ensemble(features, estimator.fit(rows.checkpoint()))
 
 
 def fit_forest(

@@ -14,7 +14,7 @@ PROBABILITY = "probability"
 
 _ROWS_PER_PARTITION = 100_000
 _SMALL_TABLE_PARTITIONS = 8
-_MIN_ROWS_PER_PARTITION = 1_000
+_MIN_ROWS_PER_PARTITION = 400
 
 
 class NoTrainingRows(ValueError):

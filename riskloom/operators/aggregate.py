@@ -28,7 +28,6 @@ _FUNCTIONS = {
     "nunique": "count(DISTINCT {})",
 }
 _COUNTS = ("count", "nunique")
-_IS_LARGE = "_is_large"
 
 
 def _keyed(df: DataFrame, key: str) -> DataFrame:
@@ -36,45 +35,33 @@ def _keyed(df: DataFrame, key: str) -> DataFrame:
 
 
 def _aggregate(df: DataFrame, key: str, outputs: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Group by ``key``; ``outputs`` gives the input expression and the function of each result."""
+    values = observed(df)
     return df.groupBy(quoted(key)).agg(
-        *(F.expr(f"{_FUNCTIONS[fn].format(value)} AS {quoted(name)}") for name, (value, fn) in outputs.items())
+        *(F.expr(f"{_FUNCTIONS[fn].format(values[col])} AS {quoted(name)}") for name, (col, fn) in outputs.items())
     )
 
 
-def _sorted_medians(df: DataFrame, key: str, outputs: Mapping[str, str]) -> DataFrame:
-    """Exact medians of groups of any size: count each value, and find where the running count passes half."""
-    group = [key, "column_name"]
+def _sorted_medians(df: DataFrame, key: str, outputs: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Medians of groups of any size: count each value, and find where the group's running count passes half."""
     order = [quoted(key), "column_name", "value"]
-    cells = to_cells(df, sorted(set(outputs.values())), "double", keep=[key]).where("value IS NOT NULL")
-    counts = cells.groupBy(*order).agg(F.count("*").alias("n"))
-    running = running_total(counts, "n", order, name="upto")
+    cells = to_cells(df, sorted({col for col, _ in outputs.values()}), "double", keep=[key])
+    running = running_total(cells.groupBy(*order).agg(F.count("value").alias("n")), "n", order, name="upto")
     halfway = running.groupBy(quoted(key), "column_name").agg(F.expr("min(upto - n) + sum(n) / 2 AS half"))
-    middle = running.join(materialize(halfway), group).where("upto - n <= half AND half <= upto")
-    return _aggregate(
-        middle,
-        key,
-        {name: (f"if(column_name = {literal(col)}, value, NULL)", "mean") for name, col in outputs.items()},
+    middle = running.join(materialize(halfway), [key, "column_name"]).where("upto - n <= half AND half <= upto")
+    return middle.groupBy(quoted(key)).agg(
+        *(F.avg(F.when(F.col("column_name") == col, F.col("value"))).alias(name) for name, (col, _) in outputs.items())
     )
 
 
-def _aggregate_with_large_groups(
-    df: DataFrame, key: str, outputs: Mapping[str, tuple[str, str]], large: DataFrame
-) -> DataFrame:
-    """Hide the values of the ``large`` groups from Spark's median, and fill their medians in afterwards."""
-    values = observed(df)
-    flagged = df.join(materialize(large.withColumn(_IS_LARGE, F.lit(True))), key, "left")
-    buffered = {
-        name: (f"if({_IS_LARGE}, NULL, {values[col]})" if fn == "median" else values[col], fn)
-        for name, (col, fn) in outputs.items()
-    }
-    medians = {name: col for name, (col, fn) in outputs.items() if fn == "median"}
-    sorted_medians = _sorted_medians(flagged.where(_IS_LARGE), key, medians)
-    joined = _aggregate(flagged, key, buffered).alias("buffered").join(sorted_medians.alias("sorted"), key, "left")
-    merged = "coalesce(buffered.{0}, sorted.{0}) AS {0}"
-    return joined.selectExpr(
-        quoted(key), *(merged.format(quoted(name)) if name in medians else quoted(name) for name in outputs)
-    )
+def _medians(df: DataFrame, key: str, outputs: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Exact medians: Spark's own for the groups that fit its buffer, and sorted ones for the others."""
+    sizes = df.groupBy(quoted(key)).agg(F.count("*").alias("_size"))
+    large = sizes.where(f"_size > {MAX_BUFFERED_ROWS}").drop("_size")
+    if large.isEmpty():
+        return _aggregate(df, key, outputs)
+    large = materialize(large)
+    buffered = _aggregate(df.join(large, key, "left_anti"), key, outputs)
+    return buffered.union(_sorted_medians(df.join(large, key, "left_semi"), key, outputs))
 
 
 def aggregate_named(df: DataFrame, key: str, /, **outputs: tuple[str, str]) -> DataFrame:
@@ -83,16 +70,17 @@ def aggregate_named(df: DataFrame, key: str, /, **outputs: tuple[str, str]) -> D
     If a median is wanted, the group sizes are checked first, which reads the key column once.
     """
     require_columns(df.columns, [key, *(col for col, _ in outputs.values())])
-    functions = {fn for _, fn in outputs.values()}
-    if unknown := functions - set(_FUNCTIONS):
+    if unknown := {fn for _, fn in outputs.values()} - set(_FUNCTIONS):
         raise ValueError(f"Unknown aggregate function {', '.join(sorted(unknown))}")
-    rows, values = _keyed(df, key), observed(df)
-    if "median" in functions:
-        sizes = rows.groupBy(quoted(key)).agg(F.count("*").alias("_size"))
-        large = sizes.where(f"_size > {MAX_BUFFERED_ROWS}").drop("_size")
-        if not large.isEmpty():
-            return _aggregate_with_large_groups(rows, key, outputs, large)
-    return _aggregate(rows, key, {name: (values[col], fn) for name, (col, fn) in outputs.items()})
+    rows = _keyed(df, key)
+    medians = {name: source for name, source in outputs.items() if source[1] == "median"}
+    others = {name: source for name, source in outputs.items() if name not in medians}
+    if not medians or not others:
+        return _medians(rows, key, medians) if medians else _aggregate(rows, key, others)
+    # Apart from the medians, the other results keep Spark's generated hash aggregation. Both sides come out
+    # partitioned by the key, so the join needs no shuffle of its own.
+    joined = _aggregate(rows, key, others).join(_medians(rows, key, medians), key)
+    return joined.selectExpr(*map(quoted, [key, *outputs]))
 
 
 def aggregate_columns(df: DataFrame, key: str, spec: Mapping[str, str]) -> DataFrame:
@@ -105,19 +93,16 @@ def spec_features(spec: Mapping[str, Sequence[str]]) -> dict[str, tuple[str, str
     return {f"{col}_{fn}": (col, fn) for col, functions in spec.items() for fn in functions}
 
 
-def aggregate_features(df: DataFrame, key: str, features: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Like ``aggregate_named``, with types that don't depend on the input: counts, and otherwise doubles."""
-    measures = [name for name, (_, fn) in features.items() if fn not in _COUNTS]
-    return as_double(aggregate_named(df, key, **features), measures)
-
-
 def aggregate_by_spec(df: DataFrame, key: str, spec: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Apply several functions per column, giving features ``<column>_<function>``.
+    """Apply several functions per column, giving features ``<column>_<function>``: counts or doubles.
 
     Columns that the table lacks are skipped. If none is left, the result has the key column and no rows.
     """
     features = spec_features({col: functions for col, functions in spec.items() if col in df.columns})
-    return aggregate_features(df, key, features) if features else df.select(quoted(key)).where("false")
+    if not features:
+        return df.select(quoted(key)).where("false")
+    measures = [name for name, (_, fn) in features.items() if fn not in _COUNTS]
+    return as_double(aggregate_named(df, key, **features), measures)
 
 
 def group_median(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:

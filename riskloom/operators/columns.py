@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from riskloom.functions.sql import Scalar, inline_rows, literal, observed, quoted
+from riskloom.functions.sql import Scalar, array_of, literal, observed, quoted
 
 # The column metadata entry that holds a feature's exact name.
 FEATURE_NAME = "feature_name"
@@ -126,12 +126,11 @@ def name_features(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def to_cells(df: DataFrame, cols: Sequence[str], dtype: str, keep: Sequence[str] = ()) -> DataFrame:
     """Unpivot to one row of ``keep``, ``column_name`` and ``value`` per cell; NaN becomes null."""
-    kept = [quoted(name) for name in keep]
-    if not cols:
-        return df.selectExpr(*kept, "'' AS column_name", f"CAST(NULL AS {dtype}) AS value").where("false")
-    values = observed(df)
-    cells = ({"column_name": literal(name), "value": f"CAST({values[name]} AS {dtype})"} for name in cols)
-    return df.selectExpr(*kept, inline_rows(cells))
+    kept, values = [quoted(name) for name in keep], observed(df)
+    names, cells = array_of(map(literal, cols)), array_of(f"CAST({values[name]} AS {dtype})" for name in cols)
+    return df.selectExpr(*kept, f"posexplode({cells}) AS (_position, _cell)").selectExpr(
+        *kept, f"string({names}[_position]) AS column_name", f"CAST(_cell AS {dtype}) AS value"
+    )
 
 
 def stack_tables(tables: Mapping[str | int, DataFrame], name_column: str) -> DataFrame:

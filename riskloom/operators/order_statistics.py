@@ -1,25 +1,32 @@
-"""Exact k-th smallest values and medians of whole columns, without sorting or shuffling the rows.
+"""K-th smallest values and medians of whole columns, without sorting or shuffling the rows.
 
 Spark's own exact ``median`` gathers every distinct value of a column in one task. Here a pass over the table
 counts the values in ordered buckets, and the next pass splits only the bucket that holds the wanted rank.
 Tasks send bucket counts alone, all columns share each pass, and repeated values only shorten the search:
-columns of small integers take one pass, most others two, and no column more than six.
+columns of small integers take one pass, most others two or three, and no column more than six.
 """
 
 import statistics
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import inline_rows, literal, observed
+from riskloom.functions.sql import array_of, literal, observed
+from riskloom.sources.local import local_table
 
-# The first pass knows no range, so its buckets are logarithmic. Doubles span about 2,100 doublings, from
+# The first pass knows no range, so it has 64 buckets per doubling. Doubles span about 2,100 doublings, from
 # 2 ** -1074 upward, which bounds the number of buckets whatever the data.
-_BUCKETS_PER_DOUBLING = 64
-_SMALLEST_EXPONENT = -1075
-_BUCKETS_PER_SPLIT = 4096
+_LOGARITHMIC_BUCKET = "if(value = 0, 0, if(value < 0, -1, 1) * floor(64 * (1075 + log2(abs(double(value))))))"
+_LINEAR_BUCKET = "floor(4096 * ((value - low) / (high - low)))"
+
+
+class RankedValues(NamedTuple):
+    """The number of values in a series, and the wanted ones by rank."""
+
+    n_values: int
+    by_rank: dict[int, float]
 
 
 class _Bucket(NamedTuple):
@@ -31,54 +38,41 @@ class _Bucket(NamedTuple):
     first: int
     last: int
 
-    def value_at(self, rank: int) -> float | None:
-        """The value of a rank within the bucket, or None if the bucket has to be split to find it."""
-        if rank == self.first or self.low == self.high:
+    def value_near(self, rank: int, slack: float) -> float | None:
+        """A value at most ``slack`` ranks from ``rank``, or None if the bucket must be split to find one."""
+        if self.low == self.high or rank - self.first <= slack:
             return self.low
-        return self.high if rank == self.last else None
+        return self.high if self.last - rank <= slack else None
 
 
-class _Probe(NamedTuple):
-    """A histogram to count: ``value`` in the rows that meet ``condition``, grouped by ``bucket``."""
-
-    series: Hashable
-    value: str
-    condition: str
-    bucket: str
-    first: int
+def _cells(df: DataFrame, values: Iterable[str]) -> DataFrame:
+    return df.selectExpr(f"posexplode({array_of(values)}) AS (position, value)").where("value IS NOT NULL")
 
 
-def _whole_series(series: Hashable, value: str) -> _Probe:
-    magnitude = f"floor((log2(abs(double({value}))) - {_SMALLEST_EXPONENT}) * {_BUCKETS_PER_DOUBLING})"
-    bucket = f"CASE WHEN {value} > 0 THEN {magnitude} WHEN {value} < 0 THEN -{magnitude} ELSE 0 END"
-    return _Probe(series, value, f"{value} IS NOT NULL", bucket, first=1)
-
-
-def _inside(parent: _Bucket, value: str) -> _Probe:
-    low, high = literal(parent.low), literal(parent.high)
-    bucket = f"floor(({value} - {low}) / ({high} - {low}) * {_BUCKETS_PER_SPLIT})"
-    return _Probe(parent.series, value, f"({value} >= {low} AND {value} <= {high})", bucket, parent.first)
+def _histograms(cells: DataFrame, bucket: str, starts: Sequence[tuple[Hashable, int]]) -> list[list[_Bucket]]:
+    """The non-empty buckets of each position in ascending order, given its series and its first rank."""
+    counts = cells.groupBy("position", F.expr(bucket)).agg(F.min("value"), F.max("value"), F.count("*"))
+    histograms = [[] for _ in starts]
+    for position, _, low, high, count in sorted(counts.collect()):
+        series, start = starts[position]
+        buckets = histograms[position]
+        first = buckets[-1].last + 1 if buckets else start
+        buckets.append(_Bucket(series, low, high, first, first + count - 1))
+    return histograms
 
 
-def _count_buckets(df: DataFrame, probes: Sequence[_Probe]) -> list[list[_Bucket]]:
-    """Run all probes in one pass; return each one's non-empty buckets in ascending order."""
+def _split(df: DataFrame, series: Mapping[Hashable, str], parents: Sequence[_Bucket]) -> dict[_Bucket, list[_Bucket]]:
+    """Divide each of the buckets into finer ones, in one pass."""
+    lows, highs = (array_of(literal(getattr(parent, end)) for parent in parents) for end in ("low", "high"))
     cells = (
-        {"probe": str(index), "value": probe.value, "bucket": f"if({probe.condition}, {probe.bucket}, NULL)"}
-        for index, probe in enumerate(probes)
+        _cells(df, (series[parent.series] for parent in parents))
+        .selectExpr("*", f"{lows}[position] AS low", f"{highs}[position] AS high")
+        .where("low <= value AND value <= high")
     )
-    counts = (
-        df.where(" OR ".join(probe.condition for probe in probes))
-        .selectExpr(inline_rows(cells))
-        .where("bucket IS NOT NULL")
-        .groupBy("probe", "bucket")
-        .agg(F.min("value"), F.max("value"), F.count("*"))
-    )
-    histograms = [[] for _ in probes]
-    for index, _, low, high, count in sorted(counts.collect()):
-        buckets = histograms[index]
-        first = buckets[-1].last + 1 if buckets else probes[index].first
-        buckets.append(_Bucket(probes[index].series, low, high, first, first + count - 1))
-    return histograms
+    parts = dict(zip(parents, _histograms(cells, _LINEAR_BUCKET, [(part.series, part.first) for part in parents])))
+    if any(not buckets or buckets[-1].last != parent.last for parent, buckets in parts.items()):
+        raise RuntimeError("The table changed between two passes; materialize it first")
+    return parts
 
 
 def _holding(rank: int, buckets: Sequence[_Bucket]) -> _Bucket:
@@ -86,40 +80,51 @@ def _holding(rank: int, buckets: Sequence[_Bucket]) -> _Bucket:
 
 
 def values_at_ranks[K: Hashable](
-    df: DataFrame, series: Mapping[K, str], ranks: Callable[[K, int], Sequence[int]]
-) -> dict[K, dict[int, float]]:
+    df: DataFrame, series: Mapping[K, str], ranks: Callable[[K, int], Sequence[int]], rank_error: float = 0.0
+) -> dict[K, RankedValues]:
     """For each series, the values that ascending order puts at the wanted ranks, counted from 1.
 
     ``series`` are SQL expressions, all double or all bigint; nulls have no rank. ``ranks(name, n)`` says
-    which ranks are wanted of a series with ``n`` values. ``df`` must give the same rows on every pass.
+    which ranks are wanted of a series with ``n`` values. With a ``rank_error``, the search stops at a value
+    within that share of ``n`` ranks. ``df`` must give the same rows on every pass.
     """
-    found = {name: {} for name in series}
     if not series:
-        return found
-    histograms = _count_buckets(df, [_whole_series(name, value) for name, value in series.items()])
+        return {}
+    histograms = _histograms(_cells(df, series.values()), _LOGARITHMIC_BUCKET, [(name, 1) for name in series])
+    found = {name: RankedValues(buckets[-1].last if buckets else 0, {}) for name, buckets in zip(series, histograms)}
     searches = [
         (rank, _holding(rank, buckets))
         for name, buckets in zip(series, histograms)
         if buckets
-        for rank in ranks(name, buckets[-1].last)
+        for rank in ranks(name, found[name].n_values)
     ]
     while True:
         for rank, bucket in searches:
-            found[bucket.series][rank] = bucket.value_at(rank)
-        searches = [(rank, bucket) for rank, bucket in searches if bucket.value_at(rank) is None]
+            n_values, by_rank = found[bucket.series]
+            by_rank[rank] = bucket.value_near(rank, slack=rank_error * n_values)
+        searches = [(rank, bucket) for rank, bucket in searches if found[bucket.series].by_rank[rank] is None]
         if not searches:
             return found
-        parents = list(dict.fromkeys(bucket for _, bucket in searches))
-        probes = [_inside(parent, series[parent.series]) for parent in parents]
-        parts = dict(zip(parents, _count_buckets(df, probes)))
-        if any(not buckets or buckets[-1].last != parent.last for parent, buckets in parts.items()):
-            raise RuntimeError("The table changed between two passes; materialize it first")
+        parts = _split(df, series, list(dict.fromkeys(bucket for _, bucket in searches)))
         searches = [(rank, _holding(rank, parts[bucket])) for rank, bucket in searches]
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """The median of each column's observed values, the mean of the middle two for an even count."""
+def _medians(df: DataFrame, cols: Sequence[str], rank_error: float) -> list[tuple[str, int, float | None]]:
     values = observed(df)
     series = {name: f"double({values[name]})" for name in cols}
-    middles = values_at_ranks(df, series, lambda _, n: [(n + 1) // 2, n // 2 + 1])
-    return {name: statistics.mean(middle.values()) if middle else None for name, middle in middles.items()}
+    middles = values_at_ranks(df, series, lambda _, n: [(n + 1) // 2, n // 2 + 1], rank_error)
+    return [(name, n, statistics.mean(middle.values()) if n else None) for name, (n, middle) in middles.items()]
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """The median of each column's observed values, the mean of the middle two for an even count."""
+    return {name: median for name, _, median in _medians(df, cols, rank_error=0.0)}
+
+
+def approx_medians(df: DataFrame, cols: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+    """Each column's exact ``n_observed`` and a value within ``rank_error`` of its middle rank.
+
+    The number of passes doesn't grow with the table, and they cost less than one pass of ``percentile_approx``.
+    """
+    schema = "column_name string, n_observed bigint, approx_median double"
+    return local_table(df.sparkSession, _medians(df, cols, rank_error), schema)

@@ -143,18 +143,6 @@ def approx_cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return describe_columns(df, cols, measures)
 
 
-def approx_medians(df: DataFrame, cols: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """Each column's exact ``n_observed`` and a value whose rank is within ``rank_error`` of the middle."""
-    return describe_columns(
-        df,
-        cols,
-        lambda _, value: {
-            "n_observed": f"count({value})",
-            "approx_median": f"percentile_approx(double({value}), 0.5, {round(1 / rank_error)})",
-        },
-    )
-
-
 def level_audit(train: DataFrame, test: DataFrame) -> DataFrame:
     """Compare the values of each text column between two tables.
 

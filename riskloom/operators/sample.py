@@ -63,7 +63,7 @@ def mark_stratified_sample(
     quotas = class_quotas(class_sizes(df, label), fraction)
     draws = {name: f"if({quoted(label)} = {literal(name)}, {draw}, NULL)" for name in quotas if quotas[name]}
     found = values_at_ranks(df, draws, lambda name, _: [quotas[name]])
-    cutoffs = {name: values[quotas[name]] for name, values in found.items()}
+    cutoffs = {name: ranked.by_rank[quotas[name]] for name, ranked in found.items()}
     return df.selectExpr(
         "*",
         f"{_by_class(label, quotas, 'bigint')} AS class_quota",
@@ -81,7 +81,7 @@ def mark_holdout(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int
     """Add ``split``: ``holdout`` for ``n_holdout = ceil(test_fraction * n)`` rows, ``train`` for the rest."""
     draw, share = _draw(key, seed), _exact(test_fraction)
     found = values_at_ranks(df, {key: draw}, lambda _, n: [math.ceil(share * n)] if share else [])
-    n_holdout, cutoff = next(iter(found[key].items()), (0, None))
+    n_holdout, cutoff = next(iter(found[key].by_rank.items()), (0, None))
     return df.selectExpr(
         "*", f"if({draw} <= {literal(cutoff)}, 'holdout', 'train') AS split", f"bigint({n_holdout}) AS n_holdout"
     )

@@ -37,9 +37,9 @@ class DelayStore:
 
     def __init__(self, spark: SparkSession, folder: str, bureau: DataFrame) -> None:
         self._loans = bureau.select(BUREAU_LOAN, CLIENT)
-        self._totals = KeyedTable(spark, f"{folder}/loan_totals", BUREAU_LOAN, _TOTALS)
+        self._totals = KeyedTable(spark, f"{folder}/loan_totals", [BUREAU_LOAN], _TOTALS)
         self._unreported = _client_delays(self._loans, self._totals.read().where("false"))
-        self._clients = KeyedTable(spark, f"{folder}/clients", CLIENT, self._unreported.schema)
+        self._clients = KeyedTable(spark, f"{folder}/clients", [CLIENT], self._unreported.schema)
 
     def clients(self) -> DataFrame:
         """Each client's ``n_loans``, ``n_reports`` and delay features as of now; zeros before any delivery."""

@@ -15,7 +15,8 @@ from riskloom.operators.columns import (
     text_columns,
 )
 from riskloom.operators.impute import fit_imputer, impute_extreme, impute_mean, impute_median, impute_mode
-from riskloom.operators.profile import approx_medians, row_completeness
+from riskloom.operators.order_statistics import approx_medians
+from riskloom.operators.profile import row_completeness
 from riskloom.plans.histories import clean_histories
 from riskloom.plans.previous import filled_loans
 from riskloom.queries.profiling import for_each_table
@@ -115,7 +116,7 @@ def clean_loan_histories(spark: SparkSession, sf_dir: str, output_dir: str | Non
 
 
 def approx_fill_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A one-pass estimate of the median of every numeric history column."""
+    """The median of every numeric history column, to within a thousandth of its ranks."""
     return for_each_table(
         spark, sf_dir, lambda table: approx_medians(table, numeric_columns(table, [PREVIOUS_LOAN])), HISTORY_TABLES
     )

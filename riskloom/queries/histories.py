@@ -8,7 +8,7 @@ from riskloom.operators.joins import filter_by_keys
 from riskloom.plans import histories, previous
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.schemas import CLIENT, PREVIOUS_LOAN
-from riskloom.sources.scratch import scratch_folder
+from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.tables import read_histories, read_table, read_tables
 
 NAMED_SPECS = {
@@ -53,7 +53,9 @@ def payments_of_test_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payments on the earlier loans of the clients who are to be scored."""
     names = ["installments_payments", "previous_application", "application_test"]
     payments, applications, test = read_tables(spark, sf_dir, names).values()
-    return nan_to_null(filter_by_keys(payments, filter_by_keys(applications, test, CLIENT), PREVIOUS_LOAN))
+    # Once the loans are stored their size is known, so Spark needn't shuffle the payments if they are few.
+    loans = materialize(filter_by_keys(applications, test, CLIENT).select(PREVIOUS_LOAN))
+    return nan_to_null(filter_by_keys(payments, loans, PREVIOUS_LOAN))
 
 
 def previous_loan_features(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.csv_text import MISSING_TOKENS, type_needed
 from riskloom.functions.sql import literal, quoted
-from riskloom.operators.columns import keep_columns, nan_to_null, replace_columns
+from riskloom.operators.columns import keep_columns, nan_to_null, replace_columns, text_columns
 from riskloom.operators.ordering import with_row_number
 
 _DIALECT = {
@@ -20,6 +20,15 @@ _DIALECT = {
 _MISSING_TOKENS_SQL = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
 
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    """A reader that fails on a malformed record, and on a header that differs from its schema."""
+    return spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
+
+
+def _may_span_lines(schema: Mapping[str, str] | None) -> bool:
+    return schema is None or "string" in schema.values() or not "".join(schema).isprintable()
+
+
 def read_csv_text(
     spark: SparkSession, path: str, names: Sequence[str] | None = None, multiline: bool = True
 ) -> DataFrame:
@@ -27,10 +36,8 @@ def read_csv_text(
 
     ``multiline`` allows line breaks inside quotes, at the price that each file is read by one task.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
-    if names is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in names]))
-    return reader.csv(path)
+    schema = None if names is None else StructType([StructField(name, StringType()) for name in names])
+    return _reader(spark, multiline).csv(path, schema)
 
 
 def infer_types(text: DataFrame, cols: Sequence[str]) -> dict[str, str]:
@@ -52,13 +59,15 @@ def apply_types(text: DataFrame, known: Mapping[str, str] | None = None) -> Data
 
 
 def _converted(name: str, dtype: str) -> str:
-    field = quoted(name)
-    attempts = [f"try_cast({field} AS {dtype})"]
-    if dtype == "bigint":
-        # pandas writes the whole numbers of a column with gaps as 2.0.
-        attempts.append(f"try_cast(regexp_replace({field}, '[.]0*$', '') AS bigint)")
-    failure = f"raise_error({literal(f'Column {name} holds a value that is no {dtype}: ')} || {field})"
-    return f"CASE WHEN {field} NOT IN ({_MISSING_TOKENS_SQL}) THEN coalesce({', '.join(attempts)}, {failure}) END"
+    field = value = quoted(name)
+    if dtype != "string":
+        attempts = [f"try_cast({field} AS {dtype})"]
+        if dtype == "bigint":
+            # pandas writes the whole numbers of a column with gaps as 2.0.
+            attempts.append(f"try_cast(regexp_replace({field}, '[.]0*$', '') AS bigint)")
+        failure = f"raise_error({literal(f'Column {name} holds a value that is no {dtype}: ')} || {field})"
+        value = f"coalesce({', '.join(attempts)}, {failure})"
+    return f"CASE WHEN {field} NOT IN ({_MISSING_TOKENS_SQL}) THEN {value} END"
 
 
 def read_csv(
@@ -68,8 +77,7 @@ def read_csv(
 
     By default files are read ``multiline`` unless the schema leaves no room for a line break.
     """
-    if multiline is None:
-        multiline = schema is None or "string" in schema.values() or not "".join(schema).isprintable()
+    multiline = _may_span_lines(schema) if multiline is None else multiline
     names = None if schema is None else list(schema)
     return apply_types(read_csv_text(spark, path, names, multiline), schema)
 
@@ -87,7 +95,9 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     # A lone empty field would make a blank line, which readers skip.
     missing = "NA" if len(df.columns) == 1 else ""
     nan_to_null(df).write.mode("overwrite").options(**_DIALECT, nullValue=missing).csv(path)
-    return read_csv(df.sparkSession, path, dict(df.dtypes))
+    # These files spell a missing number in just one way, so Spark's parser can convert the numbers itself.
+    stored = _reader(df.sparkSession, _may_span_lines(dict(df.dtypes))).csv(path, df.schema, nullValue=missing)
+    return replace_columns(stored, {name: _converted(name, "string") for name in text_columns(stored)})
 
 
 def write_csv_indexed(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> DataFrame:

@@ -5,11 +5,12 @@ each key's row from the newest marked version, so they never see a half-written
 already marked isn't applied again. The table expects one writer at a time and deletes nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from riskloom.operators.joins import filter_by_keys
 from riskloom.sources.filesystem import list_names, write_marker
 
 # Every version whose number is a multiple of this holds the whole table, so a read merges at most this many.
@@ -19,12 +20,12 @@ _VERSION = "_version"
 
 
 class KeyedTable:
-    """The latest row of every ``key``, stored under ``folder``."""
+    """The latest row for every value of the ``key`` columns, stored under ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], schema: StructType) -> None:
         self._spark = spark
         self._folder = folder
-        self._key = key
+        self._key = list(key)
         self._schema = StructType([*schema, StructField(_VERSION, IntegerType())])
 
     def changes(self) -> list[str]:
@@ -40,7 +41,7 @@ class KeyedTable:
         versions = range(max(0, newest - newest % SNAPSHOT_INTERVAL), newest + 1)
         rows = self._spark.read.schema(self._schema).parquet(*map(self._path, versions))
         if keys is not None:
-            rows = filter_by_keys(rows, keys, self._key)
+            rows = rows.join(keys.select(*self._key), self._key, "left_semi")
         return self._newest(rows) if len(versions) > 1 else rows.drop(_VERSION)
 
     def upsert(self, rows: DataFrame, change: str) -> bool:

@@ -1,27 +1,62 @@
-"""Rollup specifications on a stream."""
+"""Rollup specifications on a stream, for every function but the median.
+
+A stream cannot count distinct values, and a set of them per key could grow without bound. So the columns to be
+counted become part of the grouping: the stream keeps a fixed-size row of partial statistics per key and value,
+aggregated before the shuffle, and a key's rows are merged into its features when they are read.
+"""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.sql import quoted
+from riskloom.operators.aggregate import spec_features
+from riskloom.operators.columns import drop_missing_rows, nan_to_null
+
+# For each function, the partial statistics that it needs and how those of several rows combine.
+_MERGES = {
+    "min": (("min",), "double(min({min}))"),
+    "max": (("max",), "double(max({max}))"),
+    "mean": (("sum", "count"), "double(try_divide(sum({sum}), sum({count})))"),
+    "sum": (("sum",), "double(coalesce(sum({sum}), 0))"),
+    "count": (("count",), "sum({count})"),
+    "nunique": ((), "count(DISTINCT {column})"),
+}
+
+
+@dataclass(frozen=True)
+class StreamingRollup:
+    """``aggregate_by_spec`` in two halves: ``partials`` on the stream, and ``features`` on what it stored."""
+
+    key: str
+    spec: Mapping[str, Sequence[str]]
+
+    def __post_init__(self) -> None:
+        if unsupported := {fn for functions in self.spec.values() for fn in functions} - set(_MERGES):
+            raise ValueError(f"A stream cannot keep the {', '.join(sorted(unsupported))} in bounded state")
+
+    @property
+    def partial_keys(self) -> list[str]:
+        """The columns that identify a row of partial statistics."""
+        return [self.key, *(col for col, functions in self.spec.items() if "nunique" in functions)]
+
+    def partials(self, stream: DataFrame) -> DataFrame:
+        """The streaming aggregate of partial statistics."""
+        needed = {col: [part for fn in functions for part in _MERGES[fn][0]] for col, functions in self.spec.items()}
+        groups = drop_missing_rows(nan_to_null(stream), [self.key]).groupBy(*map(quoted, self.partial_keys))
+        return groups.agg(
+            *(F.expr(f"{part}({quoted(col)}) AS {quoted(name)}") for name, (col, part) in spec_features(needed).items())
+        )
+
+    def features(self, partials: DataFrame) -> DataFrame:
+        """One row of features per key."""
+
+        def merged(col: str, fn: str) -> str:
+            parts, merge = _MERGES[fn]
+            return merge.format(column=quoted(col), **{part: quoted(f"{col}_{part}") for part in parts})
 
-from riskloom.operators.aggregate import aggregate_features, spec_features
-from riskloom.operators.columns import drop_missing_rows, keep_columns
-
-
-def aggregate_stream_by_spec(stream: DataFrame, key: str, spec: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The streaming form of ``aggregate_by_spec``, for every function but the median.
-
-    A stream cannot count distinct values, and a set of them per key could grow without bound. Instead, each
-    first sighting of a key and value joins the stream as a row of its own, and those rows are counted. State
-    is then a fixed-size row per key and per sighting, spread evenly however skewed the keys are.
-    """
-    features = spec_features(spec)
-    if any(fn == "median" for _, fn in features.values()):
-        raise ValueError("An exact median cannot be kept in bounded state")
-    rows = keep_columns(stream, [key], list(spec))
-    for name, (col, fn) in features.items():
-        if fn == "nunique":
-            pairs = keep_columns(stream, [key, col]).toDF(key, name)
-            rows = rows.unionByName(drop_missing_rows(pairs, [key, name]).dropDuplicates(), allowMissingColumns=True)
-            features[name] = (name, "count")
-    return aggregate_features(rows, key, features)
+        return partials.groupBy(quoted(self.key)).agg(
+            *(F.expr(f"{merged(*source)} AS {quoted(name)}") for name, source in spec_features(self.spec).items())
+        )

@@ -20,7 +20,7 @@ from riskloom.plans.intake import classify_applicant_lines
 from riskloom.sources.csv_lines import accepted_records, quarantined_lines
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import APPLICANT_FIELDS, BUREAU_LOAN, CLIENT, LABEL, PREVIOUS_LOAN
-from riskloom.streaming.aggregate import aggregate_stream_by_spec
+from riskloom.streaming.aggregate import StreamingRollup
 from riskloom.streaming.io import AVAILABLE_NOW, Trigger, start_appends, start_batches
 
 
@@ -42,7 +42,7 @@ class StreamingJob:
         return self.result()
 
 
-def _keep_current(aggregate: DataFrame, key: str, folder: str, trigger: Trigger) -> StreamingJob:
+def _keep_current(aggregate: DataFrame, key: Sequence[str], folder: str, trigger: Trigger) -> StreamingJob:
     """Store a streaming aggregate by writing only the rows that each batch changes."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", key, aggregate.schema)
     return StreamingJob([start_batches(aggregate, table.upsert, f"{folder}/checkpoint", trigger)], table.read)
@@ -51,13 +51,14 @@ def _keep_current(aggregate: DataFrame, key: str, folder: str, trigger: Trigger)
 def start_loan_delinquency(reports: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingJob:
     """Keep each outside loan's number of reports and delay features current."""
     loans = delay_totals(reports).select(BUREAU_LOAN, "n_rows", *delay_features())
-    return _keep_current(loans, BUREAU_LOAN, folder, trigger)
+    return _keep_current(loans, [BUREAU_LOAN], folder, trigger)
 
 
 def start_installments_rollup(payments: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingJob:
     """Keep each loan's twelve payment features current."""
-    loans = aggregate_stream_by_spec(payments, PREVIOUS_LOAN, INSTALLMENTS_SPEC)
-    return _keep_current(loans, PREVIOUS_LOAN, folder, trigger)
+    rollup = StreamingRollup(PREVIOUS_LOAN, INSTALLMENTS_SPEC)
+    partials = _keep_current(rollup.partials(payments), rollup.partial_keys, folder, trigger)
+    return StreamingJob(partials.queries, lambda: rollup.features(partials.result()))
 
 
 def start_client_delays(
@@ -78,7 +79,7 @@ def start_application_intake(lines: DataFrame, folder: str, trigger: Trigger = A
         .agg(F.max_by(record, "line_id").alias("record"), F.count("*").alias("n_versions"))
         .select(CLIENT, "record.*", "n_versions")
     )
-    applicants = _keep_current(latest, CLIENT, folder, trigger)
+    applicants = _keep_current(latest, [CLIENT], folder, trigger)
     quarantine = start_appends(
         quarantined_lines(classified), f"{folder}/quarantine", f"{folder}/quarantine_checkpoint", trigger
     )

@@ -22,7 +22,7 @@ def files_in(folder: Path) -> dict[Path, int]:
 
 def test_the_newest_row_of_each_key_wins_across_snapshots(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "SNAPSHOT_INTERVAL", 3)
-    stored = KeyedTable(spark, str(tmp_path), "id", table("id int, v string").schema)
+    stored = KeyedTable(spark, str(tmp_path), ["id"], table("id int, v string").schema)
     expected, views = {}, [(stored.read(), [])]
     for step, change in enumerate([{1: "a", 2: "a"}, {2: None}, {}, {3: "d", 1: "d"}, {1: "e"}]):
         assert stored.upsert(table("id int, v string", *change.items()), f"step-{step}")
@@ -34,7 +34,7 @@ def test_the_newest_row_of_each_key_wins_across_snapshots(spark, table, tmp_path
 
 
 def test_an_unmarked_version_is_invisible_and_gets_replaced(spark, table, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), "id", table("id int").schema)
+    stored = KeyedTable(spark, str(tmp_path), ["id"], table("id int").schema)
     with crash_before_marker(keyed_table, "lost"), pytest.raises(Crash):
         stored.upsert(table("id int", 1), "lost")
     assert rows(stored.read()) == []

@@ -48,13 +48,13 @@ def test_medians_at_the_edges(table):
 def test_every_rank_matches_a_sort(spark, values):
     df = local_table(spark, [(value,) for value in values], "v double")
     found = values_at_ranks(df, {"v": "v"}, lambda _, n: range(1, n + 1))
-    assert list(found["v"].values()) == sorted(values)
+    assert list(found["v"].by_rank.values()) == sorted(values)
 
 
 def test_integers_keep_all_64_bits(table):
     values = [2**63 - 1 - step for step in range(7)] + [-(2**63), -(2**63) + 1]
     found = values_at_ranks(table("v bigint", *values), {"v": "v"}, lambda _, n: [2, 5])
-    assert found == {"v": {2: -(2**63) + 1, 5: statistics.median_low(values)}}
+    assert found == {"v": (9, {2: -(2**63) + 1, 5: statistics.median_low(values)})}
 
 
 def test_a_table_that_changes_between_passes_is_refused(spark):

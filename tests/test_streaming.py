@@ -12,7 +12,7 @@ from riskloom.sources import keyed_table
 from riskloom.sources.csv_lines import quarantined_lines
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import read_table
-from riskloom.streaming.aggregate import aggregate_stream_by_spec
+from riskloom.streaming.aggregate import StreamingRollup
 from tests.support import Crash, assert_same_rows, by_client, crash_before_marker, run_sql
 
 JOBS = {
@@ -68,6 +68,6 @@ def test_each_application_is_scored_once_however_it_arrives(spark, awkward_dir,
     assert by_client(scores).to_dict() == pytest.approx(at_once.to_dict(), abs=1e-6)
 
 
-def test_a_median_is_refused_on_a_stream(spark):
+def test_a_median_is_refused_on_a_stream():
     with pytest.raises(ValueError, match="median"):
-        aggregate_stream_by_spec(spark.readStream.format("rate").load(), "timestamp", {"value": ["median"]})
+        StreamingRollup("loan", {"amount": ["mean", "median"]})
