@@ -1,4 +1,4 @@
-"""The command line: ``python -m riskloom predict`` and ``python -m riskloom build-features``."""
+"""The command line of the batch jobs; see ``python -m riskloom --help``."""
 
 import argparse
 import logging
@@ -6,12 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from riskloom.plans.delay_store import DelayStore
 from riskloom.plans.end_to_end import raw_files_to_predictions
 from riskloom.plans.scoring import FULL_SIZE, ModelSizes
 from riskloom.plans.staged_build import StageStore, build_features
-from riskloom.session import build_session
+from riskloom.runtime.scratch import scratch_scope
+from riskloom.runtime.session import build_session
 from riskloom.sources.tables import read_raw_tables
 
+_log = logging.getLogger("riskloom")
+
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     sizes = ModelSizes(args.ranking_trees, args.forest_trees, args.boosted_trees)
@@ -22,6 +26,12 @@ def _build_features(spark: SparkSession, args: argparse.Namespace) -> None:
     build_features(read_raw_tables(spark, args.input), StageStore(spark, args.output))
 
 
+def _refresh_delays(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = DelayStore(spark, args.store, spark.read.parquet(args.bureau))
+    applied = store.apply(spark.read.parquet(args.reports), args.delivery)
+    _log.info("Delivery %s %s", args.delivery, "is applied" if applied else "was already applied")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Credit default scoring on Apache Spark.")
     commands = parser.add_subparsers(required=True)
@@ -43,6 +53,13 @@ def _parser() -> argparse.ArgumentParser:
     build.set_defaults(run=_build_features)
     build.add_argument("input", help="folder with one <table>.parquet per raw table")
     build.add_argument("output", help="folder for the stages; those already finished there are kept")
+
+    refresh = commands.add_parser("refresh-delays", help="merge new bureau reports into stored client features")
+    refresh.set_defaults(run=_refresh_delays)
+    refresh.add_argument("bureau", help="Parquet table of outside loans")
+    refresh.add_argument("reports", help="Parquet table with the newly delivered monthly reports")
+    refresh.add_argument("store", help="folder of the stored features")
+    refresh.add_argument("--delivery", required=True, help="name of the delivery; a known name changes nothing")
     return parser
 
 
@@ -51,8 +68,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("riskloom").setLevel(logging.INFO)
+    _log.setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.run(build_session(), args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

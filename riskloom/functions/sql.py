@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-type Scalar = bool | int | float | str | None
+Scalar = bool | int | float | str | None
 
 
 def quoted(name: str) -> str:

@@ -24,8 +24,8 @@ from riskloom.ml.matrices import map_matrix, sum_over_partitions
 from riskloom.ml.vectors import PROBABILITY, NoTrainingRows, feature_array
 from riskloom.operators.fitted import FittedStep
 from riskloom.operators.sample import SEED, class_sizes
-from riskloom.sources.local import local_table
-from riskloom.sources.scratch import cached
+from riskloom.runtime.local import local_table
+from riskloom.runtime.scratch import cached
 
 # Tasks carry this module's code with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,7 +14,7 @@ from riskloom.ml.vectors import NoTrainingRows
 from riskloom.operators.columns import feature_columns, to_cells
 from riskloom.operators.ordering import sort_descending
 from riskloom.operators.sample import SEED
-from riskloom.sources.local import local_table
+from riskloom.runtime.local import local_table
 
 RANKING_TREES = 100
 # The default limits of the three selection rules, and the length of an importance report.

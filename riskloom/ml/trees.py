@@ -16,7 +16,7 @@ from riskloom.functions.sql import quoted
 from riskloom.ml.vectors import FEATURES, PROBABILITY, assemble_features, binary_label, in_key_order
 from riskloom.operators.fitted import FittedStep
 from riskloom.operators.sample import SEED, balanced_weights
-from riskloom.sources.scratch import cached, checkpoint_folder
+from riskloom.runtime.scratch import checkpoint_folder
 
 FOREST_TREES = 200
 BOOSTED_TREES = 500

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import quoted
+from riskloom.functions.sql import array_of, quoted
 
 FEATURES = "features"
 PROBABILITY = "probability"
@@ -31,8 +31,8 @@ def count_training_rows(train: DataFrame) -> int:
 
 def feature_array(features: Sequence[str]) -> Column:
     """The feature columns as one array of doubles. A gap becomes NaN, which every fit refuses."""
-    values = ", ".join(f"coalesce(double({quoted(name)}), double('NaN'))" for name in features)
-    return F.expr(f"CAST(array({values}) AS array<double>)")
+    values = array_of(f"coalesce(double({quoted(name)}), double('NaN'))" for name in features)
+    return F.expr(f"CAST({values} AS array<double>)")
 
 
 def assemble_features(df: DataFrame, features: Sequence[str]) -> DataFrame:

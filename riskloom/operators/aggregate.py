@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import literal, observed, quoted
+from riskloom.functions.sql import observed, quoted
 from riskloom.operators.columns import as_double, require_columns, to_cells
 from riskloom.operators.ordering import running_total
-from riskloom.sources.scratch import materialize
+from riskloom.runtime.scratch import materialize
 
 # Spark's median holds a group's values in memory; it is used for groups of up to this many rows.
 MAX_BUFFERED_ROWS = 100_000

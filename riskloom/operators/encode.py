@@ -9,13 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import concurrently
 from riskloom.functions.sql import literal, quoted
 from riskloom.operators.columns import feature_columns, name_features, text_columns
 from riskloom.operators.fitted import FittedStep
 from riskloom.operators.ordering import with_row_number
 from riskloom.operators.profile import category_cardinality, level_counts
-from riskloom.sources.scratch import materialize
+from riskloom.runtime.concurrency import concurrently
+from riskloom.runtime.scratch import materialize
 
 # A column with up to this many values gets indicators; one with more gets integer codes.
 MAX_ONE_HOT_LEVELS = 15

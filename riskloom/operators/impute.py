@@ -11,15 +11,15 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import concurrently
 from riskloom.functions.sql import Scalar, literal, observed
 from riskloom.operators.columns import numeric_columns, replace_columns, require_columns, text_columns
 from riskloom.operators.fitted import FittedStep
 from riskloom.operators.order_statistics import exact_medians
 from riskloom.operators.profile import level_counts
+from riskloom.runtime.concurrency import concurrently
 
 # A statistic of the column, or a constant number. The mode is for text, the others are for numbers.
-type Strategy = Literal["mean", "median", "mode", "min", "max"] | int | float
+Strategy = Literal["mean", "median", "mode", "min", "max"] | int | float
 
 _AGGREGATES = {
     # Rounding must not move the mean of a constant column off that constant.

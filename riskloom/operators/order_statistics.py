@@ -8,19 +8,21 @@ columns of small integers take one pass, most others two or three, and no column
 
 import statistics
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array_of, literal, observed
-from riskloom.sources.local import local_table
+from riskloom.runtime.local import local_table
 
 # The first pass knows no range, so it has 64 buckets per doubling. Doubles span about 2,100 doublings, from
 # 2 ** -1074 upward, which bounds the number of buckets whatever the data.
 _LOGARITHMIC_BUCKET = "if(value = 0, 0, if(value < 0, -1, 1) * floor(64 * (1075 + log2(abs(double(value))))))"
 _LINEAR_BUCKET = "floor(4096 * ((value - low) / (high - low)))"
 
+K = TypeVar("K", bound=Hashable)
+
 
 class RankedValues(NamedTuple):
     """The number of values in a series, and the wanted ones by rank."""
@@ -79,7 +81,7 @@ def _holding(rank: int, buckets: Sequence[_Bucket]) -> _Bucket:
     return next(bucket for bucket in buckets if rank <= bucket.last)
 
 
-def values_at_ranks[K: Hashable](
+def values_at_ranks(
     df: DataFrame, series: Mapping[K, str], ranks: Callable[[K, int], Sequence[int]], rank_error: float = 0.0
 ) -> dict[K, RankedValues]:
     """For each series, the values that ascending order puts at the wanted ranks, counted from 1.

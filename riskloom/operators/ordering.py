@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import observed, quoted
-from riskloom.sources.scratch import materialize
+from riskloom.runtime.scratch import materialize
 
 _SLICE, _SALT, _LOCAL, _OFFSET = "_slice", "_salt", "_local", "_offset"
 

@@ -5,7 +5,6 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskloom.concurrency import concurrently
 from riskloom.ml.selection import (
     RANKING_TREES,
     REPORTED_FEATURES,
@@ -15,20 +14,15 @@ from riskloom.ml.selection import (
     select_top,
 )
 from riskloom.operators.clean import drop_sparse_columns
-from riskloom.operators.columns import (
-    keep_columns,
-    nan_to_null,
-    numeric_columns,
-    split_features_label,
-    text_columns,
-)
+from riskloom.operators.columns import keep_columns, nan_to_null, numeric_columns, split_features_label, text_columns
 from riskloom.operators.encode import fit_one_hot
 from riskloom.operators.impute import fill_constant, fit_imputer, impute_mean
+from riskloom.runtime.concurrency import concurrently
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.schemas import CLIENT, LABEL
 from riskloom.sources.tables import TrainTest
 
-type TestStats = Literal["own", "train"]
+TestStats = Literal["own", "train"]
 
 
 class SelectedApplications(NamedTuple):

@@ -4,12 +4,9 @@ Each level is aggregated before it is joined, so the monthly rows are never shuf
 one row per loan. Client means are unweighted: a loan counts once, however many months it has.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import concurrently
 from riskloom.functions.scalars import map_values, ratio, to_cents
 from riskloom.ml.selection import RANKING_TREES, feature_importance, feature_list, select_top
 from riskloom.operators.aggregate import aggregate_columns, aggregate_named, group_count_if
@@ -20,9 +17,10 @@ from riskloom.operators.impute import impute_mean
 from riskloom.operators.joins import attach_label, enrich, filter_by_keys, left_join
 from riskloom.operators.ordering import running_total
 from riskloom.operators.sample import holdout_split
+from riskloom.runtime.concurrency import concurrently
+from riskloom.runtime.scratch import materialize
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.schemas import BUREAU_LOAN, CLIENT, LABEL
-from riskloom.sources.scratch import materialize
 
 # How late a month's status is: C is closed, 0 on time, 1 to 5 ever later. Any other code scores 0.
 STATUS_SCORES = {"C": 0, "0": 0, "1": 1, "2": 2, "3": 3, "4": 4, "5": 5}

@@ -8,9 +8,9 @@ from riskloom.operators.aggregate import aggregate_columns, aggregate_named
 from riskloom.operators.joins import enrich, filter_by_keys
 from riskloom.operators.keys import distinct_keys
 from riskloom.plans.bureau import DELAY_ROLLUP, delay_features, delay_totals
+from riskloom.runtime.scratch import materialize, scratch_scope
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import BUREAU_LOAN, CLIENT
-from riskloom.sources.scratch import materialize
 
 # How a loan's stored totals and those of a delivery combine.
 _MERGE = {"n_rows": "sum", "late_rows": "sum", "total_delay": "sum", "max_delay": "max"}
@@ -58,14 +58,15 @@ class DelayStore:
         applied = self._clients.changes()
         if delivery in applied:
             return False
-        arrived = materialize(delay_totals(reports).select(*_TOTALS.names))
-        merged = aggregate_columns(arrived.unionByName(self._totals.read(keys=arrived)), BUREAU_LOAN, _MERGE)
-        self._totals.upsert(merged, delivery)
-        if not applied:
-            return self._clients.upsert(_client_delays(self._loans, self._totals.read()), delivery)
-        # Stored, the clients are a plain join side, which lets Spark split the loans of a hot client.
-        loans = filter_by_keys(self._loans, materialize(self.clients_touched_by(arrived)), CLIENT)
-        return self._clients.upsert(_client_delays(loans, self._totals.read(keys=loans)), delivery)
+        with scratch_scope(reports.sparkSession):
+            arrived = materialize(delay_totals(reports).select(*_TOTALS.names))
+            known = self._totals.read(keys=arrived)
+            self._totals.upsert(aggregate_columns(arrived.unionByName(known), BUREAU_LOAN, _MERGE), delivery)
+            if not applied:
+                return self._clients.upsert(_client_delays(self._loans, self._totals.read()), delivery)
+            # Stored, the clients are a plain join side, which lets Spark split the loans of a hot client.
+            loans = filter_by_keys(self._loans, materialize(self.clients_touched_by(arrived)), CLIENT)
+            return self._clients.upsert(_client_delays(loans, self._totals.read(keys=loans)), delivery)
 
 
 def refresh_report(store: DelayStore, before: DataFrame, reports: DataFrame) -> DataFrame:

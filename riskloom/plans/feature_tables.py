@@ -6,16 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import concurrently
 from riskloom.operators.columns import drop_columns, stack_tables
 from riskloom.operators.joins import enrich, join_common
 from riskloom.operators.profile import null_counts
 from riskloom.plans.applications import application_features
 from riskloom.plans.bureau import bureau_features
 from riskloom.plans.previous import previous_loan_features
+from riskloom.runtime.concurrency import concurrently
+from riskloom.runtime.scratch import materialize
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.schemas import CLIENT, LABEL
-from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import RawTables, TrainTest
 
 SPLIT = "split"

@@ -5,11 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskloom.concurrency import map_concurrently
 from riskloom.operators.aggregate import aggregate_by_spec
 from riskloom.operators.clean import fit_cleaner
 from riskloom.operators.columns import stack_tables
 from riskloom.operators.joins import join_with_suffixes
+from riskloom.runtime.concurrency import map_concurrently
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.schemas import PREVIOUS_LOAN, id_columns
 from riskloom.sources.tables import LoanHistories

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.concurrency import concurrently
+from riskloom.runtime.concurrency import concurrently
+from riskloom.runtime.scratch import cached
 from riskloom.sources.csv_lines import accepted_records, classify_lines, quarantined_lines
 from riskloom.sources.schemas import APPLICANT_FIELDS, CLIENT
-from riskloom.sources.scratch import cached
 
 
 def classify_applicant_lines(lines: DataFrame) -> DataFrame:

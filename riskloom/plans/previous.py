@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.concurrency import map_concurrently
 from riskloom.ml.selection import RANKING_TREES, feature_importance, feature_list, select_above
 from riskloom.operators.aggregate import aggregate_columns, spec_features
 from riskloom.operators.clean import fit_cleaner
@@ -14,8 +13,9 @@ from riskloom.operators.impute import FillRule, fit_imputer, impute_by_rules
 from riskloom.operators.joins import attach_label
 from riskloom.operators.sample import stratified_sample
 from riskloom.plans.histories import CREDIT_CARD_SPEC, HISTORY_SPECS, join_loan_histories
+from riskloom.runtime.concurrency import map_concurrently
+from riskloom.runtime.scratch import materialize
 from riskloom.sources.schemas import CLIENT, LABEL, PREVIOUS_LOAN
-from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import LoanHistories
 
 # What a loan without history gets, by the first part that the feature's name contains.

@@ -13,7 +13,7 @@ from riskloom.plans.applications import application_features
 from riskloom.plans.bureau import bureau_features
 from riskloom.plans.feature_tables import STANDARD_APPLICATION_FEATURES, feature_names, feature_table
 from riskloom.plans.previous import previous_loan_features
-from riskloom.sources.filesystem import list_names, write_marker
+from riskloom.runtime.filesystem import list_names, write_marker
 from riskloom.sources.tables import RawTables
 
 _log = logging.getLogger(__name__)

@@ -6,8 +6,8 @@ from riskloom.operators.columns import keep_columns, nan_to_null
 from riskloom.operators.joins import attach_label, join_common
 from riskloom.plans import bureau as plan
 from riskloom.plans.feature_tables import SPLIT, stack_splits
+from riskloom.runtime.scratch import scratch_folder
 from riskloom.sources.schemas import BUREAU_LOAN, CLIENT, LABEL
-from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_applications, read_table, read_tables
 
 _LOANS_AND_REPORTS = ("bureau", "bureau_balance")

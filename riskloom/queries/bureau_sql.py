@@ -4,8 +4,8 @@ from riskloom.queries.common_sql import filled, listed, union_all, without_nan
 
 _TERMS = ["days_credit", "days_credit_enddate", "days_credit_update", "amt_credit_sum", "amt_credit_sum_debt"]
 _RAW_LOANS = without_nan("bureau")
-_FILLED_LOANS = f"""(
-    WITH raw AS {_RAW_LOANS} SELECT sk_id_bureau, sk_id_curr, {filled(dict.fromkeys(_TERMS, "mean"), "raw")} FROM raw)"""
+_FILLED_TERMS = filled(dict.fromkeys(_TERMS, "mean"), "raw")
+_FILLED_LOANS = f"(WITH raw AS {_RAW_LOANS} SELECT sk_id_bureau, sk_id_curr, {_FILLED_TERMS} FROM raw)"
 
 
 def loan_delays(reports: str = "bureau_balance", divisor: str = "count(*)") -> str:

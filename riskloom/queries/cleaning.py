@@ -20,8 +20,8 @@ from riskloom.operators.profile import row_completeness
 from riskloom.plans.histories import clean_histories
 from riskloom.plans.previous import filled_loans
 from riskloom.queries.profiling import for_each_table
+from riskloom.runtime.scratch import scratch_folder
 from riskloom.sources.schemas import BUREAU_LOAN, CLIENT, HISTORY_TABLES, LABEL, PREVIOUS_LOAN, ids_and_label
-from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_applications, read_histories, read_table
 
 UNWANTED_COLUMNS = ("amt_down_payment", "amt_unknown")

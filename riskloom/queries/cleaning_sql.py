@@ -94,5 +94,7 @@ FROM ({union_all(_cleaned_column("application_train", name, "mean") for name in
 """
 
 CLEAN_LOAN_HISTORIES_SQL = union_all(
-    _cleaned_column(table, name, "median") for table in HISTORY_TABLES for name in filter(is_feature, RAW_SCHEMAS[table])
+    _cleaned_column(table, name, "median")
+    for table in HISTORY_TABLES
+    for name in filter(is_feature, RAW_SCHEMAS[table])
 )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.ordering import ascending
 from riskloom.plans.intake import classify_applicant_lines, ingest_applications
+from riskloom.runtime.scratch import scratch_folder
 from riskloom.sources.csv_files import write_csv, write_csv_indexed
 from riskloom.sources.csv_lines import infer_file_schemas, parse_columns, validation_report
 from riskloom.sources.schemas import APPLICANT_FIELDS, CLIENT
-from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_table
 
 

@@ -15,7 +15,8 @@ _LINES = f"""(
     FROM application_lines)"""
 
 
-def _parsed(text: str, dtype: str) -> str:
+def parsed(text: str, dtype: str) -> str:
+    """A field's text as its type; null if it is missing or invalid."""
     if dtype == "string":
         return f"if({text} IN {_TOKENS}, NULL, {text})"
     form = {"bigint": "[0-9]+", "double": r"([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"}[dtype]
@@ -24,7 +25,7 @@ def _parsed(text: str, dtype: str) -> str:
 
 
 _TEXTS = {name: f"fields[{place}]" for place, name in enumerate(APPLICANT_FIELDS, start=1)}
-_VALUES = {name: _parsed(_TEXTS[name], dtype) for name, dtype in APPLICANT_FIELDS.items()}
+_VALUES = {name: parsed(_TEXTS[name], dtype) for name, dtype in APPLICANT_FIELDS.items()}
 _INVALID = " OR ".join(f"({_TEXTS[name]} NOT IN {_TOKENS} AND {value} ISNULL)" for name, value in _VALUES.items())
 _CLASSIFIED = f"""(
     SELECT line_id, file_name, {", ".join(f"{value} AS {name}" for name, value in _VALUES.items())},
@@ -55,8 +56,8 @@ header AS (
     SELECT * FROM cells
     WHERE line_id IN (SELECT min(line_id) FROM application_lines WHERE line_no = 1 GROUP BY file_name))
 SELECT file_name, column_index, header.text AS column_name,
-    CASE WHEN count(body.text) > 0 AND count({_parsed("body.text", "bigint")}) = count(body.text) THEN 'bigint'
-        WHEN count({_parsed("body.text", "double")}) = count({_parsed("body.text", "string")}) THEN 'double'
+    CASE WHEN count(body.text) > 0 AND count({parsed("body.text", "bigint")}) = count(body.text) THEN 'bigint'
+        WHEN count({parsed("body.text", "double")}) = count({parsed("body.text", "string")}) THEN 'double'
         ELSE 'string' END AS inferred_type,
     count(body.text) AS n_records, count(*) FILTER (body.text IN {_TOKENS}) AS n_missing
 FROM header LEFT JOIN (SELECT * FROM cells WHERE line_no <> 1) AS body USING (file_name, width, column_index)
@@ -64,7 +65,7 @@ GROUP BY file_name, column_index, header.text
 """
 
 EXPORTED_BUREAU_SQL = f"""
-SELECT * REPLACE ({", ".join(f"{_parsed(name, 'string')} AS {name}" for name in texts_of("bureau"))})
+SELECT * REPLACE ({", ".join(f"{parsed(name, 'string')} AS {name}" for name in texts_of("bureau"))})
 FROM {without_nan("bureau")}
 """
 

@@ -6,16 +6,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import inline_rows, literal, quoted
 from riskloom.operators.clean import fit_cleaner
 from riskloom.operators.columns import align_schema, drop_columns, feature_columns, select_by_type
-from riskloom.operators.encode import (
-    OneHotEncoder,
-    fit_by_cardinality,
-    fit_one_hot,
-    label_encode,
-    one_hot_drop_first,
-)
+from riskloom.operators.encode import OneHotEncoder, fit_by_cardinality, fit_one_hot, label_encode, one_hot_drop_first
 from riskloom.operators.profile import describe_columns
 from riskloom.plans.feature_tables import SPLIT, stack_splits
-from riskloom.sources.local import local_table
+from riskloom.runtime.local import local_table
 from riskloom.sources.schemas import BUREAU_LOAN, CLIENT, LABEL, PREVIOUS_LOAN
 from riskloom.sources.tables import read_applications, read_table
 

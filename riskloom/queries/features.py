@@ -12,9 +12,9 @@ from riskloom.operators.columns import keep_columns, numeric_columns, select_by_
 from riskloom.operators.impute import fill_constant
 from riskloom.plans import feature_tables as plan
 from riskloom.plans.feature_tables import SPLIT, feature_names, stack_splits
-from riskloom.sources.local import local_table
+from riskloom.runtime.local import local_table
+from riskloom.runtime.scratch import materialize, scratch_folder
 from riskloom.sources.schemas import CLIENT, LABEL
-from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.tables import read_applications, read_raw_tables, read_table
 
 EMBEDDING_WIDTH = 64

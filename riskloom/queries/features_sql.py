@@ -44,7 +44,8 @@ ASSEMBLE_FEATURE_MATRIX_SQL = union_all(
     for index, name in enumerate(_NUMBERS)
 )
 
-_SCALED = "({0} - (SELECT avg({0}) FROM train)) / (SELECT if(min({0}) = max({0}), 1, stddev_pop({0})) FROM train) AS {0}"
+_SCALED = """({0} - (SELECT avg({0}) FROM train))
+    / (SELECT if(min({0}) = max({0}), 1, stddev_pop({0})) FROM train) AS {0}"""
 
 STANDARDIZE_APPLICATIONS_SQL = union_all(
     f"""WITH train AS {without_nan("application_train")}

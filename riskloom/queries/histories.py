@@ -6,9 +6,9 @@ from riskloom.operators.aggregate import aggregate_by_spec
 from riskloom.operators.columns import nan_to_null, numeric_columns, stack_tables, to_cells
 from riskloom.operators.joins import filter_by_keys
 from riskloom.plans import histories, previous
+from riskloom.runtime.scratch import materialize, scratch_folder
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.schemas import CLIENT, PREVIOUS_LOAN
-from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.tables import read_histories, read_table, read_tables
 
 NAMED_SPECS = {

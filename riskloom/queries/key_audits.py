@@ -9,7 +9,7 @@ from riskloom.operators import keys
 from riskloom.operators.columns import stack_tables
 from riskloom.operators.joins import filter_by_keys
 from riskloom.plans.feature_tables import SPLIT, stack_splits
-from riskloom.sources.schemas import APPLICATION_TABLES, CLIENT, RELATIONS
+from riskloom.sources.schemas import APPLICATION_TABLES, CLIENT, LOAN_TABLES, RELATIONS
 from riskloom.sources.tables import read_tables
 
 
@@ -40,9 +40,15 @@ def feature_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return keys.key_coverage(previous, train, CLIENT, sides=("features_only", "train_only"))
 
 
+def clients_without_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The applicants whom a ``source`` of loans doesn't know, and whose features from it will all be 0."""
+    tables = read_tables(spark, sf_dir, [*APPLICATION_TABLES, *LOAN_TABLES])
+    applicants = stack_splits(*(tables[name] for name in APPLICATION_TABLES))
+    return stack_tables({name: keys.missing_keys(applicants, tables[name], CLIENT) for name in LOAN_TABLES}, "source")
+
+
 def clients_in_all_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The applicants of either split who have both outside loans and earlier applications."""
-    names = [*APPLICATION_TABLES, "bureau", "previous_application"]
-    train, test, bureau, previous = read_tables(spark, sf_dir, names).values()
+    train, test, bureau, previous = read_tables(spark, sf_dir, [*APPLICATION_TABLES, *LOAN_TABLES]).values()
     applicants = stack_splits(train, test).select(SPLIT, CLIENT)
     return filter_by_keys(applicants, keys.common_keys(bureau, previous, CLIENT), CLIENT)

@@ -38,6 +38,13 @@ FEATURE_KEY_AUDIT_SQL = union_all(
     )
 )
 
+CLIENTS_WITHOUT_HISTORY_SQL = union_all(
+    f"""SELECT '{source}' AS source, sk_id_curr
+    FROM (SELECT sk_id_curr FROM application_train UNION SELECT sk_id_curr FROM application_test)
+    ANTI JOIN {source} USING (sk_id_curr)"""
+    for source in ("bureau", "previous_application")
+)
+
 CLIENTS_IN_ALL_SOURCES_SQL = union_all(
     f"""SELECT '{split}' AS split, sk_id_curr FROM application_{split}
     WHERE sk_id_curr IN (SELECT sk_id_curr FROM bureau INTERSECT SELECT sk_id_curr FROM previous_application)"""

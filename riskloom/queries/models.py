@@ -8,9 +8,9 @@ from riskloom.operators.columns import numeric_columns, to_cells
 from riskloom.operators.joins import attach_label
 from riskloom.plans import scoring
 from riskloom.plans.feature_tables import feature_sources, feature_table, final_feature_tables, separate_splits
-from riskloom.sources.local import local_table
+from riskloom.runtime.local import local_table
+from riskloom.runtime.scratch import materialize, scratch_folder
 from riskloom.sources.schemas import CLIENT, LABEL, id_columns
-from riskloom.sources.scratch import materialize, scratch_folder
 from riskloom.sources.tables import TrainTest, read_raw_tables, read_table, read_tables
 
 RATINGS = ("ext_score_1", "ext_score_2", "ext_score_3")

@@ -5,12 +5,12 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import map_concurrently
 from riskloom.operators import profile
 from riskloom.operators.clean import fill_workload
 from riskloom.operators.columns import stack_tables, text_columns
 from riskloom.operators.encode import MAX_ONE_HOT_LEVELS
 from riskloom.operators.ordering import preview
+from riskloom.runtime.concurrency import map_concurrently
 from riskloom.sources.schemas import LABEL, RAW_SCHEMAS, id_columns, ids_and_label
 from riskloom.sources.tables import read_applications, read_table
 

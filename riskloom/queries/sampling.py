@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.joins import attach_label
 from riskloom.operators.sample import balanced_weights, mark_holdout, mark_stratified_sample
+from riskloom.runtime.scratch import materialize
 from riskloom.sources.schemas import CLIENT, LABEL, PREVIOUS_LOAN
-from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_table, read_tables
 
 

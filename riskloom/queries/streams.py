@@ -6,8 +6,8 @@ Called again with the same ``output_dir``, a query resumes from its checkpoint a
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.scoring import fit_application_scorecard
-from riskloom.sources.filesystem import list_names
-from riskloom.sources.scratch import scratch_folder
+from riskloom.runtime.filesystem import list_names
+from riskloom.runtime.scratch import scratch_folder
 from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming import jobs
 from riskloom.streaming.io import read_stream

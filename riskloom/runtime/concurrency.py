@@ -2,22 +2,26 @@
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
+R = TypeVar("R")
+
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Run the jobs in threads that inherit the caller's job group, and return their results in order."""
+    """Run the jobs in threads that inherit the caller's job group and context; return their results in order."""
     if len(jobs) <= 1:
         return [job() for job in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 
 
-def map_concurrently[K, R](spark: SparkSession, job: Callable[[K], R], names: Collection[K]) -> dict[K, R]:
+def map_concurrently(spark: SparkSession, job: Callable[[K], R], names: Collection[K]) -> dict[K, R]:
     """Run ``job`` on every name at the same time, and return the results by name."""
     return dict(zip(names, concurrently(spark, *(partial(job, name) for name in names))))

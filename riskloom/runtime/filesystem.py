@@ -1,22 +1,27 @@
 """Listings and small files on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in Hadoop's form."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder doesn't exist."""
-    fs, path = _resolve(spark, folder)
+    fs, path = resolve(spark, folder)
     if not fs.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(path))
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(path))
+    # Joined in the JVM, a long listing arrives in one call instead of one per entry.
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(entries).mkString("\n")
+    return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It cannot be half written, so it can record that other output is complete."""
-    fs, marker = _resolve(spark, path)
+    fs, marker = resolve(spark, path)
     fs.create(marker, False).close()

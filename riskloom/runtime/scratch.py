@@ -7,11 +7,15 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.runtime.filesystem import resolve
+
 _SETTING = "spark.checkpoint.dir"
 _lock = threading.Lock()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -47,9 +51,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
+    _made_in_scope.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that ``materialize`` made inside it, and nothing else."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for table in made:
+            fs, path = resolve(spark, table)
+            fs.delete(path, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table cached while several passes read it. Blocks that are lost are computed again."""

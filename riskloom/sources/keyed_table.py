@@ -5,13 +5,14 @@ each key's row from the newest marked version, so they never see a half-written
 already marked isn't applied again. The table expects one writer at a time and deletes nothing.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from riskloom.sources.filesystem import list_names, write_marker
+from riskloom.runtime.filesystem import list_names, write_marker
 
 # Every version whose number is a multiple of this holds the whole table, so a read merges at most this many.
 SNAPSHOT_INTERVAL = 16
@@ -35,10 +36,17 @@ class KeyedTable:
     def _path(self, version: int) -> str:
         return f"{self._folder}/version-{version:09d}"
 
+    def _live_versions(self) -> range:
+        newest = len(self.changes()) - 1
+        return range(max(0, newest - newest % SNAPSHOT_INTERVAL), newest + 1)
+
+    def superseded_paths(self) -> list[str]:
+        """The version folders that new reads no longer need, for a retention job to remove."""
+        return [self._path(version) for version in range(self._live_versions().start)]
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table as of now, or only its rows for ``keys``. Later upserts don't alter the returned frame."""
-        newest = len(self.changes()) - 1
-        versions = range(max(0, newest - newest % SNAPSHOT_INTERVAL), newest + 1)
+        versions = self._live_versions()
         rows = self._spark.read.schema(self._schema).parquet(*map(self._path, versions))
         if keys is not None:
             rows = rows.join(keys.select(*self._key), self._key, "left_semi")
@@ -46,7 +54,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, change: str) -> bool:
         """Insert or replace ``rows``, one per key. Return False, doing nothing, if ``change`` is known."""
-        if not change or set(change) & set("/:"):
+        if not re.fullmatch(r"[\w.-]+", change):
             raise ValueError(f"The name of a change must be usable as a file name, unlike {change!r}")
         applied = self.changes()
         if change in applied:

@@ -111,6 +111,7 @@ RAW_SCHEMAS = {
 }
 
 APPLICATION_TABLES = ("application_train", "application_test")
+LOAN_TABLES = ("bureau", "previous_application")
 HISTORY_TABLES = ("pos_cash_balance", "credit_card_balance", "installments_payments")
 
 # The fields of one record in an incoming file of new applicants.
@@ -135,8 +136,7 @@ class Relation(NamedTuple):
 
 
 RELATIONS = {
-    "bureau": Relation(CLIENT, APPLICATION_TABLES),
-    "previous_application": Relation(CLIENT, APPLICATION_TABLES),
+    **dict.fromkeys(LOAN_TABLES, Relation(CLIENT, APPLICATION_TABLES)),
     "bureau_balance": Relation(BUREAU_LOAN, ("bureau",)),
     **dict.fromkeys(HISTORY_TABLES, Relation(PREVIOUS_LOAN, ("previous_application",))),
 }

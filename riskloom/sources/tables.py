@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.concurrency import map_concurrently
+from riskloom.runtime.concurrency import map_concurrently
 from riskloom.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES, RAW_SCHEMAS
 
 

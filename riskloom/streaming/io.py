@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-type Trigger = Mapping[str, bool | str]
+Trigger = Mapping[str, bool | str]
 
 # Work through what has arrived and stop. Pass {"processingTime": "1 minute"} to keep a job running.
 AVAILABLE_NOW: Trigger = {"availableNow": True}

@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from riskloom.plans.feature_tables import final_feature_tables
 from riskloom.queries.features_sql import FINAL_FEATURE_TABLES_SQL
-from riskloom.session import build_session
-from riskloom.sources.local import local_table
+from riskloom.runtime.local import local_table
+from riskloom.runtime.session import build_session
 from riskloom.sources.tables import TrainTest, read_raw_tables
 from tests import made_up
 from tests.support import LocalFeatures, run_sql

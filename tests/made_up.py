@@ -118,10 +118,10 @@ def awkward_tables() -> dict[str, pa.Table]:
     rng = np.random.default_rng(7)
     clients, loans, earlier = (2**60 + np.arange(size) for size in (260, 500, 450))
     rating = rng.random(201)
+    target = 1 * (rating < rng.random(201) / 2)
+    train = _table(rng, "application_train", sk_id_curr=clients[:201], ext_score_2=rating, target=target)
     tables = {
-        "application_train": _table(
-            rng, "application_train", sk_id_curr=clients[:201], ext_score_2=rating, target=1 * (rating < rng.random(201) / 2)
-        ),
+        "application_train": train,
         "application_test": _table(rng, "application_test", sk_id_curr=clients[200:]),
         "bureau": _table(rng, "bureau", sk_id_bureau=loans, sk_id_curr=_children(rng, clients, len(loans))),
         "bureau_balance": _with_repeats(_table(rng, "bureau_balance", sk_id_bureau=_children(rng, loans, 900))),

@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.filesystem import write_marker
+from riskloom.runtime.filesystem import write_marker
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:

@@ -40,7 +40,8 @@ def test_a_group_beyond_the_buffer_gets_its_exact_median(spark):
 
 def test_absent_columns_are_skipped(table):
     loans = table("id int, a int", (1, 2), (1, 4))
-    assert aggregate.aggregate_by_spec(loans, "id", {"b": ["max"], "a": ["mean"]}).first().asDict() == {"id": 1, "a_mean": 3}
+    partly = aggregate.aggregate_by_spec(loans, "id", {"b": ["max"], "a": ["mean"]})
+    assert partly.first().asDict() == {"id": 1, "a_mean": 3}
     nothing = aggregate.aggregate_by_spec(loans, "id", {"b": ["max"]})
     assert (nothing.columns, nothing.count()) == (["id"], 0)
 

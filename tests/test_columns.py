@@ -23,7 +23,8 @@ def test_quoted_names_resolve(spark):
 
 def test_map_values_matches_exactly_and_defaults_the_rest(table):
     codes = table("code string", "1", " 1", "X", None)
-    assert [row[0] for row in codes.select(map_values(F.col("code"), {"1": 1}, default=-1)).collect()] == [1, -1, -1, -1]
+    scores = codes.select(map_values(F.col("code"), {"1": 1}, default=-1))
+    assert [row[0] for row in scores.collect()] == [1, -1, -1, -1]
 
 
 def test_ratio_keeps_the_fraction_and_gives_null_for_zero(table):
@@ -74,6 +75,7 @@ def test_keys_and_label_are_no_features(loans):
 
 
 def test_align_schema_adds_zeros_and_drops_extras(table):
-    aligned = columns.align_schema(table("c_d int, x double, c_b int", (1, 2.5, 1)), table("x double, c_b int, c_c int"))
+    train, test = table("x double, c_b int, c_c int"), table("c_d int, x double, c_b int", (1, 2.5, 1))
+    aligned = columns.align_schema(test, like=train)
     assert aligned.dtypes == [("x", "double"), ("c_b", "int"), ("c_c", "int")]
     assert rows(aligned) == [(2.5, 1, 0)]

@@ -3,7 +3,7 @@ import pytest
 
 from riskloom.operators import encode
 from riskloom.operators.columns import align_schema, feature_columns, keep_columns
-from riskloom.sources.scratch import materialize
+from riskloom.runtime.scratch import materialize
 from riskloom.sources.tables import read_table
 from tests.support import rows
 

@@ -41,7 +41,8 @@ def test_the_command_turns_raw_files_into_five_predictions(spark, sample_dir, ex
         assert list(scores.index) == sorted(rating.index)
         assert rank_correlation(scores, rating) < -0.15
 
-    for stage, statement in (("bureau_features", BUREAU_FEATURES_SQL), ("previous_loan_features", PREVIOUS_LOAN_FEATURES_SQL)):
+    stages = {"bureau_features": BUREAU_FEATURES_SQL, "previous_loan_features": PREVIOUS_LOAN_FEATURES_SQL}
+    for stage, statement in stages.items():
         frames = read_csv_folder(output / stage), run_sql(statement, sample_dir).to_pandas()
         pd.testing.assert_frame_equal(*(frame.set_index("sk_id_curr").sort_index() for frame in frames), rtol=1e-9)
     train, test = (read_csv_folder(output / f"final_{split}") for split in ("train", "test"))
@@ -57,7 +58,8 @@ def test_unknown_columns_get_types_that_both_application_tables_share(spark, exp
             application_test=lambda frame: frame.assign(floors=2.5, district=7),
         ),
     )
-    assert raw.application_train.dtypes == [*RAW_SCHEMAS["application_train"].items(), ("floors", "bigint"), ("district", "string")]
+    declared = RAW_SCHEMAS["application_train"].items()
+    assert raw.application_train.dtypes == [*declared, ("floors", "bigint"), ("district", "string")]
     assert raw.application_test.first()[-2:] == (2.5, "7")
 
 

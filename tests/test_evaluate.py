@@ -37,7 +37,8 @@ def scores():
 def test_the_exact_area_equals_the_count_of_pairs(spark, like_a_cluster, scores):
     long = spark.createDataFrame(scores.drop(columns="nothing").melt("label", var_name="kind", value_name="score"))
     areas = {row.kind: row.auc for row in roc_auc(long, "label", "score", ["kind"]).collect()}
-    assert areas == pytest.approx({kind: pairwise_auc(scores.label, scores[kind]) for kind in list(scores)[1:-1]}, abs=1e-12)
+    exact = {kind: pairwise_auc(scores.label, scores[kind]) for kind in list(scores)[1:-1]}
+    assert areas == pytest.approx(exact, abs=1e-12)
 
 
 def test_the_estimate_copes_with_ties_and_outliers(spark, scores):

@@ -80,7 +80,8 @@ def test_fitted_steps_carry_training_values_through_a_pipeline(table):
 @pytest.fixture
 def sparse(table):
     """Ten rows with three gaps in ``a``, four in ``b`` and nothing but gaps in ``id``."""
-    return table("id int, a double, b double", *((None, 1.0 if i > 2 else None, 2.0 if i > 3 else math.nan) for i in range(10)))
+    values = ((None, 1.0 if index > 2 else None, 2.0 if index > 3 else math.nan) for index in range(10))
+    return table("id int, a double, b double", *values)
 
 
 def test_exactly_thirty_percent_missing_stays(sparse):

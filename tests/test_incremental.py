@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from riskloom import cli
 from riskloom.plans import staged_build
 from riskloom.plans.delay_store import DelayStore, refresh_report
 from riskloom.plans.feature_tables import stack_splits
@@ -31,6 +32,7 @@ def test_the_newest_row_of_each_key_wins_across_snapshots(spark, table, tmp_path
     assert not stored.upsert(table("id int, v string", (1, "again")), "step-1")
     assert [rows(view) for view, _ in views] == [content for _, content in views]
     assert rows(stored.read(keys=table("id int", 1, 9))) == [(1, "e")]
+    assert stored.superseded_paths() == [str(path) for path in sorted(tmp_path.glob("version-*"))[:3]]
 
 
 def test_an_unmarked_version_is_invisible_and_gets_replaced(spark, table, tmp_path):
@@ -90,3 +92,11 @@ def test_a_restarted_build_keeps_finished_stages_and_redoes_the_broken_one(spark
         ("test_final", 2, 68),
         ("train_final", 2, 68),
     ]
+
+
+def test_the_refresh_command_can_be_repeated(spark, awkward_dir, tmp_path):
+    tables = [f"{awkward_dir}/{name}.parquet" for name in ("bureau", "bureau_balance")]
+    for _ in range(2):
+        cli.main(["refresh-delays", *tables, str(tmp_path), "--delivery=all"])
+    store = DelayStore(spark, str(tmp_path), read_table(spark, awkward_dir, "bureau"))
+    assert_same_rows(store.clients(), run_sql(CLIENT_DELAYS_SQL, awkward_dir))

@@ -8,7 +8,8 @@ from tests.support import rows
 
 def test_clashing_names_get_suffixes_in_join_order(table):
     base = table("name string, id int", ("a", 1), ("b", 2))
-    joined = joins.join_with_suffixes(base, [table("id int, dpd int", (1, 10)), table("dpd int, id int", (20, 2))], "id")
+    others = [table("id int, dpd int", (1, 10)), table("dpd int, id int", (20, 2))]
+    joined = joins.join_with_suffixes(base, others, "id")
     assert joined.columns == ["name", "id", "dpd_x", "dpd_y"]
     assert rows(joined) == [("a", 1, 10, None), ("b", 2, None, 20)]
 

@@ -30,7 +30,9 @@ def test_adam_moves_by_the_rate_under_a_steady_gradient():
 
 def test_sharded_training_learns_an_interaction_repeatably(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
-    points = spark.range(6001).selectExpr("id", "hash(id, 1) / 1e9 AS x", "hash(id, 2) / 1e9 AS y", "int(x * y > 0) AS label")
+    points = spark.range(6001).selectExpr(
+        "id", "hash(id, 1) / 1e9 AS x", "hash(id, 2) / 1e9 AS y", "int(x * y > 0) AS label"
+    )
     train, holdout = points.where("id < 5001"), points.where("id >= 5001")
 
     def fit(rows):

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.operators.order_statistics import exact_medians, values_at_ranks
-from riskloom.sources.local import local_table
+from riskloom.runtime.local import local_table
 
 
 def test_medians_of_hard_distributions_are_exact(spark):

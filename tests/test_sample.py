@@ -70,7 +70,9 @@ def test_nonsense_arguments_are_refused(spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_the_sampling_queries_mark_every_labelled_row(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    labels = run_sql("SELECT sk_id_prev, target FROM previous_application JOIN application_train USING (sk_id_curr)", folder)
+    labels = run_sql(
+        "SELECT sk_id_prev, target FROM previous_application JOIN application_train USING (sk_id_curr)", folder
+    )
     marked = sampling.stratified_sample(spark, folder).toPandas()
     assert sorted(zip(marked.sk_id_prev, marked.target)) == sorted(zip(*labels.to_pydict().values()))
     assert marked.in_sample.sum() == len(marked) // 5

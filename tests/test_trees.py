@@ -23,18 +23,21 @@ def test_the_first_trees_score_like_a_shorter_fit_on_any_layout(spark, final_tab
     train, test = final_tables
     longer = fit_boosted_trees(train.repartition(5), feature_names(train), "target", "sk_id_curr", trees=4)
     cut_short = by_client(predict_probability(first_trees(spark, longer, 3), test, "sk_id_curr"))
-    np.testing.assert_array_equal(cut_short, by_client(scoring.score_boosted_trees(final_tables, str(tmp_path), trees=3)))
+    fitted_short = by_client(scoring.score_boosted_trees(final_tables, str(tmp_path), trees=3))
+    np.testing.assert_array_equal(cut_short, fitted_short)
     with pytest.raises(ValueError, match="5 trees of 4"):
         first_trees(spark, longer, 5)
 
 
 def test_the_boosting_curve_measures_each_stage_on_both_sides(final_tables):
     curve = scoring.boosting_curve(final_tables.train, trees=6, step=2).toPandas().set_index(["split", "n_trees"])
-    assert curve.n_rows.to_dict() == {(split, n): size for split, size in (("train", 1280), ("holdout", 320)) for n in (2, 4, 6)}
+    sizes = {"train": 1280, "holdout": 320}
+    assert curve.n_rows.to_dict() == {(split, n): size for split, size in sizes.items() for n in (2, 4, 6)}
     assert curve.auc["train", 6] > curve.auc["train", 2]
 
     train, holdout = holdout_split(final_tables.train, "sk_id_curr")
-    scored = fit_boosted_trees(train, feature_names(train), "target", "sk_id_curr", trees=2).transform(holdout).toPandas()
+    boosted = fit_boosted_trees(train, feature_names(train), "target", "sk_id_curr", trees=2)
+    scored = boosted.transform(holdout).toPandas()
     assert curve.auc["holdout", 2] == pytest.approx(pairwise_auc(scored.target, scored.probability))
 
 

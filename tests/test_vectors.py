@@ -38,7 +38,8 @@ def test_principal_components_are_centred(table):
     rows = table("id int, v array<double>", *enumerate(points.tolist())).repartition(4)
     projected = rows.select("id", pca_by_variance(rows, F.col("v"), 3).apply(F.col("v"))).orderBy("id").collect()
     centred = points - points.mean(axis=0)
-    np.testing.assert_allclose([row[1] for row in projected], centred @ right_singular_vectors(centred)[1][:, :2], atol=1e-6)
+    _, directions = right_singular_vectors(centred)
+    np.testing.assert_allclose([row[1] for row in projected], centred @ directions[:, :2], atol=1e-6)
 
 
 @pytest.mark.parametrize(("vector", "message"), [([1.0], "2 elements"), (None, "2 elements"), ([1.0, None], "fill")])
@@ -53,7 +54,8 @@ def test_embeddings_are_projected_as_by_a_local_svd(spark, request, tables):
     vectors = pd.read_parquet(f"{folder}/embeddings.parquet").set_index("vec_id").embedding.dropna().sort_index()
     sound = vectors[[len(vector) == 64 and np.isfinite(vector).all() for vector in vectors]]
     matrix = np.stack(sound).astype(float)
-    projected = features.svd_projection(spark, folder).toPandas().pivot(index="vec_id", columns="component", values="value")
+    cells = features.svd_projection(spark, folder).toPandas()
+    projected = cells.pivot(index="vec_id", columns="component", values="value")
     assert list(projected.index) == list(sound.index) and list(projected) == list(range(1, 51))
     np.testing.assert_allclose(projected, matrix @ right_singular_vectors(matrix)[1][:, :50], atol=1e-8)
 
