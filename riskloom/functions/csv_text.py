@@ -42,7 +42,7 @@ _NUMBER_FORMS = {
 def split_fields(line: Column) -> Column:
     """The fields of a line, still in their quotes; null if the quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_FIELD}),"), 1)
-    return F.when(line.rlike(_WELL_QUOTED), fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), fields)
 
 
 def unquote(field: Column) -> Column:

@@ -12,9 +12,7 @@ from riskloom.functions.sql import array_of, quoted
 FEATURES = "features"
 PROBABILITY = "probability"
 
-_ROWS_PER_PARTITION = 100_000
-_SMALL_TABLE_PARTITIONS = 8
-_MIN_ROWS_PER_PARTITION = 400
+_MAX_ROWS_PER_PARTITION = 500_000
 
 
 class NoTrainingRows(ValueError):
@@ -31,8 +29,9 @@ def count_training_rows(train: DataFrame) -> int:
 
 def feature_array(features: Sequence[str]) -> Column:
     """The feature columns as one array of doubles. A gap becomes NaN, which every fit refuses."""
-    values = array_of(f"coalesce(double({quoted(name)}), double('NaN'))" for name in features)
-    return F.expr(f"CAST({values} AS array<double>)")
+    # The lambda also keeps a wide array out of whole-stage code, where it would outgrow what the JVM compiles.
+    values = array_of(f"double({quoted(name)})" for name in features)
+    return F.expr(f"transform({values}, x -> coalesce(x, double('NaN')))")
 
 
 def assemble_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -52,9 +51,9 @@ def binary_label(label: str) -> Column:
 def in_key_order(df: DataFrame, key: str) -> DataFrame:
     """Lay the rows out in a way that depends only on their keys and their number.
 
-    Spark ML seeds its sampling per partition, so a seed alone doesn't make a forest repeatable.
+    Spark ML seeds its sampling per partition, so a seed alone doesn't make a forest repeatable. Each partition
+    shuffles a histogram for every tree node, so their number grows slowly until they reach their full size.
     """
     n_rows = count_training_rows(df)
-    small = min(_SMALL_TABLE_PARTITIONS, n_rows // _MIN_ROWS_PER_PARTITION)
-    partitions = max(1, small, math.ceil(n_rows / _ROWS_PER_PARTITION))
+    partitions = max(round(math.cbrt(n_rows) / 3), math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
     return df.repartition(partitions, quoted(key)).sortWithinPartitions(quoted(key))

@@ -2,15 +2,16 @@
 
 Spark's own exact ``median`` gathers every distinct value of a column in one task. Here a pass over the table
 counts the values in ordered buckets, and the next pass splits only the bucket that holds the wanted rank.
-Tasks send bucket counts alone, all columns share each pass, and repeated values only shorten the search:
-columns of small integers take one pass, most others two or three, and no column more than six.
+Tasks shuffle bucket counts alone, and one bucket per wanted rank is collected. All columns share each pass,
+and repeated values only shorten the search: columns of small integers take one pass, most others two or three,
+and no column more than six.
 """
 
 import statistics
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array_of, literal, observed
@@ -24,6 +25,13 @@ _LINEAR_BUCKET = "floor(4096 * ((value - low) / (high - low)))"
 K = TypeVar("K", bound=Hashable)
 
 
+class Series(NamedTuple):
+    """A SQL expression, and the ranks that are wanted of its ``n`` non-null values as SQL, counted from 1."""
+
+    value: str
+    ranks: Sequence[str]
+
+
 class RankedValues(NamedTuple):
     """The number of values in a series, and the wanted ones by rank."""
 
@@ -31,90 +39,82 @@ class RankedValues(NamedTuple):
     by_rank: dict[int, float]
 
 
-class _Bucket(NamedTuple):
-    """The values of one series from ``low`` to ``high``, which hold the ranks ``first`` to ``last``."""
-
-    series: Hashable
-    low: float
-    high: float
-    first: int
-    last: int
+class _Search(NamedTuple):
+    """A wanted rank and the bucket that is known to hold it."""
 
-    def value_near(self, rank: int, slack: float) -> float | None:
-        """A value at most ``slack`` ranks from ``rank``, or None if the bucket must be split to find one."""
-        if self.low == self.high or rank - self.first <= slack:
-            return self.low
-        return self.high if self.last - rank <= slack else None
+    name: Hashable
+    rank: int
+    bucket: Row
 
 
-def _cells(df: DataFrame, values: Iterable[str]) -> DataFrame:
-    return df.selectExpr(f"posexplode({array_of(values)}) AS (position, value)").where("value IS NOT NULL")
+def _cells(df: DataFrame, series: Sequence[Series]) -> DataFrame:
+    values = array_of(one.value for one in series)
+    return df.selectExpr(f"posexplode({values}) AS (position, value)").where("value IS NOT NULL")
 
 
-def _histograms(cells: DataFrame, bucket: str, starts: Sequence[tuple[Hashable, int]]) -> list[list[_Bucket]]:
-    """The non-empty buckets of each position in ascending order, given its series and its first rank."""
-    counts = cells.groupBy("position", F.expr(bucket)).agg(F.min("value"), F.max("value"), F.count("*"))
-    histograms = [[] for _ in starts]
-    for position, _, low, high, count in sorted(counts.collect()):
-        series, start = starts[position]
-        buckets = histograms[position]
-        first = buckets[-1].last + 1 if buckets else start
-        buckets.append(_Bucket(series, low, high, first, first + count - 1))
-    return histograms
+def _locate(cells: DataFrame, bucket: str, series: Sequence[Series]) -> list[Row]:
+    """For each wanted rank, its bucket: from ``low`` to ``high``, with so many values ``below`` and ``above`` it."""
+    counts = cells.groupBy("position", F.expr(f"{bucket} AS bucket")).agg(
+        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")
+    )
+    in_order = "PARTITION BY position ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    placed = counts.selectExpr(
+        "*", f"sum(size) OVER ({in_order} CURRENT ROW) AS upto", f"sum(size) OVER ({in_order} UNBOUNDED FOLLOWING) AS n"
+    )
+    lists = [array_of(one.ranks) for one in series]
+    ranks = lists[0] if len(set(lists)) == 1 else f"{array_of(lists)}[position]"
+    return (
+        placed.selectExpr("*", f"explode({ranks}) AS rank")
+        .selectExpr("position", "n", "rank", "low", "high", "rank - 1 - (upto - size) AS below", "upto - rank AS above")
+        .where("below >= 0 AND above >= 0")
+        .collect()
+    )
 
 
-def _split(df: DataFrame, series: Mapping[Hashable, str], parents: Sequence[_Bucket]) -> dict[_Bucket, list[_Bucket]]:
-    """Divide each of the buckets into finer ones, in one pass."""
-    lows, highs = (array_of(literal(getattr(parent, end)) for parent in parents) for end in ("low", "high"))
-    cells = (
-        _cells(df, (series[parent.series] for parent in parents))
-        .selectExpr("*", f"{lows}[position] AS low", f"{highs}[position] AS high")
-        .where("low <= value AND value <= high")
-    )
-    parts = dict(zip(parents, _histograms(cells, _LINEAR_BUCKET, [(part.series, part.first) for part in parents])))
-    if any(not buckets or buckets[-1].last != parent.last for parent, buckets in parts.items()):
+def _narrowed(df: DataFrame, series: Mapping[K, Series], searches: Sequence[_Search]) -> list[_Search]:
+    """Continue each search inside its bucket, all in one pass."""
+    inside = [Series(series[name].value, [literal(bucket.below + 1)]) for name, _, bucket in searches]
+    lows, highs = (array_of(literal(search.bucket[end]) for search in searches) for end in ("low", "high"))
+    cells = _cells(df, inside).selectExpr("*", f"{lows}[position] AS low", f"{highs}[position] AS high")
+    parts = sorted(_locate(cells.where("low <= value AND value <= high"), _LINEAR_BUCKET, inside))
+    if [part.n for part in parts] != [bucket.below + 1 + bucket.above for _, _, bucket in searches]:
         raise RuntimeError("The table changed between two passes; materialize it first")
-    return parts
+    return [search._replace(bucket=part) for search, part in zip(searches, parts)]
 
 
-def _holding(rank: int, buckets: Sequence[_Bucket]) -> _Bucket:
-    return next(bucket for bucket in buckets if rank <= bucket.last)
+def _value_within(bucket: Row, slack: float) -> float | None:
+    """A value at most ``slack`` ranks from the wanted one, or None if the bucket must be split to find one."""
+    if bucket.low == bucket.high or bucket.below <= slack:
+        return bucket.low
+    return bucket.high if bucket.above <= slack else None
 
 
-def values_at_ranks(
-    df: DataFrame, series: Mapping[K, str], ranks: Callable[[K, int], Sequence[int]], rank_error: float = 0.0
-) -> dict[K, RankedValues]:
-    """For each series, the values that ascending order puts at the wanted ranks, counted from 1.
+def values_at_ranks(df: DataFrame, series: Mapping[K, Series], rank_error: float = 0.0) -> dict[K, RankedValues]:
+    """For each series, the values that ascending order puts at its wanted ranks.
 
-    ``series`` are SQL expressions, all double or all bigint; nulls have no rank. ``ranks(name, n)`` says
-    which ranks are wanted of a series with ``n`` values. With a ``rank_error``, the search stops at a value
-    within that share of ``n`` ranks. ``df`` must give the same rows on every pass.
+    The series are all double or all bigint, and ``df`` must give the same rows on every pass. With a
+    ``rank_error``, a search stops at a value whose rank is off by at most that share of the values.
     """
+    found = {name: RankedValues(0, {}) for name in series}
     if not series:
-        return {}
-    histograms = _histograms(_cells(df, series.values()), _LOGARITHMIC_BUCKET, [(name, 1) for name in series])
-    found = {name: RankedValues(buckets[-1].last if buckets else 0, {}) for name, buckets in zip(series, histograms)}
-    searches = [
-        (rank, _holding(rank, buckets))
-        for name, buckets in zip(series, histograms)
-        if buckets
-        for rank in ranks(name, found[name].n_values)
-    ]
+        return found
+    names, wanted = list(series), list(series.values())
+    buckets = _locate(_cells(df, wanted), _LOGARITHMIC_BUCKET, wanted)
+    found |= {names[bucket.position]: RankedValues(bucket.n, {}) for bucket in buckets}
+    searches = [_Search(names[bucket.position], bucket.rank, bucket) for bucket in buckets]
     while True:
-        for rank, bucket in searches:
-            n_values, by_rank = found[bucket.series]
-            by_rank[rank] = bucket.value_near(rank, slack=rank_error * n_values)
-        searches = [(rank, bucket) for rank, bucket in searches if found[bucket.series].by_rank[rank] is None]
+        for name, rank, bucket in searches:
+            found[name].by_rank[rank] = _value_within(bucket, slack=rank_error * found[name].n_values)
+        searches = [search for search in searches if found[search.name].by_rank[search.rank] is None]
         if not searches:
             return found
-        parts = _split(df, series, list(dict.fromkeys(bucket for _, bucket in searches)))
-        searches = [(rank, _holding(rank, parts[bucket])) for rank, bucket in searches]
+        searches = _narrowed(df, series, searches)
 
 
 def _medians(df: DataFrame, cols: Sequence[str], rank_error: float) -> list[tuple[str, int, float | None]]:
     values = observed(df)
-    series = {name: f"double({values[name]})" for name in cols}
-    middles = values_at_ranks(df, series, lambda _, n: [(n + 1) // 2, n // 2 + 1], rank_error)
+    series = {name: Series(f"double({values[name]})", ["(n + 1) div 2", "n div 2 + 1"]) for name in cols}
+    middles = values_at_ranks(df, series, rank_error)
     return [(name, n, statistics.mean(middle.values()) if n else None) for name, (n, middle) in middles.items()]
 
 
@@ -123,10 +123,10 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]
     return {name: median for name, _, median in _medians(df, cols, rank_error=0.0)}
 
 
-def approx_medians(df: DataFrame, cols: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+def approx_medians(df: DataFrame, cols: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
     """Each column's exact ``n_observed`` and a value within ``rank_error`` of its middle rank.
 
-    The number of passes doesn't grow with the table, and they cost less than one pass of ``percentile_approx``.
+    The number of passes doesn't grow with the table, and no task has to merge a sketch from every partition.
     """
     schema = "column_name string, n_observed bigint, approx_median double"
     return local_table(df.sparkSession, _medians(df, cols, rank_error), schema)

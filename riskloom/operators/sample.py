@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import Scalar, literal, quoted
 from riskloom.operators.columns import drop_missing_rows
-from riskloom.operators.order_statistics import values_at_ranks
+from riskloom.operators.order_statistics import Series, values_at_ranks
 
 SEED = 42
 # A column with more values than this is refused as a class label.
@@ -61,9 +61,11 @@ def mark_stratified_sample(
     """Add each row's ``class_quota``, and ``in_sample``, which is true for that many rows of its class."""
     draw = _draw(key, seed)
     quotas = class_quotas(class_sizes(df, label), fraction)
-    draws = {name: f"if({quoted(label)} = {literal(name)}, {draw}, NULL)" for name in quotas if quotas[name]}
-    found = values_at_ranks(df, draws, lambda name, _: [quotas[name]])
-    cutoffs = {name: ranked.by_rank[quotas[name]] for name, ranked in found.items()}
+    draws = {
+        name: Series(f"if({quoted(label)} = {literal(name)}, {draw}, NULL)", [literal(quota)])
+        for name, quota in quotas.items()
+    }
+    cutoffs = {name: found.by_rank.get(quotas[name]) for name, found in values_at_ranks(df, draws).items()}
     return df.selectExpr(
         "*",
         f"{_by_class(label, quotas, 'bigint')} AS class_quota",
@@ -80,8 +82,9 @@ def stratified_sample(df: DataFrame, key: str, label: str, fraction: float = 0.2
 def mark_holdout(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``holdout`` for ``n_holdout = ceil(test_fraction * n)`` rows, ``train`` for the rest."""
     draw, share = _draw(key, seed), _exact(test_fraction)
-    found = values_at_ranks(df, {key: draw}, lambda _, n: [math.ceil(share * n)] if share else [])
-    n_holdout, cutoff = next(iter(found[key].by_rank.items()), (0, None))
+    size = f"(CAST(n AS decimal(19)) * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+    found = values_at_ranks(df, {key: Series(draw, [size])})[key]
+    n_holdout, cutoff = next(iter(found.by_rank.items()), (0, None))
     return df.selectExpr(
         "*", f"if({draw} <= {literal(cutoff)}, 'holdout', 'train') AS split", f"bigint({n_holdout}) AS n_holdout"
     )

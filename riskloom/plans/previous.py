@@ -71,8 +71,8 @@ def encode_previous_applications(previous: DataFrame) -> DataFrame:
 
 def previous_importances(encoded: DataFrame, labels: DataFrame, trees: int = RANKING_TREES) -> DataFrame:
     """Forest importances of the encoded features, on a stratified fifth of the labelled applications."""
-    sample = stratified_sample(attach_label(encoded, labels, CLIENT, LABEL), PREVIOUS_LOAN, LABEL)
-    rows, features = split_features_label(sample, _IDS, LABEL)
+    labelled = materialize(attach_label(encoded, labels, CLIENT, LABEL))
+    rows, features = split_features_label(stratified_sample(labelled, PREVIOUS_LOAN, LABEL), _IDS, LABEL)
     return feature_importance(rows, features, LABEL, PREVIOUS_LOAN, trees)
 
 

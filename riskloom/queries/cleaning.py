@@ -116,7 +116,7 @@ def clean_loan_histories(spark: SparkSession, sf_dir: str, output_dir: str | Non
 
 
 def approx_fill_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The median of every numeric history column, to within a thousandth of its ranks."""
+    """The median of every numeric history column, to within 0.05% of its ranks."""
     return for_each_table(
         spark, sf_dir, lambda table: approx_medians(table, numeric_columns(table, [PREVIOUS_LOAN])), HISTORY_TABLES
     )

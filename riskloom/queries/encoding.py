@@ -1,9 +1,11 @@
 """Encoded tables. Their columns depend on the data, so the queries return them in a packed or long form."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import inline_rows, literal, quoted
+from riskloom.functions.sql import array_of, inline_rows, literal, quoted
 from riskloom.operators.clean import fit_cleaner
 from riskloom.operators.columns import align_schema, drop_columns, feature_columns, select_by_type
 from riskloom.operators.encode import OneHotEncoder, fit_by_cardinality, fit_one_hot, label_encode, one_hot_drop_first
@@ -14,21 +16,26 @@ from riskloom.sources.schemas import BUREAU_LOAN, CLIENT, LABEL, PREVIOUS_LOAN
 from riskloom.sources.tables import read_applications, read_table
 
 
-def _active_features(encoder: OneHotEncoder, wide: DataFrame) -> dict[str, str]:
-    """For each encoded column, the expression that names its indicator that is 1, if any."""
-    active = {}
-    for source, indicators in encoder.indicator_columns(wide).items():
-        cases = " ".join(f"WHEN {quoted(column)} THEN {literal(name)}" for name, column in indicators.items())
-        active[source] = f"CASE 1 {cases} END" if cases else "string(NULL)"
-    return active
+def _with_places(wide: DataFrame, groups: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Add the array ``places``: which indicator of each group is 1, counted from 1, or 0 if none is."""
+    bits = array_of(array_of(map(quoted, group.values())) for group in groups)
+    places = f"transform(CAST({bits} AS array<array<int>>), bits -> int(array_position(bits, 1)))"
+    return wide.selectExpr("*", f"{places} AS places")
+
+
+def _active_name(index: int, group: Mapping[str, str]) -> str:
+    return f"string(get({array_of(map(literal, group))}, places[{index}] - 1))"
 
 
 def _packed(encoder: OneHotEncoder, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Encode the rows, and give their indicators as a string of ``bits`` and the ``active`` ones by name."""
     wide = encoder.transform(rows)
-    bits = [f"string({quoted(c)})" for columns in encoder.indicator_columns(wide).values() for c in columns.values()]
-    active = ["'|'", *_active_features(encoder, wide).values()]
-    return wide.selectExpr(*keys, f"concat({', '.join(bits)}) AS bits", f"concat_ws({', '.join(active)}) AS active")
+    groups = encoder.indicator_columns(wide).values()
+    bits = array_of(f"rpad(lpad('1', places[{index}], '0'), {len(group)}, '0')" for index, group in enumerate(groups))
+    names = array_of(_active_name(index, group) for index, group in enumerate(groups))
+    return _with_places(wide, groups).selectExpr(
+        *keys, f"array_join({bits}, '') AS bits", f"array_join({names}, '|') AS active"
+    )
 
 
 def one_hot_previous_applications(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,7 +88,8 @@ def encode_by_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
     filled = fit_cleaner(texts, "mean", exclude=[BUREAU_LOAN]).transform(texts)
     encoder = fit_by_cardinality(filled)
     wide = encoder.transform(filled)
-    cells = {source: (feature, "1L") for source, feature in _active_features(encoder.one_hot, wide).items()}
+    groups = encoder.one_hot.indicator_columns(wide)
+    cells = {source: (_active_name(index, group), "1L") for index, (source, group) in enumerate(groups.items())}
     cells |= {source: (literal(source), quoted(source)) for source in encoder.label.codes}
     if not cells:
         return local_table(spark, [], f"{BUREAU_LOAN} bigint, column_name string, feature string, value bigint")
@@ -89,4 +97,4 @@ def encode_by_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
         {"column_name": literal(source), "feature": feature, "value": value}
         for source, (feature, value) in cells.items()
     )
-    return wide.selectExpr(BUREAU_LOAN, inline_rows(rows))
+    return _with_places(wide, groups.values()).selectExpr(BUREAU_LOAN, inline_rows(rows))

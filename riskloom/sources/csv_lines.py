@@ -3,7 +3,7 @@
 Parsing is row by row, so it works alike on batches and streams and doesn't depend on the size of a file.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,17 @@ SKIPPED, ACCEPTED = "skipped", "accepted"
 FAULTS = BAD_SHAPE, MISSING_ID, BAD_NUMBER = "bad_shape", "missing_id", "bad_number"
 
 
-def _with_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns through a generator, so that later filters use them without computing them again."""
-    return df.select("*", F.inline(F.array(F.struct(*(col.alias(name) for name, col in columns.items())))))
+def _with_once(df: DataFrame, name: str, column: Column) -> DataFrame:
+    """Add a costly column through a generator, so that a later filter uses it instead of computing it again."""
+    return df.withColumn(name, F.explode(F.array(column)))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return _with_once(lines, {"fields": split_fields(F.col("raw_line"))})
+    return _with_once(lines, "fields", split_fields(F.col("raw_line")))
+
+
+def _how_many(conditions: Iterable[Column]) -> Column:
+    return sum((condition.cast("int") for condition in conditions), F.lit(0))
 
 
 def _is_header() -> Column:
@@ -52,18 +56,23 @@ def classify_lines(lines: DataFrame, schema: Mapping[str, str], key: str) -> Dat
         _has_width(schema).alias("has_width"),
         *(_field_text(schema, name).alias(name) for name in schema),
     )
-    values = {name: parse_field(texts[name], dtype) for name, dtype in schema.items()}
+    numbers = [name for name, dtype in schema.items() if dtype != "string"]
+    parsed = texts.select(
+        *LINE_COLUMNS,
+        "has_width",
+        is_missing_token(texts[key]).alias("lacks_key"),
+        _how_many(~is_missing_token(texts[name]) for name in numbers).alias("numbers_given"),
+        *(parse_field(texts[name], dtype).alias(name) for name, dtype in schema.items()),
+    )
+    numbers_parsed = _how_many(parsed[name].isNotNull() for name in numbers)
     outcome = (
         F.when(_is_header() | _is_empty(), SKIPPED)
-        .when(~texts["has_width"], BAD_SHAPE)
-        .when(is_missing_token(texts[key]), MISSING_ID)
-    )
-    for name, dtype in schema.items():
-        if dtype != "string":
-            outcome = outcome.when(values[name].isNull() & ~is_missing_token(texts[name]), BAD_NUMBER)
-    return _with_once(texts, {"outcome": outcome.otherwise(ACCEPTED)}).select(
-        *LINE_COLUMNS, "outcome", *(value.alias(name) for name, value in values.items())
+        .when(~parsed["has_width"], BAD_SHAPE)
+        .when(parsed["lacks_key"], MISSING_ID)
+        .when(parsed["numbers_given"] > numbers_parsed, BAD_NUMBER)
+        .otherwise(ACCEPTED)
     )
+    return _with_once(parsed, "outcome", outcome).select(*LINE_COLUMNS, "outcome", *schema)
 
 
 def accepted_records(classified: DataFrame) -> DataFrame:

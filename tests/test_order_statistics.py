@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.operators.order_statistics import exact_medians, values_at_ranks
+from riskloom.operators.order_statistics import Series, exact_medians, values_at_ranks
 from riskloom.runtime.local import local_table
 
 
@@ -47,13 +47,13 @@ def test_medians_at_the_edges(table):
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=12))
 def test_every_rank_matches_a_sort(spark, values):
     df = local_table(spark, [(value,) for value in values], "v double")
-    found = values_at_ranks(df, {"v": "v"}, lambda _, n: range(1, n + 1))
-    assert list(found["v"].by_rank.values()) == sorted(values)
+    found = values_at_ranks(df, {"v": Series("v", [str(rank + 1) for rank in range(len(values))])})
+    assert found["v"].by_rank == dict(enumerate(sorted(values), start=1))
 
 
 def test_integers_keep_all_64_bits(table):
     values = [2**63 - 1 - step for step in range(7)] + [-(2**63), -(2**63) + 1]
-    found = values_at_ranks(table("v bigint", *values), {"v": "v"}, lambda _, n: [2, 5])
+    found = values_at_ranks(table("v bigint", *values), {"v": Series("v", ["2", "n - 4"])})
     assert found == {"v": (9, {2: -(2**63) + 1, 5: statistics.median_low(values)})}
 
 
