@@ -72,7 +72,7 @@ def fit_forest(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
     )
     if balanced:
-        train, forest = balanced_weights(train, label), forest.setWeightCol("weight")
+        train, forest = balanced_weights(train, label, "_weight"), forest.setWeightCol("_weight")
     return _fit(forest, train, features, label, key)
 
 

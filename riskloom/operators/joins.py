@@ -15,12 +15,12 @@ from riskloom.operators.impute import fill_constant
 
 
 def _join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
-    """Join on ``key``, keeping the column order; other names on both sides end in ``_x`` and ``_y``."""
-    clashes = set(left.columns) & set(right.columns) - {key}
-    left_names = [f"{name}_x" if name in clashes else name for name in left.columns]
-    right_names = [f"{name}_y" if name in clashes else name for name in right.columns]
+    """Join on ``key``, keeping the column order; other names on both sides, in any case, end in ``_x`` and ``_y``."""
+    clashes = set(map(str.lower, left.columns)) & set(map(str.lower, right.columns)) - {key.lower()}
+    left_names = [f"{name}_x" if name.lower() in clashes else name for name in left.columns]
+    right_names = [f"{name}_y" if name.lower() in clashes else name for name in right.columns]
     names = [*left_names, *(name for name in right_names if name != key)]
-    if len(set(names)) < len(names):
+    if len(set(map(str.lower, names))) < len(names):
         raise ValueError(f"The suffixes _x and _y cannot keep {', '.join(sorted(clashes))} apart")
     return left.toDF(*left_names).join(right.toDF(*right_names), key, how).selectExpr(*map(quoted, names))
 

@@ -48,6 +48,7 @@ def sorted_slices(df: DataFrame, order_by: Sequence[Column | str], name: str) ->
 
 
 def _sum_of_earlier_slices(total: Column) -> Column:
+    """This window spans one row per slice."""
     earlier = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(total).over(earlier), F.lit(0))
 

@@ -1,4 +1,7 @@
-"""Per-column statistics. Each profile reads the table once, however many columns it has."""
+"""Per-column statistics. Each profile reads the table once, however many columns it has.
+
+Whatever is broadcast here, or ranked in a window without partitions, has one row per column or class.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -107,7 +110,7 @@ def value_distribution(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:
-    """The rows, share and rank of each class of a label. The windows see one row per class."""
+    """The rows, share and rank of each class of a label."""
     counts = df.groupBy(quoted(label)).agg(F.count("*").alias("n_rows"))
     return counts.selectExpr(
         "*",

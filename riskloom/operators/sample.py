@@ -99,8 +99,8 @@ def holdout_split(
     return train.drop("split", "n_holdout"), holdout.drop("split", "n_holdout")
 
 
-def balanced_weights(df: DataFrame, label: str) -> DataFrame:
-    """Add a ``weight`` of n / (classes * rows of the class), so that every class weighs the same."""
+def balanced_weights(df: DataFrame, label: str, name: str = "weight") -> DataFrame:
+    """Add a weight of n / (classes * rows of the class), so that every class weighs the same."""
     sizes = class_sizes(df, label)
-    weights = {name: sum(sizes.values()) / (len(sizes) * size) for name, size in sizes.items()}
-    return df.selectExpr("*", f"{_by_class(label, weights, 'double')} AS weight")
+    weights = {value: sum(sizes.values()) / (len(sizes) * size) for value, size in sizes.items()}
+    return df.selectExpr("*", f"{_by_class(label, weights, 'double')} AS {quoted(name)}")

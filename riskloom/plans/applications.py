@@ -13,16 +13,16 @@ from riskloom.ml.selection import (
     select_cumulative,
     select_top,
 )
-from riskloom.operators.clean import drop_sparse_columns
+from riskloom.operators.clean import Cleaner, fit_cleaner
 from riskloom.operators.columns import keep_columns, nan_to_null, numeric_columns, split_features_label, text_columns
-from riskloom.operators.encode import fit_one_hot
+from riskloom.operators.encode import OneHotEncoder, fit_one_hot
 from riskloom.operators.impute import fill_constant, fit_imputer, impute_mean
 from riskloom.runtime.concurrency import concurrently
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.schemas import CLIENT, LABEL
 from riskloom.sources.tables import TrainTest
 
-TestStats = Literal["own", "train"]
+FillSource = Literal["own", "train"]
 
 
 class SelectedApplications(NamedTuple):
@@ -33,25 +33,30 @@ class SelectedApplications(NamedTuple):
     importances: DataFrame | None
 
 
+def _fit_preparation(train: DataFrame, keep: Sequence[str] = ()) -> tuple[Cleaner, OneHotEncoder]:
+    cleaner = fit_cleaner(train, "mean", exclude=[CLIENT, LABEL], keep=keep)
+    return cleaner, fit_one_hot(train, text_columns(train, exclude=cleaner.dropped), drop_first=True)
+
+
+def encode_training_applications(train: DataFrame) -> DataFrame:
+    """Drop the sparse columns, fill with mean and mode, and encode text without each column's first value."""
+    cleaner, encoder = _fit_preparation(train)
+    return encoder.transform(cleaner.transform(train))
+
+
 def encode_applications(
-    train: DataFrame, test: DataFrame | None = None, test_stats: TestStats = "own", keep: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame | None]:
-    """Drop the columns that are sparse in training, fill with mean and mode, and encode text drop-first.
+    train: DataFrame, test: DataFrame, test_stats: FillSource = "own", keep: Sequence[str] = ()
+) -> TrainTest:
+    """Clean and encode both tables with the training columns and vocabulary; ``keep`` overrides sparseness.
 
-    The test table gets the training columns and vocabulary. Its gaps are filled from its ``own`` rows or from
-    ``train``; the latter makes a client's features independent of the clients scored with them.
+    The test table's gaps are filled from its ``own`` rows or from ``train``. The latter makes a client's
+    features independent of the clients who are scored with them.
     """
-    train = drop_sparse_columns(train, keep=[CLIENT, LABEL, *keep])
-    fits = [lambda: fit_one_hot(train, drop_first=True), lambda: fit_imputer(train, "mean", [CLIENT, LABEL])]
-    if test is not None:
-        test = keep_columns(test, [name for name in train.columns if name != LABEL])
-        if test_stats == "own":
-            fits.append(lambda: fit_imputer(test, "mean", [CLIENT]))
-    encoder, *imputers = concurrently(train.sparkSession, *fits)
-    return (
-        encoder.transform(imputers[0].transform(train)),
-        None if test is None else encoder.transform(imputers[-1].transform(test)),
-    )
+    cleaner, encoder = _fit_preparation(train, keep)
+    train = cleaner.transform(train)
+    test = keep_columns(test, [name for name in train.columns if name != LABEL])
+    imputer = fit_imputer(test, "mean", exclude=[CLIENT]) if test_stats == "own" else cleaner.imputer
+    return TrainTest(encoder.transform(train), encoder.transform(imputer.transform(test)))
 
 
 def application_importances(encoded_train: DataFrame, trees: int = RANKING_TREES) -> DataFrame:
@@ -78,7 +83,7 @@ def application_features(
     train: DataFrame,
     test: DataFrame,
     features: Sequence[str] | None = None,
-    test_stats: TestStats = "own",
+    test_stats: FillSource = "own",
     trees: int = RANKING_TREES,
 ) -> SelectedApplications:
     """Clean and encode both tables, and keep the features within the first 80% of the importance.

@@ -117,7 +117,7 @@ def write_bureau_features(
 ) -> DataFrame:
     """Write every client's bureau features as CSV and return them.
 
-    The six most important loan features are saved beside them for review; they don't affect the result.
+    The six most important loan features are saved beside them for analysis; they don't affect the result.
     """
 
     def save_ranking() -> None:

@@ -10,6 +10,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names an existing file, as opposed to a folder."""
+    fs, hadoop_path = resolve(spark, path)
+    return fs.isFile(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder doesn't exist."""
     fs, path = resolve(spark, folder)

@@ -8,12 +8,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.csv_text import MISSING_TOKENS, type_needed
 from riskloom.functions.sql import literal, quoted
-from riskloom.operators.columns import keep_columns, nan_to_null, replace_columns, text_columns
+from riskloom.operators.columns import keep_columns, nan_to_null, replace_columns, text_columns, to_cells
 from riskloom.operators.ordering import with_row_number
 
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -44,8 +46,8 @@ def infer_types(text: DataFrame, cols: Sequence[str]) -> dict[str, str]:
     """The narrowest of ``bigint``, ``double`` and ``string`` that holds all values of each column."""
     if not cols:
         return {}
-    widest = text.agg(*(F.max(type_needed(F.col(quoted(name)))) for name in cols)).first()
-    return {name: dtype or "double" for name, dtype in zip(cols, widest)}
+    needed = to_cells(text, cols, "string").select("column_name", type_needed(F.col("value"))).distinct().collect()
+    return {name: max((dtype for column, dtype in needed if column == name), default="double") for name in cols}
 
 
 def apply_types(text: DataFrame, known: Mapping[str, str] | None = None) -> DataFrame:

@@ -1,11 +1,14 @@
 """Stream sources and sinks that count every row exactly once, across restarts."""
 
+import posixpath
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.runtime.filesystem import is_file
+
 Trigger = Mapping[str, bool | str]
 
 # Work through what has arrived and stop. Pass {"processingTime": "1 minute"} to keep a job running.
@@ -16,9 +19,11 @@ def read_stream(
     spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int = 256 * 2**30
 ) -> DataFrame:
     """Stream the Parquet files that arrive in the folder ``path``, or the one file that it names."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    # Spark streams a single file only if it is named by a pattern.
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(f"{parent}/{{{name}}}")
+    if is_file(spark, path):
+        # Spark streams a single file only if it is named by a pattern.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, "{" + name + "}")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 
 
 def start_appends(rows: DataFrame, path: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:

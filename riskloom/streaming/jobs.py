@@ -34,8 +34,9 @@ class StreamingJob:
     def finish(self) -> DataFrame:
         """Wait until the queries end and return the result. If one fails, the others are stopped."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in self.queries:
                 query.stop()

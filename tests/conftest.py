@@ -10,7 +10,7 @@ from riskloom.runtime.local import local_table
 from riskloom.runtime.session import build_session
 from riskloom.sources.tables import TrainTest, read_raw_tables
 from tests import made_up
-from tests.support import LocalFeatures, run_sql
+from tests.support import CLUSTER_PLANS, LocalFeatures, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -76,8 +76,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure) -> None:
-    """Treat small tables like large ones: keep all shuffle partitions and broadcast nothing."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(CLUSTER_PLANS)
 
 
 @pytest.fixture(scope="session")

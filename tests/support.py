@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.runtime.filesystem import write_marker
 
+# Treat small tables like large ones: keep all shuffle partitions and broadcast nothing.
+CLUSTER_PLANS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""

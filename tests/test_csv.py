@@ -32,7 +32,7 @@ def csv_file(tmp_path):
 
 
 def test_any_text_survives_writing_and_reading(table, tmp_path):
-    texts = troublesome_texts(3000, ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "'", "a", "é", "😀"])
+    texts = troublesome_texts(3000, ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "'", "\0", "\ufeff", "a", "é", "😀"])
     written = table("first string, id int, last string", *((text, index, text) for index, text in enumerate(texts)))
     assert rows(csv_files.write_csv(written, str(tmp_path / "out"))) == rows(written)
 

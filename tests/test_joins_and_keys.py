@@ -14,6 +14,11 @@ def test_clashing_names_get_suffixes_in_join_order(table):
     assert rows(joined) == [("a", 1, 10, None), ("b", 2, None, 20)]
 
 
+def test_names_that_differ_only_by_case_clash_too(table):
+    joined = joins.left_join(table("id int, day_MONDAY int"), table("id int, day_monday int"), "id")
+    assert joined.columns == ["id", "day_MONDAY_x", "day_monday_y"]
+
+
 def test_suffixes_that_would_clash_again_are_refused(table):
     with pytest.raises(ValueError, match="dpd"):
         joins.left_join(table("id int, dpd int, dpd_x int"), table("id int, dpd int"), "id")
