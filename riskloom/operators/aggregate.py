@@ -17,6 +17,8 @@ from riskloom.runtime.scratch import materialize
 
 # Spark's median holds a group's values in memory; it is used for groups of up to this many rows.
 MAX_BUFFERED_ROWS = 100_000
+# The keys of the larger groups are broadcast if there are at most this many; otherwise all groups are sorted.
+MAX_BROADCAST_KEYS = 1_000_000
 
 _FUNCTIONS = {
     "min": "min({})",
@@ -42,12 +44,20 @@ def _aggregate(df: DataFrame, key: str, outputs: Mapping[str, tuple[str, str]])
 
 
 def _sorted_medians(df: DataFrame, key: str, outputs: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Medians of groups of any size: count each value, and find where the group's running count passes half."""
-    order = [quoted(key), "column_name", "value"]
+    """Medians of groups of any size, from one running total over the sorted value counts of all groups.
+
+    A group opens and closes with a step of minus its size, and each value steps up by twice its count. So the
+    total is back at 0 between groups, and within a group it crosses 0 at the middle value or values.
+    """
+    group = [quoted(key), "column_name"]
     cells = to_cells(df, sorted({col for col, _ in outputs.values()}), "double", keep=[key])
-    running = running_total(cells.groupBy(*order).agg(F.count("value").alias("n")), "n", order, name="upto")
-    halfway = running.groupBy(quoted(key), "column_name").agg(F.expr("min(upto - n) + sum(n) / 2 AS half"))
-    middle = running.join(materialize(halfway), [key, "column_name"]).where("upto - n <= half AND half <= upto")
+    counts = cells.groupBy(*group, "value").agg(F.count("value").alias("n"))
+    sizes = counts.groupBy(*group).agg(F.sum("n").alias("n"))
+    steps = counts.selectExpr(*group, "1 AS part", "value", "2 * n AS step").union(
+        sizes.selectExpr(*group, "explode(array(0, 2))", "NULL", "-n")
+    )
+    running = running_total(steps, "step", [*group, "part", "value"], name="total")
+    middle = running.where("total - step <= 0 AND 0 <= total")
     return middle.groupBy(quoted(key)).agg(
         *(F.avg(F.when(F.col("column_name") == col, F.col("value"))).alias(name) for name, (col, _) in outputs.items())
     )
@@ -57,9 +67,12 @@ def _medians(df: DataFrame, key: str, outputs: Mapping[str, tuple[str, str]]) ->
     """Exact medians: Spark's own for the groups that fit its buffer, and sorted ones for the others."""
     sizes = df.groupBy(quoted(key)).agg(F.count("*").alias("_size"))
     large = sizes.where(f"_size > {MAX_BUFFERED_ROWS}").drop("_size")
-    if large.isEmpty():
+    n_large = large.count()
+    if n_large == 0:
         return _aggregate(df, key, outputs)
-    large = materialize(large)
+    if n_large > MAX_BROADCAST_KEYS:
+        return _sorted_medians(df, key, outputs)
+    large = F.broadcast(materialize(large))
     buffered = _aggregate(df.join(large, key, "left_anti"), key, outputs)
     return buffered.union(_sorted_medians(df.join(large, key, "left_semi"), key, outputs))
 
@@ -67,7 +80,7 @@ def _medians(df: DataFrame, key: str, outputs: Mapping[str, tuple[str, str]]) ->
 def aggregate_named(df: DataFrame, key: str, /, **outputs: tuple[str, str]) -> DataFrame:
     """Aggregate by ``key`` with results given as ``name=(column, function)``.
 
-    If a median is wanted, the group sizes are checked first, which reads the key column once.
+    If a median is wanted, the group sizes are checked first, in a pass over the key column.
     """
     require_columns(df.columns, [key, *(col for col, _ in outputs.values())])
     if unknown := {fn for _, fn in outputs.values()} - set(_FUNCTIONS):

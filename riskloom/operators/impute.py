@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import Scalar, literal, observed
-from riskloom.operators.columns import numeric_columns, replace_columns, require_columns, text_columns
+from riskloom.operators.columns import numeric_columns, replace_columns, require_columns, text_columns, to_cells
 from riskloom.operators.fitted import FittedStep
 from riskloom.operators.order_statistics import exact_medians
-from riskloom.operators.profile import level_counts
 from riskloom.runtime.concurrency import concurrently
 
-# A statistic of the column, or a constant number. The mode is for text, the others are for numbers.
+# A statistic of the column, or a constant number.
 Strategy = Literal["mean", "median", "mode", "min", "max"] | int | float
 
 _AGGREGATES = {
@@ -58,11 +57,14 @@ def _aggregates(df: DataFrame, statistics: Mapping[str, str]) -> dict[str, Scala
     return dict(zip(statistics, row))
 
 
-def _modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
-    """Values are counted across the cluster; Spark's ``mode`` would hold them all in one task."""
-    require_columns(text_columns(df), cols, "The mode fills text, and the table's text")
-    winners = level_counts(df, cols).groupBy("column_name").agg(F.expr("min(struct(-n_rows, value)).value"))
-    return dict.fromkeys(cols) | dict(winners.collect())
+def _modes(df: DataFrame, cols: Sequence[str]) -> dict[str, Scalar]:
+    """Values are counted across the cluster, in one pass per type; Spark's ``mode`` would hold them in one task."""
+    modes, types = dict.fromkeys(cols), dict(df.dtypes)
+    for dtype in {types[name] for name in cols}:
+        cells = to_cells(df, [name for name in cols if types[name] == dtype], dtype).where("value IS NOT NULL")
+        counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
+        modes.update(counts.groupBy("column_name").agg(F.expr("min(struct(-n_rows, value)).value")).collect())
+    return modes
 
 
 def fit_fills(df: DataFrame, strategies: Mapping[str, Strategy]) -> Imputer:
@@ -103,7 +105,7 @@ def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill text columns with their most frequent value; the smallest wins a tie."""
+    """Fill columns with their most frequent value; the smallest wins a tie."""
     return _impute(df, dict.fromkeys(cols, "mode"))
 
 

@@ -34,8 +34,8 @@ def top_k(df: DataFrame, by: str, k: int, tie_break: str) -> DataFrame:
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column | str] | None = None) -> DataFrame:
     """The first ``n`` rows behind a ``row_index``, by default in the order of all columns."""
     order = order_by or ascending(df.columns)
-    row_index = F.row_number().over(Window.orderBy(*order)) - 1
-    return df.orderBy(*order).limit(n).select(row_index.alias("row_index"), "*")
+    first_rows = df.orderBy(*order).limit(n)
+    return first_rows.select((F.row_number().over(Window.orderBy(*order)) - 1).alias("row_index"), "*")
 
 
 def sorted_slices(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from riskloom.operators.columns import keep_columns, nan_to_null
 from riskloom.operators.joins import attach_label, join_common
 from riskloom.plans import bureau as plan
 from riskloom.plans.feature_tables import SPLIT, stack_splits
-from riskloom.runtime.scratch import scratch_folder
+from riskloom.queries.common import output_folder
 from riskloom.sources.schemas import BUREAU_LOAN, CLIENT, LABEL
 from riskloom.sources.tables import read_applications, read_table, read_tables
 
@@ -38,13 +38,13 @@ def client_bureau_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def prepare_bureau_features(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return eight bureau features per client, and save the six most important loan features."""
     tables = read_tables(spark, sf_dir, _WITH_LABELS).values()
-    return plan.write_bureau_features(*tables, output_dir or scratch_folder(spark, "output"))
+    return plan.write_bureau_features(*tables, output_folder(spark, output_dir))
 
 
 def bureau_features_labelled(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the bureau features of clients with a known outcome, keeping the loan-level tables."""
     tables = read_tables(spark, sf_dir, _WITH_LABELS).values()
-    return plan.bureau_features_labelled(*tables, output_dir or scratch_folder(spark, "output"))
+    return plan.bureau_features_labelled(*tables, output_folder(spark, output_dir))
 
 
 def label_bureau_loans(spark: SparkSession, sf_dir: str) -> DataFrame:

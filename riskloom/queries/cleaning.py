@@ -19,8 +19,7 @@ from riskloom.operators.order_statistics import approx_medians
 from riskloom.operators.profile import row_completeness
 from riskloom.plans.histories import clean_histories
 from riskloom.plans.previous import filled_loans
-from riskloom.queries.profiling import for_each_table
-from riskloom.runtime.scratch import scratch_folder
+from riskloom.queries.common import for_each_table, output_folder
 from riskloom.sources.schemas import BUREAU_LOAN, CLIENT, HISTORY_TABLES, LABEL, PREVIOUS_LOAN, ids_and_label
 from riskloom.sources.tables import read_applications, read_histories, read_table
 
@@ -112,7 +111,7 @@ def explore_and_clean_applications(spark: SparkSession, sf_dir: str) -> DataFram
 
 def clean_loan_histories(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the three history tables, cleaned, as CSV, and report on each column of the written files."""
-    return clean_histories(read_histories(spark, sf_dir), output_dir or scratch_folder(spark, "output")).report
+    return clean_histories(read_histories(spark, sf_dir), output_folder(spark, output_dir)).report
 
 
 def approx_fill_medians(spark: SparkSession, sf_dir: str) -> DataFrame:

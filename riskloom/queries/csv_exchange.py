@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.ordering import ascending
 from riskloom.plans.intake import classify_applicant_lines, ingest_applications
-from riskloom.runtime.scratch import scratch_folder
+from riskloom.queries.common import output_folder
 from riskloom.sources.csv_files import write_csv, write_csv_indexed
 from riskloom.sources.csv_lines import infer_file_schemas, parse_columns, validation_report
 from riskloom.sources.schemas import APPLICANT_FIELDS, CLIENT
@@ -14,7 +14,7 @@ from riskloom.sources.tables import read_table
 def ingest_application_csv(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the sound records of incoming applicant files, and quarantine the faulty lines."""
     lines = read_table(spark, sf_dir, "application_lines")
-    return ingest_applications(lines, output_dir or scratch_folder(spark, "output"))
+    return ingest_applications(lines, output_folder(spark, output_dir))
 
 
 def csv_validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,11 +34,11 @@ def read_csv_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_bureau_csv(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the outside loans, free text included, as CSV over any earlier export, and read them back."""
-    return write_csv(read_table(spark, sf_dir, "bureau"), f"{output_dir or scratch_folder(spark, 'output')}/bureau")
+    return write_csv(read_table(spark, sf_dir, "bureau"), f"{output_folder(spark, output_dir)}/bureau")
 
 
 def export_indexed_csv(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the payments as CSV, numbered in the order of their columns, and read them back."""
     payments = read_table(spark, sf_dir, "installments_payments")
-    path = f"{output_dir or scratch_folder(spark, 'output')}/installments_payments"
+    path = f"{output_folder(spark, output_dir)}/installments_payments"
     return write_csv_indexed(payments, path, ascending(payments.columns))

@@ -12,8 +12,9 @@ from riskloom.operators.columns import keep_columns, numeric_columns, select_by_
 from riskloom.operators.impute import fill_constant
 from riskloom.plans import feature_tables as plan
 from riskloom.plans.feature_tables import SPLIT, feature_names, stack_splits
+from riskloom.queries.common import output_folder
 from riskloom.runtime.local import local_table
-from riskloom.runtime.scratch import materialize, scratch_folder
+from riskloom.runtime.scratch import materialize
 from riskloom.sources.schemas import CLIENT, LABEL
 from riskloom.sources.tables import read_applications, read_raw_tables, read_table
 
@@ -23,14 +24,14 @@ EMBEDDING_WIDTH = 64
 def final_feature_tables(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return every applicant's 68 features: 11 of the application, 8 of the bureau, 49 of earlier loans."""
     tables = plan.final_feature_tables(read_raw_tables(spark, sf_dir))
-    return stack_splits(*plan.write_feature_tables(tables, output_dir or scratch_folder(spark, "output")))
+    return stack_splits(*plan.write_feature_tables(tables, output_folder(spark, output_dir)))
 
 
 def complete_feature_tables(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the same features for just the applicants with both histories, so none is a filled-in 0."""
     sources = plan.feature_sources(read_raw_tables(spark, sf_dir))
     tables = plan.separate_splits(materialize(plan.feature_table_complete(*sources)))
-    return stack_splits(*plan.write_feature_tables(tables, output_dir or scratch_folder(spark, "output")))
+    return stack_splits(*plan.write_feature_tables(tables, output_folder(spark, output_dir)))
 
 
 def assemble_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from riskloom.operators.aggregate import aggregate_by_spec
 from riskloom.operators.columns import nan_to_null, numeric_columns, stack_tables, to_cells
 from riskloom.operators.joins import filter_by_keys
 from riskloom.plans import histories, previous
-from riskloom.runtime.scratch import materialize, scratch_folder
+from riskloom.queries.common import output_folder
+from riskloom.runtime.scratch import materialize
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.schemas import CLIENT, PREVIOUS_LOAN
 from riskloom.sources.tables import read_histories, read_table, read_tables
@@ -62,4 +63,4 @@ def previous_loan_features(spark: SparkSession, sf_dir: str, output_dir: str | N
     """Write and return the 49 earlier-loan features of every client with an earlier application."""
     applications = read_table(spark, sf_dir, "previous_application")
     clients = previous.previous_loan_features(applications, read_histories(spark, sf_dir))
-    return write_csv(clients, f"{output_dir or scratch_folder(spark, 'output')}/previous_loan_features")
+    return write_csv(clients, f"{output_folder(spark, output_dir)}/previous_loan_features")

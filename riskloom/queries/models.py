@@ -8,8 +8,9 @@ from riskloom.operators.columns import numeric_columns, to_cells
 from riskloom.operators.joins import attach_label
 from riskloom.plans import scoring
 from riskloom.plans.feature_tables import feature_sources, feature_table, final_feature_tables, separate_splits
+from riskloom.queries.common import output_folder
 from riskloom.runtime.local import local_table
-from riskloom.runtime.scratch import materialize, scratch_folder
+from riskloom.runtime.scratch import materialize
 from riskloom.sources.schemas import CLIENT, LABEL, id_columns
 from riskloom.sources.tables import TrainTest, read_raw_tables, read_table, read_tables
 
@@ -23,22 +24,22 @@ def _final_tables(spark: SparkSession, sf_dir: str) -> TrainTest:
 
 def score_logistic_variants(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each test client's default probability from logistic models on scaled, PCA and SVD features."""
-    return scoring.score_logistic(_final_tables(spark, sf_dir), output_dir or scratch_folder(spark, "output"))
+    return scoring.score_logistic(_final_tables(spark, sf_dir), output_folder(spark, output_dir))
 
 
 def score_random_forest(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each test client's default probability from a class-balanced forest of 200 trees."""
-    return scoring.score_forest(_final_tables(spark, sf_dir), output_dir or scratch_folder(spark, "output"))
+    return scoring.score_forest(_final_tables(spark, sf_dir), output_folder(spark, output_dir))
 
 
 def score_boosted_trees(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each test client's default probability from 500 boosted trees."""
-    return scoring.score_boosted_trees(_final_tables(spark, sf_dir), output_dir or scratch_folder(spark, "output"))
+    return scoring.score_boosted_trees(_final_tables(spark, sf_dir), output_folder(spark, output_dir))
 
 
 def score_neural_network(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each test client's default probability from a feed-forward network."""
-    return scoring.score_mlp(_final_tables(spark, sf_dir), output_dir or scratch_folder(spark, "output"))
+    return scoring.score_mlp(_final_tables(spark, sf_dir), output_folder(spark, output_dir))
 
 
 def network_training_loss(spark: SparkSession, sf_dir: str) -> DataFrame:

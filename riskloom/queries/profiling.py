@@ -1,16 +1,14 @@
 """A first look at the raw tables: their columns, gaps and category values."""
 
-from collections.abc import Callable, Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import profile
 from riskloom.operators.clean import fill_workload
-from riskloom.operators.columns import stack_tables, text_columns
+from riskloom.operators.columns import text_columns
 from riskloom.operators.encode import MAX_ONE_HOT_LEVELS
 from riskloom.operators.ordering import preview
-from riskloom.runtime.concurrency import map_concurrently
+from riskloom.queries.common import for_each_table
 from riskloom.sources.schemas import LABEL, RAW_SCHEMAS, id_columns, ids_and_label
 from riskloom.sources.tables import read_applications, read_table
 
@@ -18,14 +16,6 @@ TEXT_TABLES = tuple(table for table, schema in RAW_SCHEMAS.items() if "string" i
 DISTRIBUTION_TABLES = ("application_train", "previous_application", "bureau_balance")
 
 
-def for_each_table(
-    spark: SparkSession, sf_dir: str, report: Callable[[DataFrame], DataFrame], tables: Collection[str] = RAW_SCHEMAS
-) -> DataFrame:
-    """Run a report on each table, and stack the results under a leading ``table_name``."""
-    reports = map_concurrently(spark, lambda table: report(read_table(spark, sf_dir, table)), tables)
-    return stack_tables(reports, "table_name")
-
-
 def schema_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw table's columns with their position, type and number of present values."""
     return for_each_table(spark, sf_dir, profile.schema_summary)

@@ -6,8 +6,8 @@ Called again with the same ``output_dir``, a query resumes from its checkpoint a
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.scoring import fit_application_scorecard
+from riskloom.queries.common import output_folder
 from riskloom.runtime.filesystem import list_names
-from riskloom.runtime.scratch import scratch_folder
 from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming import jobs
 from riskloom.streaming.io import read_stream
@@ -20,25 +20,25 @@ def _stream_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def stream_ingest_applications(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each applicant's latest sound record and number of versions; faulty lines are quarantined."""
     lines = _stream_table(spark, sf_dir, "application_lines")
-    return jobs.start_application_intake(lines, output_dir or scratch_folder(spark, "output")).finish()
+    return jobs.start_application_intake(lines, output_folder(spark, output_dir)).finish()
 
 
 def stream_loan_delinquency(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each outside loan's delay features, kept current as monthly reports arrive."""
     reports = _stream_table(spark, sf_dir, "bureau_balance")
-    return jobs.start_loan_delinquency(reports, output_dir or scratch_folder(spark, "output")).finish()
+    return jobs.start_loan_delinquency(reports, output_folder(spark, output_dir)).finish()
 
 
 def stream_installments_rollup(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each loan's twelve payment features, kept current as payments arrive."""
     payments = _stream_table(spark, sf_dir, "installments_payments")
-    return jobs.start_installments_rollup(payments, output_dir or scratch_folder(spark, "output")).finish()
+    return jobs.start_installments_rollup(payments, output_folder(spark, output_dir)).finish()
 
 
 def stream_client_bureau_features(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each bureau client's delay features, kept current from the stream of reports and the static loan list."""
     reports, bureau = _stream_table(spark, sf_dir, "bureau_balance"), read_table(spark, sf_dir, "bureau")
-    return jobs.start_client_delays(reports, bureau, output_dir or scratch_folder(spark, "output")).finish()
+    return jobs.start_client_delays(reports, bureau, output_folder(spark, output_dir)).finish()
 
 
 def stream_score_applications(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_score_applications(spark: SparkSession, sf_dir: str, output_dir: str
 
     The scorecard is fitted before the stream first starts, and a resumed stream keeps using it.
     """
-    folder = output_dir or scratch_folder(spark, "output")
+    folder = output_folder(spark, output_dir)
     scorecard_path, stream_folder = f"{folder}/scorecard", f"{folder}/scoring"
     if not list_names(spark, stream_folder):
         fit_application_scorecard(read_table(spark, sf_dir, "application_train")).save(spark, scorecard_path)

@@ -12,9 +12,14 @@ from tests.support import rows
 FUNCTIONS = ["min", "max", "mean", "median", "sum", "count", "nunique"]
 
 
-@pytest.mark.parametrize("buffered_rows", [aggregate.MAX_BUFFERED_ROWS, 12], ids=["small_groups", "large_groups"])
-def test_every_function_equals_pandas(spark, like_a_cluster, monkeypatch, buffered_rows):
-    monkeypatch.setattr(aggregate, "MAX_BUFFERED_ROWS", buffered_rows)
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"MAX_BUFFERED_ROWS": 12}, {"MAX_BUFFERED_ROWS": 12, "MAX_BROADCAST_KEYS": 3}],
+    ids=["small_groups", "some_large_groups", "many_large_groups"],
+)
+def test_every_function_equals_pandas(spark, like_a_cluster, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(aggregate, name, limit)
     rng, size = np.random.default_rng(3), 3000
     key = np.where(rng.random(size) < 1 / 3, 0, rng.integers(1, 170, size))
     frame = pd.DataFrame(

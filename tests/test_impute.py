@@ -31,6 +31,10 @@ def test_the_smallest_mode_wins_even_if_nulls_are_more_frequent(table):
     assert column(impute.impute_mode(table("v string", "b", "a", "b", "a", None, None, None), ["v"]))[4:] == ["a"] * 3
 
 
+def test_tied_numbers_are_compared_as_numbers(table):
+    assert column(impute.impute_mode(table("v bigint", 10, 9, None), ["v"])) == [10, 9, 9]
+
+
 def test_nan_is_never_the_maximum(table):
     values = table("high double, low bigint", (1.0, 1), (9.0, 9), (math.nan, None))
     assert impute.impute_extreme(values, ["high"], ["low"]).collect()[2] == (9.0, 1)
@@ -64,11 +68,9 @@ def test_the_first_matching_rule_decides(table):
     assert impute.impute_by_rules(loans, FILL_RULES).collect()[3].asDict() == expected
 
 
-def test_misused_strategies_are_refused(table):
+def test_an_unknown_strategy_is_refused(table):
     with pytest.raises(ValueError, match="Unknown fill strategy average"):
         impute.fit_fills(table("v double"), {"v": "average"})
-    with pytest.raises(ValueError, match="mode"):
-        impute.impute_mode(table("v double"), ["v"])
 
 
 def test_fitted_steps_carry_training_values_through_a_pipeline(table):
