@@ -21,6 +21,9 @@ from riskloom.runtime.scratch import checkpoint_folder
 FOREST_TREES = 200
 BOOSTED_TREES = 500
 
+# The last bits of an aggregated feature depend on the order of summation, and no tree should split on them.
+_PRECISION = "float"
+
 
 @dataclass
 class TreeEnsemble(FittedStep):
@@ -30,7 +33,7 @@ class TreeEnsemble(FittedStep):
     model: RandomForestClassificationModel | GBTClassificationModel
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.model.transform(assemble_features(dataset, self.features))
+        scored = self.model.transform(assemble_features(dataset, self.features, _PRECISION))
         return scored.select(*map(quoted, dataset.columns), vector_to_array(PROBABILITY)[1].alias(PROBABILITY))
 
 
@@ -48,7 +51,8 @@ def _fit(
     key: str,
 ) -> TreeEnsemble:
     weights = [estimator.getWeightCol()] if estimator.isSet(estimator.weightCol) else []
-    rows = assemble_features(in_key_order(train, key), features).select(FEATURES, binary_label(label), *weights)
+    vectors = assemble_features(in_key_order(train, key), features, _PRECISION)
+    rows = vectors.select(FEATURES, binary_label(label), *weights)
     # The checkpoint pins the layout for a fit of many jobs. Spark ML cuts its own lineage in the same folder.
     checkpoint_folder(train.sparkSession)
     return _ensemble(features, estimator.fit(rows.checkpoint()))

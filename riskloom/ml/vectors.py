@@ -34,9 +34,9 @@ def feature_array(features: Sequence[str]) -> Column:
     return F.expr(f"transform({values}, x -> coalesce(x, double('NaN')))")
 
 
-def assemble_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
+def assemble_features(df: DataFrame, features: Sequence[str], precision: str = "double") -> DataFrame:
     """Add the Spark ML vector ``features``. Unlike ``VectorAssembler``, this accepts any column name."""
-    return df.withColumn(FEATURES, array_to_vector(feature_array(features)))
+    return df.withColumn(FEATURES, array_to_vector(feature_array(features).cast(f"array<{precision}>")))
 
 
 def binary_label(label: str) -> Column:

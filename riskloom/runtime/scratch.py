@@ -47,11 +47,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from the stored rows.
 
     Unlike a cache, the table gives the same rows after an executor is lost, lets later passes read single
-    columns, and tells the planner its true size.
+    columns, and tells the planner its true size. It is removed when the program or its ``scratch_scope`` ends.
     """
     path = scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
-    _made_in_scope.get([]).append(path)
+    if (made := _made_in_scope.get(None)) is not None:
+        made.append(path)
+    else:
+        fs, table = resolve(df.sparkSession, path)
+        fs.deleteOnExit(table)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -44,3 +44,12 @@ def test_missing_values_add_nothing_to_a_running_total(table):
 def test_a_run_of_equal_rows_is_spread_over_slices(repetitive):
     sizes = ordering.sorted_slices(repetitive, ["v"], "slice").groupBy("slice").count()
     assert max(row["count"] for row in sizes.collect()) < 6000 / 5
+
+
+def test_rows_keep_their_numbers_when_shuffle_and_cache_data_is_lost(spark, like_a_cluster):
+    numbered = ordering.with_row_number(spark.range(6000).selectExpr("id", "id % 7 AS tied"), ["tied"], "number")
+    before = rows(numbered)
+    context = spark.sparkContext
+    context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+    spark.catalog.clearCache()
+    assert rows(numbered) == rows(numbered.select("*")) == before
