@@ -5,15 +5,17 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.runtime.filesystem import resolve
+from riskloom.runtime.session import using_settings
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _lock = threading.Lock()
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
@@ -73,6 +75,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             fs.delete(path, True)
 
 
+def materialize_phase(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the scratch tables and shuffle files used on the way.
+
+    A job made of such phases needs the disk space of its largest phase, not of all phases together.
+    """
+    outside = copy_context()
+    with using_settings(spark, _FREE_SHUFFLE_FILES), scratch_scope(spark):
+        return outside.run(materialize, build())
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table cached while several passes read it. Blocks that are lost are computed again."""
