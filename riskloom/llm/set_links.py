@@ -162,9 +162,9 @@ def _loners(dealt: DataFrame, to_set: Callable, threshold: Fraction) -> DataFram
 def _tiles_across_parts(rest: DataFrame, tiling: Tiling) -> DataFrame:
     """Pair every block of the members outside a group's largest part with every block of the group."""
     parts = rest.groupBy("group", "label").agg(tiling.load().alias("load"))
-    groups = summary_for_join(parts, ["group"], F.max(F.struct("load", "label")).alias("top"), F.sum("load").alias("all"))
-    layout = groups.selectExpr(
-        "group", "top.label AS largest", "ceil(all - top.load) AS outer_blocks", "ceil(top.load) AS inner_blocks"
+    top, total = F.max(F.struct("load", "label")).alias("top"), F.sum("load").alias("total")
+    layout = summary_for_join(parts, ["group"], top, total).selectExpr(
+        "group", "top.label AS largest", "ceil(total - top.load) AS outer_blocks", "ceil(top.load) AS inner_blocks"
     )
     outer, inner, outside = F.col("outer_blocks"), F.col("inner_blocks"), F.col("label") != F.col("largest")
     own = F.when(outside, _block(outer)).otherwise(outer + _block(inner))
