@@ -1,7 +1,6 @@
 """SentencePiece's text normalization, recording where in the source every normalized byte comes from."""
 
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -74,16 +73,17 @@ class Normalizer:
 
     def normalize(self, source: bytes) -> Aligned:
         """Normalize valid UTF-8. All bytes that one character or one key yields share its source offset."""
-        data, origins = self._map_characters(source)
+        matches, begin = self._longest_matches(source), 0
+        data, origins = _rewrite(source, matches)
         if self.squeezes_spaces:
-            data, origins = _squeeze_spaces(data, origins)
-        if not data:
+            (data, origins), begin = _squeeze_spaces(data, origins), _after_leading_spaces(source, matches)
+        if begin == len(source):
             return Aligned(data, origins)
         space = SPACE_MARK if self.escapes_spaces else b" "
         widths = (np.frombuffer(data + b"\0", np.uint8) == _SPACE) * (len(space) - 1) + 1
         data, origins = data.replace(b" ", space), np.repeat(origins, widths)
         if self.adds_space and not self.space_is_suffix:
-            data, origins = space + data, np.concatenate([origins[:1].repeat(len(space)), origins])
+            data, origins = space + data, np.concatenate([np.full(len(space), begin, np.int32), origins])
         if self.squeezes_spaces:
             data = data.decode().rstrip(space.decode()).encode()
             origins = origins[: len(data) + 1]
@@ -91,26 +91,32 @@ class Normalizer:
             data, origins = data + space, np.concatenate([origins, origins[-1:].repeat(len(space))])
         return Aligned(data, origins)
 
-    def _rewrites(self, source: bytes) -> Iterator[tuple[int, int, bytes]]:
-        """The start, stop and replacement of each longest match from left to right. User-defined symbols stay."""
+    def _longest_matches(self, source: bytes) -> dict[int, tuple[int, bytes]]:
+        """The map's matches by start. A user-defined symbol comes first, and stands for itself."""
         matches = self.character_map.longest_prefixes(source) if self.character_map else {}
         if self.protected:
             matches.update((match.start(), (len(match[1]), match[1])) for match in self.protected.finditer(source))
-        consumed = 0
-        for start, (length, replacement) in sorted(matches.items()):
-            if start >= consumed:
-                consumed = start + length
-                yield start, consumed, replacement
-
-    def _map_characters(self, source: bytes) -> Aligned:
-        leads = np.frombuffer(source + b"\0", np.uint8) & 0xC0 != 0x80
-        character_starts = np.maximum.accumulate(np.arange(len(leads), dtype=np.int32) * leads)
-        parts, origins, copied = [], [], 0
-        for start, stop, replacement in self._rewrites(source):
-            parts += [source[copied:start], replacement]
-            origins += [character_starts[copied:start], np.full(len(replacement), start, np.int32)]
-            copied = stop
-        return Aligned(b"".join([*parts, source[copied:]]), np.concatenate([*origins, character_starts[copied:]]))
+        return matches
+
+
+def _rewrite(source: bytes, matches: dict[int, tuple[int, bytes]]) -> Aligned:
+    """Replace matches from left to right, skipping those that start inside an earlier one, and copy the rest."""
+    leads = np.frombuffer(source + b"\0", np.uint8) & 0xC0 != 0x80
+    character_starts = np.maximum.accumulate(np.arange(len(leads), dtype=np.int32) * leads)
+    parts, origins, consumed = [], [], 0
+    for start, (length, replacement) in sorted(matches.items()):
+        if start >= consumed:
+            parts += [source[consumed:start], replacement]
+            origins += [character_starts[consumed:start], np.full(len(replacement), start, np.int32)]
+            consumed = start + length
+    return Aligned(b"".join([*parts, source[consumed:]]), np.concatenate([*origins, character_starts[consumed:]]))
+
+
+def _after_leading_spaces(source: bytes, matches: dict[int, tuple[int, bytes]]) -> int:
+    at = 0
+    while (match := matches.get(at, (1, source[at : at + 1])))[1] == b" ":
+        at += match[0]
+    return at
 
 
 def _squeeze_spaces(data: bytes, origins: np.ndarray) -> Aligned:
