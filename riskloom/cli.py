@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,7 @@ _log = logging.getLogger("riskloom")
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
-    sizes = ModelSizes(args.ranking_trees, args.forest_trees, args.boosted_trees)
+    sizes = ModelSizes(**{name: getattr(args, name) for name in asdict(FULL_SIZE)})
     raw_files_to_predictions(spark, args.input, args.output, sizes, multiline=not args.one_record_per_line)
 
 
@@ -40,9 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     predict.set_defaults(run=_predict)
     predict.add_argument("input", help="folder with one CSV file or folder per raw table")
     predict.add_argument("output", help="folder for the stage tables and predictions; earlier ones are replaced")
-    predict.add_argument("--ranking-trees", type=int, default=FULL_SIZE.ranking_trees)
-    predict.add_argument("--forest-trees", type=int, default=FULL_SIZE.forest_trees)
-    predict.add_argument("--boosted-trees", type=int, default=FULL_SIZE.boosted_trees)
+    for name, default in asdict(FULL_SIZE).items():
+        predict.add_argument("--" + name.replace("_", "-"), type=int, default=default, help="default: %(default)s")
     predict.add_argument(
         "--one-record-per-line",
         action="store_true",

@@ -31,6 +31,7 @@ from riskloom.runtime.scratch import cached
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EPOCHS = 20
+ROWS_PER_SHARD = 16 * 512
 
 _log = logging.getLogger(__name__)
 
@@ -114,19 +115,19 @@ def fit_mlp(
     epochs: int = EPOCHS,
     batch_size: int = 512,
     rate: float = 0.001,
-    shards: int | None = None,
+    rows_per_shard: int = ROWS_PER_SHARD,
     seed: int = SEED,
 ) -> Network:
     """Minimize cross-entropy on standardized features; every row is seen once in each of the ``epochs``.
 
-    By default the number of ``shards`` grows with the square root of the rows, so that more data brings both
-    more parallel tasks and more steps per pass. ``key`` identifies a row.
+    Rows are dealt by their ``key`` into shards of about ``rows_per_shard`` at most, so a task does the same
+    work at every size. Larger shards take more steps between two averagings; smaller ones give more tasks.
     """
     sizes = class_sizes(train, label)
     n_rows = sum(sizes.values())
     if n_rows == 0:
         raise NoTrainingRows("There are no rows to train on")
-    shards = shards or max(2, round(math.sqrt(n_rows / batch_size) / 2))
+    shards = math.ceil(n_rows / rows_per_shard)
     layers = Layers((len(features), *hidden, 1), tuple(dropout))
     parameters = layers.initial_parameters((sizes.get(1, 0) + 0.5) / (n_rows + 1), np.random.default_rng(seed))
     state = np.stack([parameters, np.zeros_like(parameters), np.zeros_like(parameters)])

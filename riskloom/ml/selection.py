@@ -4,14 +4,16 @@ An importance table has one row per ``feature`` with its ``importance``, so a wi
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quoted
 from riskloom.ml.trees import fit_forest
-from riskloom.ml.vectors import NoTrainingRows
+from riskloom.ml.vectors import ROWS_PER_PARTITION, NoTrainingRows
 from riskloom.operators.columns import feature_columns, to_cells
+from riskloom.operators.encode import MAX_INDICATORS
 from riskloom.operators.ordering import sort_descending
 from riskloom.operators.sample import SEED
 from riskloom.runtime.local import local_table
@@ -24,6 +26,22 @@ IMPORTANCE_THRESHOLD = 0.005
 REPORTED_FEATURES = 20
 
 
+@dataclass(frozen=True)
+class Ranking:
+    """How a plan ranks features: its forest's trees and layout, and how many indicators may compete."""
+
+    trees: int = RANKING_TREES
+    rows_per_partition: int = ROWS_PER_PARTITION
+    max_indicators: int = MAX_INDICATORS
+
+    def importances(self, df: DataFrame, features: Sequence[str], label: str, key: str) -> DataFrame:
+        """``feature_importance`` under these settings."""
+        return feature_importance(df, features, label, key, self.trees, rows_per_partition=self.rows_per_partition)
+
+
+FULL_RANKING = Ranking()
+
+
 def _as_shares(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
     total = sum(weights.values()) or 1.0
     shares = [(name, weight / total) for name, weight in weights.items()]
@@ -38,13 +56,16 @@ def feature_importance(
     trees: int = RANKING_TREES,
     depth: int = 10,
     seed: int = SEED,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """Each feature column's share of the Gini impurity decrease in an unweighted random forest.
 
     The shares add up to 1, unless there is nothing to split, as with one class or no rows; then all are 0.
     """
     try:
-        forest = fit_forest(df, features, label, key, trees, depth, balanced=False, seed=seed)
+        forest = fit_forest(
+            df, features, label, key, trees, depth, balanced=False, seed=seed, rows_per_partition=rows_per_partition
+        )
         importances = forest.model.featureImportances.toArray().tolist()
     except NoTrainingRows:
         importances = [0.0] * len(features)

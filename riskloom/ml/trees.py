@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -11,9 +12,10 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quoted
-from riskloom.ml.vectors import FEATURES, PROBABILITY, assemble_features, binary_label, in_key_order
+from riskloom.ml.vectors import FEATURES, PROBABILITY, ROWS_PER_PARTITION, assemble_features, binary_label, in_key_order
 from riskloom.operators.fitted import FittedStep
 from riskloom.operators.sample import SEED, balanced_weights
 from riskloom.runtime.scratch import checkpoint_folder
@@ -37,25 +39,20 @@ class TreeEnsemble(FittedStep):
         return scored.select(*map(quoted, dataset.columns), vector_to_array(PROBABILITY)[1].alias(PROBABILITY))
 
 
-def _ensemble(
-    features: Sequence[str], model: RandomForestClassificationModel | GBTClassificationModel
-) -> TreeEnsemble:
-    return TreeEnsemble(features, model.setRawPredictionCol("").setPredictionCol(""))
-
-
 def _fit(
     estimator: RandomForestClassifier | GBTClassifier,
     train: DataFrame,
     features: Sequence[str],
     label: str,
     key: str,
+    rows_per_partition: int,
 ) -> TreeEnsemble:
     weights = [estimator.getWeightCol()] if estimator.isSet(estimator.weightCol) else []
-    vectors = assemble_features(in_key_order(train, key), features, _PRECISION)
+    vectors = assemble_features(in_key_order(train, key, rows_per_partition), features, _PRECISION)
     rows = vectors.select(FEATURES, binary_label(label), *weights)
     # The checkpoint pins the layout for a fit of many jobs. Spark ML cuts its own lineage in the same folder.
     checkpoint_folder(train.sparkSession)
-    return _ensemble(features, estimator.fit(rows.checkpoint()))
+    return TreeEnsemble(features, estimator.fit(rows.checkpoint()).setRawPredictionCol("").setPredictionCol(""))
 
 
 def fit_forest(
@@ -67,17 +64,19 @@ def fit_forest(
     depth: int = 10,
     balanced: bool = True,
     seed: int = SEED,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> TreeEnsemble:
     """Fit a bootstrapped Gini forest that tries a square root of the features at each split.
 
-    With ``balanced``, rows are weighted so that both classes count the same. ``key`` identifies a row.
+    With ``balanced``, rows are weighted so that both classes count the same. ``key`` identifies a row, and
+    ``rows_per_partition`` sets the layout that the bootstrap draws follow; see ``in_key_order``.
     """
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
     )
     if balanced:
         train, forest = balanced_weights(train, label, "_weight"), forest.setWeightCol("_weight")
-    return _fit(forest, train, features, label, key)
+    return _fit(forest, train, features, label, key, rows_per_partition)
 
 
 def fit_boosted_trees(
@@ -89,21 +88,42 @@ def fit_boosted_trees(
     rate: float = 0.05,
     depth: int = 6,
     seed: int = SEED,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> TreeEnsemble:
-    """Boost trees on logistic loss; each tree sees 80% of the rows and each split 80% of the features."""
+    """Boost trees on logistic loss; each tree sees 80% of the rows and each split 80% of the features.
+
+    Spark fits the first tree by squared error and gives it the weight 1; ``rate`` weighs all later ones.
+    """
     boosting = GBTClassifier(
         maxIter=trees, stepSize=rate, maxDepth=depth, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed
     )
-    return _fit(boosting, train, features, label, key)
+    return _fit(boosting, train, features, label, key, rows_per_partition)
+
 
+def predict_by_stage(boosted: TreeEnsemble, df: DataFrame, stages: Sequence[int], keep: Sequence[str]) -> DataFrame:
+    """Rows of ``keep``, ``n_trees`` and ``probability``, from the model as it stood at each of the rising ``stages``.
 
-def first_trees(spark: SparkSession, boosted: TreeEnsemble, n_trees: int) -> TreeEnsemble:
-    """The boosted model as it stood after ``n_trees`` trees. Only the JVM has the constructor for this."""
-    full = boosted.model._java_obj
-    if not 1 <= n_trees <= full.getNumTrees():
-        raise ValueError(f"Cannot take {n_trees} trees of {full.getNumTrees()}")
+    The rows are read once and every tree is evaluated once, because the margins of the blocks between stages add up.
+    """
+    scored, margin, results = assemble_features(df, boosted.features, _PRECISION), F.lit(0.0), []
+    for first, stop in pairwise([0, *stages]):
+        block = _block_of_trees(df.sparkSession, boosted.model, first, stop)
+        scored = block.setRawPredictionCol(f"_margins_{stop}").transform(scored)
+        margin += vector_to_array(f"_margins_{stop}")[1]
+        scored, margin = scored.withColumn(f"_margin_{stop}", margin), F.col(f"_margin_{stop}")
+        results.append(F.struct(F.lit(stop).alias("n_trees"), (1 / (1 + F.exp(-2 * margin))).alias(PROBABILITY)))
+    return scored.select(*map(quoted, keep), F.inline(F.array(*results)))
+
+
+def _block_of_trees(
+    spark: SparkSession, model: GBTClassificationModel, first: int, stop: int
+) -> GBTClassificationModel:
+    """Some consecutive trees as a model that gives margins only. Only the JVM has the constructor for this."""
+    full = model._java_obj
+    if not 0 <= first < stop <= full.getNumTrees():
+        raise ValueError(f"Cannot go from {first} to {stop} trees of {full.getNumTrees()}")
     ml = spark._jvm.org.apache.spark.ml
-    trees = spark.sparkContext._gateway.new_array(ml.regression.DecisionTreeRegressionModel, n_trees)
-    spark._jvm.System.arraycopy(full.trees(), 0, trees, 0, n_trees)
-    shorter = ml.classification.GBTClassificationModel(full.uid(), trees, full.treeWeights()[:n_trees])
-    return _ensemble(boosted.features, GBTClassificationModel(shorter))
+    trees = spark.sparkContext._gateway.new_array(ml.regression.DecisionTreeRegressionModel, stop - first)
+    spark._jvm.System.arraycopy(full.trees(), first, trees, 0, stop - first)
+    block = ml.classification.GBTClassificationModel(full.uid(), trees, full.treeWeights()[first:stop])
+    return GBTClassificationModel(block).setProbabilityCol("").setPredictionCol("")

@@ -12,7 +12,7 @@ from riskloom.functions.sql import array_of, quoted
 FEATURES = "features"
 PROBABILITY = "probability"
 
-_MAX_ROWS_PER_PARTITION = 500_000
+ROWS_PER_PARTITION = 10_000
 
 
 class NoTrainingRows(ValueError):
@@ -48,12 +48,12 @@ def binary_label(label: str) -> Column:
     return F.col(quoted(label)).cast("double").alias("label", metadata=metadata)
 
 
-def in_key_order(df: DataFrame, key: str) -> DataFrame:
-    """Lay the rows out in a way that depends only on their keys and their number.
+def in_key_order(df: DataFrame, key: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Deal the rows by key into sorted partitions of about ``rows_per_partition`` at most.
 
-    Spark ML seeds its sampling per partition, so a seed alone doesn't make a forest repeatable. Each partition
-    shuffles a histogram for every tree node, so their number grows slowly until they reach their full size.
+    Spark ML seeds its sampling per partition, so this layout and the seed together make a forest repeatable.
+    Each partition shuffles a histogram for every tree node: once there are several partitions per core, larger
+    ones are faster.
     """
-    n_rows = count_training_rows(df)
-    partitions = max(round(math.cbrt(n_rows) / 3), math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
+    partitions = math.ceil(count_training_rows(df) / rows_per_partition)
     return df.repartition(partitions, quoted(key)).sortWithinPartitions(quoted(key))

@@ -19,7 +19,7 @@ from riskloom.runtime.scratch import materialize
 
 # A column with up to this many values gets indicators; one with more gets integer codes.
 MAX_ONE_HOT_LEVELS = 15
-# Spark cannot plan a table much wider than this, so a larger vocabulary is refused.
+# Spark plans wider tables very slowly, so by default a larger vocabulary is refused.
 MAX_INDICATORS = 20_000
 
 # Kept out of column names: control characters, and the start of a ${variable}, which Spark SQL would expand.
@@ -96,27 +96,34 @@ class CardinalityEncoder(FittedStep):
         return self.one_hot.transform(self.label.transform(dataset))
 
 
-def fit_one_hot(df: DataFrame, cols: Sequence[str] | None = None, drop_first: bool = False) -> OneHotEncoder:
-    """Learn the sorted values of the given or else all text columns, optionally without each one's smallest."""
+def fit_one_hot(
+    df: DataFrame, cols: Sequence[str] | None = None, drop_first: bool = False, max_indicators: int = MAX_INDICATORS
+) -> OneHotEncoder:
+    """Learn the sorted values of the given or else all text columns, optionally without each one's smallest.
+
+    More than ``max_indicators`` values in all are an error; a vocabulary is never cut short.
+    """
     levels = {name: [] for name in (text_columns(df) if cols is None else cols)}
     if not levels:
         return OneHotEncoder({})
-    vocabulary = level_counts(df, list(levels)).select("column_name", "value").take(MAX_INDICATORS + 1)
-    if len(vocabulary) > MAX_INDICATORS:
-        raise ValueError(f"Over {MAX_INDICATORS} values are too many for indicators; use label_encode")
+    vocabulary = level_counts(df, list(levels)).select("column_name", "value").take(max_indicators + 1)
+    if len(vocabulary) > max_indicators:
+        raise ValueError(f"Over {max_indicators} values are too many; use label_encode or raise max_indicators")
     for name, value in sorted(vocabulary):
         levels[name].append(value)
     return OneHotEncoder({name: values[1:] if drop_first else values for name, values in levels.items()})
 
 
-def one_hot(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def one_hot(df: DataFrame, cols: Sequence[str] | None = None, max_indicators: int = MAX_INDICATORS) -> DataFrame:
     """Replace text columns by one indicator per value."""
-    return fit_one_hot(df, cols).transform(df)
+    return fit_one_hot(df, cols, max_indicators=max_indicators).transform(df)
 
 
-def one_hot_drop_first(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def one_hot_drop_first(
+    df: DataFrame, cols: Sequence[str] | None = None, max_indicators: int = MAX_INDICATORS
+) -> DataFrame:
     """Replace text columns by one indicator per value except the smallest."""
-    return fit_one_hot(df, cols, drop_first=True).transform(df)
+    return fit_one_hot(df, cols, drop_first=True, max_indicators=max_indicators).transform(df)
 
 
 def label_codes(df: DataFrame, col: str) -> DataFrame:

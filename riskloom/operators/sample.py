@@ -16,15 +16,18 @@ from riskloom.operators.columns import drop_missing_rows
 from riskloom.operators.order_statistics import Series, values_at_ranks
 
 SEED = 42
-# A column with more values than this is refused as a class label.
+# By default, a column with more values than this is refused as a class label.
 MAX_CLASSES = 1000
 
 
-def class_sizes(df: DataFrame, label: str) -> dict[Scalar, int]:
-    """The number of rows of each class, in class order. Rows without a label belong to none."""
-    sizes = drop_missing_rows(df, [label]).groupBy(quoted(label)).count().take(MAX_CLASSES + 1)
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has over {MAX_CLASSES} values, too many for a class label")
+def class_sizes(df: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> dict[Scalar, int]:
+    """The number of rows of each class, in class order. Rows without a label belong to none.
+
+    More than ``max_classes`` classes are an error; none is ever left out.
+    """
+    sizes = drop_missing_rows(df, [label]).groupBy(quoted(label)).count().take(max_classes + 1)
+    if len(sizes) > max_classes:
+        raise ValueError(f"{label} has over {max_classes} values, too many for a class label; see max_classes")
     return dict(sorted(sizes))
 
 
@@ -56,11 +59,11 @@ def class_quotas(sizes: Mapping[Scalar, int], fraction: float) -> dict[Scalar, i
 
 
 def mark_stratified_sample(
-    df: DataFrame, key: str, label: str, fraction: float = 0.2, seed: int = SEED
+    df: DataFrame, key: str, label: str, fraction: float = 0.2, seed: int = SEED, max_classes: int = MAX_CLASSES
 ) -> DataFrame:
     """Add each row's ``class_quota``, and ``in_sample``, which is true for that many rows of its class."""
     draw = _draw(key, seed)
-    quotas = class_quotas(class_sizes(df, label), fraction)
+    quotas = class_quotas(class_sizes(df, label, max_classes), fraction)
     draws = {
         name: Series(f"if({quoted(label)} = {literal(name)}, {draw}, NULL)", [literal(quota)])
         for name, quota in quotas.items()
@@ -73,9 +76,11 @@ def mark_stratified_sample(
     )
 
 
-def stratified_sample(df: DataFrame, key: str, label: str, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
+def stratified_sample(
+    df: DataFrame, key: str, label: str, fraction: float = 0.2, seed: int = SEED, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Exactly ``floor(fraction * n)`` rows, with the class shares of the whole table."""
-    marked = mark_stratified_sample(df, key, label, fraction, seed)
+    marked = mark_stratified_sample(df, key, label, fraction, seed, max_classes)
     return marked.where("in_sample").drop("class_quota", "in_sample")
 
 
@@ -99,8 +104,8 @@ def holdout_split(
     return train.drop("split", "n_holdout"), holdout.drop("split", "n_holdout")
 
 
-def balanced_weights(df: DataFrame, label: str, name: str = "weight") -> DataFrame:
+def balanced_weights(df: DataFrame, label: str, name: str = "weight", max_classes: int = MAX_CLASSES) -> DataFrame:
     """Add a weight of n / (classes * rows of the class), so that every class weighs the same."""
-    sizes = class_sizes(df, label)
+    sizes = class_sizes(df, label, max_classes)
     weights = {value: sum(sizes.values()) / (len(sizes) * size) for value, size in sizes.items()}
     return df.selectExpr("*", f"{_by_class(label, weights, 'double')} AS {quoted(name)}")

@@ -5,17 +5,10 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskloom.ml.selection import (
-    RANKING_TREES,
-    REPORTED_FEATURES,
-    feature_importance,
-    feature_list,
-    select_cumulative,
-    select_top,
-)
+from riskloom.ml.selection import FULL_RANKING, REPORTED_FEATURES, Ranking, feature_list, select_cumulative, select_top
 from riskloom.operators.clean import Cleaner, fit_cleaner
 from riskloom.operators.columns import keep_columns, nan_to_null, numeric_columns, split_features_label, text_columns
-from riskloom.operators.encode import OneHotEncoder, fit_one_hot
+from riskloom.operators.encode import MAX_INDICATORS, OneHotEncoder, fit_one_hot
 from riskloom.operators.impute import fill_constant, fit_imputer, impute_mean
 from riskloom.runtime.concurrency import concurrently
 from riskloom.sources.csv_files import write_csv
@@ -33,36 +26,41 @@ class SelectedApplications(NamedTuple):
     importances: DataFrame | None
 
 
-def _fit_preparation(train: DataFrame, keep: Sequence[str] = ()) -> tuple[Cleaner, OneHotEncoder]:
+def _fit_preparation(train: DataFrame, max_indicators: int, keep: Sequence[str] = ()) -> tuple[Cleaner, OneHotEncoder]:
     cleaner = fit_cleaner(train, "mean", exclude=[CLIENT, LABEL], keep=keep)
-    return cleaner, fit_one_hot(train, text_columns(train, exclude=cleaner.dropped), drop_first=True)
+    texts = text_columns(train, exclude=cleaner.dropped)
+    return cleaner, fit_one_hot(train, texts, drop_first=True, max_indicators=max_indicators)
 
 
-def encode_training_applications(train: DataFrame) -> DataFrame:
+def encode_training_applications(train: DataFrame, max_indicators: int = MAX_INDICATORS) -> DataFrame:
     """Drop the sparse columns, fill with mean and mode, and encode text without each column's first value."""
-    cleaner, encoder = _fit_preparation(train)
+    cleaner, encoder = _fit_preparation(train, max_indicators)
     return encoder.transform(cleaner.transform(train))
 
 
 def encode_applications(
-    train: DataFrame, test: DataFrame, test_stats: FillSource = "own", keep: Sequence[str] = ()
+    train: DataFrame,
+    test: DataFrame,
+    test_stats: FillSource = "own",
+    keep: Sequence[str] = (),
+    max_indicators: int = MAX_INDICATORS,
 ) -> TrainTest:
     """Clean and encode both tables with the training columns and vocabulary; ``keep`` overrides sparseness.
 
     The test table's gaps are filled from its ``own`` rows or from ``train``. The latter makes a client's
     features independent of the clients who are scored with them.
     """
-    cleaner, encoder = _fit_preparation(train, keep)
+    cleaner, encoder = _fit_preparation(train, max_indicators, keep)
     train = cleaner.transform(train)
     test = keep_columns(test, [name for name in train.columns if name != LABEL])
     imputer = fit_imputer(test, "mean", exclude=[CLIENT]) if test_stats == "own" else cleaner.imputer
     return TrainTest(encoder.transform(train), encoder.transform(imputer.transform(test)))
 
 
-def application_importances(encoded_train: DataFrame, trees: int = RANKING_TREES) -> DataFrame:
+def application_importances(encoded_train: DataFrame, ranking: Ranking = FULL_RANKING) -> DataFrame:
     """Forest importances of all columns but the id and the label."""
     rows, features = split_features_label(encoded_train, [CLIENT], LABEL)
-    return feature_importance(rows, features, LABEL, CLIENT, trees)
+    return ranking.importances(rows, features, LABEL, CLIENT)
 
 
 def _narrowed(
@@ -84,7 +82,7 @@ def application_features(
     test: DataFrame,
     features: Sequence[str] | None = None,
     test_stats: FillSource = "own",
-    trees: int = RANKING_TREES,
+    ranking: Ranking = FULL_RANKING,
 ) -> SelectedApplications:
     """Clean and encode both tables, and keep the features within the first 80% of the importance.
 
@@ -93,25 +91,25 @@ def application_features(
     if features is not None:
         sources = _source_columns(train, features)
         train = keep_columns(train, [CLIENT, LABEL], sources)
-        return _narrowed(*encode_applications(train, test, test_stats, keep=sources), features)
-    train, test = encode_applications(train, test, test_stats)
-    importances = application_importances(train, trees)
+        return _narrowed(*encode_applications(train, test, test_stats, sources, ranking.max_indicators), features)
+    train, test = encode_applications(train, test, test_stats, max_indicators=ranking.max_indicators)
+    importances = application_importances(train, ranking)
     return _narrowed(train, test, feature_list(select_cumulative(importances)), importances)
 
 
 def application_features_unimputed(
-    train: DataFrame, test: DataFrame, features: Sequence[str] | None = None, trees: int = RANKING_TREES
+    train: DataFrame, test: DataFrame, features: Sequence[str] | None = None, ranking: Ranking = FULL_RANKING
 ) -> SelectedApplications:
     """Like ``application_features``, but no column is dropped and gaps stay, for models that can use them.
 
     Only the ranking forest, which needs complete vectors, sees gaps as the column's mean.
     """
     numbers = numeric_columns(train, exclude=[CLIENT, LABEL])
-    encoder = fit_one_hot(train, drop_first=True)
+    encoder = fit_one_hot(train, drop_first=True, max_indicators=ranking.max_indicators)
     train, test = encoder.transform(nan_to_null(train)), encoder.transform(nan_to_null(test))
     if features is not None:
         return _narrowed(train, test, features)
-    importances = application_importances(fill_constant(impute_mean(train, numbers), 0, numbers), trees)
+    importances = application_importances(fill_constant(impute_mean(train, numbers), 0, numbers), ranking)
     return _narrowed(train, test, feature_list(select_cumulative(importances)), importances)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import map_values, ratio, to_cents
-from riskloom.ml.selection import RANKING_TREES, feature_importance, feature_list, select_top
+from riskloom.ml.selection import FULL_RANKING, Ranking, feature_list, select_top
 from riskloom.operators.aggregate import aggregate_columns, aggregate_named, group_count_if
 from riskloom.operators.clean import fit_cleaner
 from riskloom.operators.columns import as_double, keep_columns, nan_to_null, split_features_label
@@ -106,14 +106,14 @@ def labelled_loan_features(bureau: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(attach_label(encode_by_cardinality(cleaned), labels, CLIENT, LABEL))
 
 
-def loan_importances(labelled_loans: DataFrame, trees: int = RANKING_TREES) -> DataFrame:
+def loan_importances(labelled_loans: DataFrame, ranking: Ranking = FULL_RANKING) -> DataFrame:
     """How much each feature of ``labelled_loan_features`` says about the client's default."""
     rows, features = split_features_label(labelled_loans, _IDS, LABEL)
-    return feature_importance(rows, features, LABEL, BUREAU_LOAN, trees)
+    return ranking.importances(rows, features, LABEL, BUREAU_LOAN)
 
 
 def write_bureau_features(
-    bureau: DataFrame, bureau_balance: DataFrame, labels: DataFrame, folder: str, trees: int = RANKING_TREES
+    bureau: DataFrame, bureau_balance: DataFrame, labels: DataFrame, folder: str, ranking: Ranking = FULL_RANKING
 ) -> DataFrame:
     """Write every client's bureau features as CSV and return them.
 
@@ -121,7 +121,7 @@ def write_bureau_features(
     """
 
     def save_ranking() -> None:
-        importances = loan_importances(labelled_loan_features(bureau, labels), trees)
+        importances = loan_importances(labelled_loan_features(bureau, labels), ranking)
         write_csv(select_top(importances), f"{folder}/bureau_top_features")
 
     def save_clients() -> DataFrame:
@@ -132,7 +132,7 @@ def write_bureau_features(
 
 
 def bureau_features_labelled(
-    bureau: DataFrame, bureau_balance: DataFrame, labels: DataFrame, folder: str, trees: int = RANKING_TREES
+    bureau: DataFrame, bureau_balance: DataFrame, labels: DataFrame, folder: str, ranking: Ranking = FULL_RANKING
 ) -> DataFrame:
     """Write and return the bureau features of labelled clients, counting late reports per dated month.
 
@@ -143,7 +143,7 @@ def bureau_features_labelled(
     def save_top_features() -> None:
         loans = labelled_loan_features(bureau, labels)
         ranked_on, _ = holdout_split(loans, BUREAU_LOAN)
-        top = feature_list(select_top(loan_importances(ranked_on, trees)))
+        top = feature_list(select_top(loan_importances(ranked_on, ranking)))
         write_csv(keep_columns(loans, _IDS, top), f"{folder}/labelled_loans_top_features")
 
     def save_clients() -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.ml.selection import RANKING_TREES, feature_importance, feature_list, select_above
+from riskloom.ml.selection import FULL_RANKING, Ranking, feature_list, select_above
 from riskloom.operators.aggregate import aggregate_columns, spec_features
 from riskloom.operators.clean import fit_cleaner
 from riskloom.operators.columns import drop_columns, keep_columns, split_features_label
-from riskloom.operators.encode import OneHotEncoder, one_hot
+from riskloom.operators.encode import MAX_INDICATORS, OneHotEncoder, one_hot
 from riskloom.operators.impute import FillRule, fit_imputer, impute_by_rules
 from riskloom.operators.joins import attach_label
 from riskloom.operators.sample import stratified_sample
@@ -64,25 +64,25 @@ _HISTORY_ROLLUP = {
 }
 
 
-def encode_previous_applications(previous: DataFrame) -> DataFrame:
+def encode_previous_applications(previous: DataFrame, max_indicators: int = MAX_INDICATORS) -> DataFrame:
     """Drop the sparse columns, fill with median and mode, and give every text value an indicator."""
-    return one_hot(fit_cleaner(previous, "median", exclude=_IDS).transform(previous))
+    return one_hot(fit_cleaner(previous, "median", exclude=_IDS).transform(previous), max_indicators=max_indicators)
 
 
-def previous_importances(encoded: DataFrame, labels: DataFrame, trees: int = RANKING_TREES) -> DataFrame:
+def previous_importances(encoded: DataFrame, labels: DataFrame, ranking: Ranking = FULL_RANKING) -> DataFrame:
     """Forest importances of the encoded features, on a stratified fifth of the labelled applications."""
     labelled = materialize(attach_label(encoded, labels, CLIENT, LABEL))
     rows, features = split_features_label(stratified_sample(labelled, PREVIOUS_LOAN, LABEL), _IDS, LABEL)
-    return feature_importance(rows, features, LABEL, PREVIOUS_LOAN, trees)
+    return ranking.importances(rows, features, LABEL, PREVIOUS_LOAN)
 
 
 def previous_application_features(
-    previous: DataFrame, labels: DataFrame, features: Sequence[str] | None = None, trees: int = RANKING_TREES
+    previous: DataFrame, labels: DataFrame, features: Sequence[str] | None = None, ranking: Ranking = FULL_RANKING
 ) -> DataFrame:
     """Every earlier application with the given ``features``, or else those with an importance above 0.005."""
-    encoded = encode_previous_applications(previous)
+    encoded = encode_previous_applications(previous, ranking.max_indicators)
     if features is None:
-        features = feature_list(select_above(previous_importances(encoded, labels, trees)))
+        features = feature_list(select_above(previous_importances(encoded, labels, ranking)))
     return keep_columns(encoded, _IDS, features)
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import array_of, inline_rows, literal, quoted
 from riskloom.operators.clean import fit_cleaner
 from riskloom.operators.columns import align_schema, drop_columns, feature_columns, select_by_type
-from riskloom.operators.encode import OneHotEncoder, fit_by_cardinality, fit_one_hot, label_encode, one_hot_drop_first
+from riskloom.operators.encode import (
+    MAX_INDICATORS,
+    OneHotEncoder,
+    fit_by_cardinality,
+    fit_one_hot,
+    label_encode,
+    one_hot_drop_first,
+)
 from riskloom.operators.profile import describe_columns
 from riskloom.plans.feature_tables import SPLIT, stack_splits
 from riskloom.runtime.local import local_table
@@ -38,22 +45,23 @@ def _packed(encoder: OneHotEncoder, rows: DataFrame, keys: list[str]) -> DataFra
     )
 
 
-def one_hot_previous_applications(spark: SparkSession, sf_dir: str) -> DataFrame:
+def one_hot_previous_applications(spark: SparkSession, sf_dir: str, max_indicators: int = MAX_INDICATORS) -> DataFrame:
     """Each earlier application's indicators, one per value of every text column."""
     previous = read_table(spark, sf_dir, "previous_application")
-    return _packed(fit_one_hot(previous), previous, [PREVIOUS_LOAN])
+    return _packed(fit_one_hot(previous, max_indicators=max_indicators), previous, [PREVIOUS_LOAN])
 
 
-def one_hot_applications(spark: SparkSession, sf_dir: str) -> DataFrame:
+def one_hot_applications(spark: SparkSession, sf_dir: str, max_indicators: int = MAX_INDICATORS) -> DataFrame:
     """The indicators of train and test applications under the training vocabulary, without first values."""
     train, test = read_applications(spark, sf_dir)
-    return _packed(fit_one_hot(train, drop_first=True), stack_splits(train, test), [SPLIT, CLIENT])
+    encoder = fit_one_hot(train, drop_first=True, max_indicators=max_indicators)
+    return _packed(encoder, stack_splits(train, test), [SPLIT, CLIENT])
 
 
-def align_test_to_train(spark: SparkSession, sf_dir: str) -> DataFrame:
+def align_test_to_train(spark: SparkSession, sf_dir: str, max_indicators: int = MAX_INDICATORS) -> DataFrame:
     """Encode both application tables on their own, align test to train, and show what became of each column."""
     train, test = (
-        one_hot_drop_first(drop_columns(table, [CLIENT, LABEL], strict=False))
+        one_hot_drop_first(drop_columns(table, [CLIENT, LABEL], strict=False), max_indicators=max_indicators)
         for table in read_applications(spark, sf_dir)
     )
     aligned = align_schema(test, like=train)

@@ -45,10 +45,11 @@ def test_an_indicator_never_shadows_another_column(table):
     assert encoded.first().asDict() == {"a_b_c": 7, "a_b_c#2": 1, "a_b_c#3": 1}
 
 
-def test_too_many_values_are_refused_rather_than_cut_off(table, monkeypatch):
-    monkeypatch.setattr(encode, "MAX_INDICATORS", 2)
-    with pytest.raises(ValueError, match="label_encode"):
-        encode.one_hot(table("c string", "a", "b", "c"))
+def test_too_many_values_are_refused_rather_than_cut_off(table):
+    letters = table("c string", "a", "b", "c")
+    with pytest.raises(ValueError, match="label_encode or raise max_indicators"):
+        encode.one_hot(letters, max_indicators=2)
+    assert encode.one_hot(letters, max_indicators=3).columns == ["c_a", "c_b", "c_c"]
 
 
 def test_codes_follow_text_order(table):

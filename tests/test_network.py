@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from riskloom.ml import network as training
 from riskloom.ml.layers import Layers, adam_step
 from riskloom.ml.network import fit_mlp
 from riskloom.queries import models
@@ -36,7 +37,7 @@ def test_sharded_training_learns_an_interaction_repeatably(spark, configure):
     train, holdout = points.where("id < 5001"), points.where("id >= 5001")
 
     def fit(rows):
-        return fit_mlp(rows, ["x", "y"], "label", "id", epochs=4, batch_size=64, shards=4)
+        return fit_mlp(rows, ["x", "y"], "label", "id", epochs=4, batch_size=64, rows_per_shard=1280)
 
     network = fit(train)
     assert [epoch.n_rows for epoch in network.history] == [5001] * 4
@@ -46,8 +47,23 @@ def test_sharded_training_learns_an_interaction_repeatably(spark, configure):
 
 
 def test_empty_shards_do_not_count(table):
-    network = fit_mlp(table("id int, x double, label int", (1, 0.5, 1)), ["x"], "label", "id", epochs=1, shards=3)
-    assert network.history[0].n_rows == 1 and np.isfinite(network.parameters).all()
+    one_key = table("id int, x double, label int", *[(1, 0.5, 1)] * 3)
+    network = fit_mlp(one_key, ["x"], "label", "id", epochs=1, rows_per_shard=1)
+    assert network.history[0].n_rows == 3 and np.isfinite(network.parameters).all()
+
+
+@pytest.mark.parametrize("n_rows", [2000, 20_000])
+def test_shards_keep_their_size_as_the_data_grows(spark, monkeypatch, n_rows):
+    sizes = []
+
+    def measure(shards, *arguments, train=training.sum_over_partitions):
+        sizes.extend(row[1] for row in shards.selectExpr("spark_partition_id() AS id").groupBy("id").count().collect())
+        return train(shards, *arguments)
+
+    monkeypatch.setattr(training, "sum_over_partitions", measure)
+    points = spark.range(n_rows).selectExpr("id", "id % 7 AS x", "id % 2 AS label")
+    fit_mlp(points, ["x"], "label", "id", hidden=(4, 4, 4), epochs=1, rows_per_shard=1024)
+    assert sum(sizes) == n_rows and 900 < min(sizes) <= max(sizes) < 1100
 
 
 def test_the_network_ranks_clients_much_like_the_logistic_model(spark, sample_dir, local_features, tmp_path):

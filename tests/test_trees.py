@@ -1,15 +1,17 @@
-"""Boosting runs thousands of Spark jobs at its full size, so these tests boost only a few trees."""
+"""Boosting runs thousands of Spark jobs at its full size, so all but one of these tests boost only a few trees."""
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
-from riskloom.ml.evaluate import predict_probability
-from riskloom.ml.trees import first_trees, fit_boosted_trees
+from riskloom.ml.trees import fit_boosted_trees, predict_by_stage
+from riskloom.ml.vectors import in_key_order
 from riskloom.operators.sample import holdout_split
-from riskloom.plans import scoring
+from riskloom.plans import end_to_end, scoring
 from riskloom.plans.feature_tables import feature_names
+from riskloom.plans.scoring import ModelSizes
 from riskloom.queries import models
-from tests.support import by_client, pairwise_auc, rank_correlation
+from tests.support import Crash, by_client, pairwise_auc, rank_correlation, read_csv_folder
 
 
 def test_the_balanced_forest_ranks_clients_and_lifts_their_scores(spark, sample_dir, local_features):
@@ -22,28 +24,29 @@ def test_the_balanced_forest_ranks_clients_and_lifts_their_scores(spark, sample_
 def test_the_first_trees_score_like_a_shorter_fit_on_any_layout(spark, final_tables, tmp_path):
     train, test = final_tables
     longer = fit_boosted_trees(train.repartition(5), feature_names(train), "target", "sk_id_curr", trees=4)
-    cut_short = by_client(predict_probability(first_trees(spark, longer, 3), test, "sk_id_curr"))
-    fitted_short = by_client(scoring.score_boosted_trees(final_tables, str(tmp_path), trees=3))
+    cut_short = by_client(predict_by_stage(longer, test, [3, 4], ["sk_id_curr"]).where("n_trees = 3"))
+    fitted_short = by_client(scoring.score_boosted_trees(final_tables, str(tmp_path), ModelSizes(boosted_trees=3)))
     np.testing.assert_array_equal(cut_short, fitted_short)
     with pytest.raises(ValueError, match="5 trees of 4"):
-        first_trees(spark, longer, 5)
+        predict_by_stage(longer, test, [5], [])
 
 
 def test_the_boosting_curve_measures_each_stage_on_both_sides(final_tables):
-    curve = scoring.boosting_curve(final_tables.train, trees=6, step=2).toPandas().set_index(["split", "n_trees"])
+    curve = scoring.boosting_curve(final_tables.train, ModelSizes(boosted_trees=6), step=2).toPandas()
+    curve = curve.set_index(["split", "n_trees"])
     sizes = {"train": 1280, "holdout": 320}
     assert curve.n_rows.to_dict() == {(split, n): size for split, size in sizes.items() for n in (2, 4, 6)}
     assert curve.auc["train", 6] > curve.auc["train", 2]
 
     train, holdout = holdout_split(final_tables.train, "sk_id_curr")
-    boosted = fit_boosted_trees(train, feature_names(train), "target", "sk_id_curr", trees=2)
+    boosted = fit_boosted_trees(train, feature_names(train), "target", "sk_id_curr", trees=4)
     scored = boosted.transform(holdout).toPandas()
-    assert curve.auc["holdout", 2] == pytest.approx(pairwise_auc(scored.target, scored.probability))
+    assert curve.auc["holdout", 4] == pytest.approx(pairwise_auc(scored.target, scored.probability))
 
 
 def test_all_classifiers_are_compared_on_one_split(final_tables):
     narrow = final_tables.train.select("sk_id_curr", "target", "ext_score_2", "ext_score_3", "days_birth", "avg_delay")
-    report = scoring.compare_classifiers(narrow, scoring.ModelSizes(forest_trees=20, boosted_trees=5)).toPandas()
+    report = scoring.compare_classifiers(narrow, ModelSizes(forest_trees=20, boosted_trees=5)).toPandas()
     report = report.set_index(["split", "model"]).sort_index()
     names = ["boosted_trees", "logistic_baseline", "logistic_pca", "logistic_svd", "random_forest"]
     assert list(report.n_rows["train"].items()) == [(name, 1280) for name in names]
@@ -51,3 +54,38 @@ def test_all_classifiers_are_compared_on_one_split(final_tables):
     assert report.n_positive["holdout"].nunique() == 1
     assert set(report.n_positive["train"] + report.n_positive["holdout"]) == {144}
     assert report.auc["holdout"].between(0.55, 0.9).all()
+
+
+def test_the_layout_grows_by_partitions_of_one_size(spark):
+    assert [in_key_order(spark.range(size), "id", 100).rdd.getNumPartitions() for size in (300, 3000)] == [3, 30]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        models.compare_models,
+        models.boosting_auc_by_round,
+        lambda spark, folder: end_to_end.raw_files_to_predictions(spark, "input", "output"),
+    ],
+    ids=["comparison", "curve", "raw_files"],
+)
+def test_every_boosting_job_asks_for_the_full_model(spark, sample_dir, final_tables, monkeypatch, job):
+    def refuse(boosting, rows):
+        names = "maxIter", "stepSize", "maxDepth", "subsamplingRate", "featureSubsetStrategy", "lossType", "seed"
+        raise Crash(*map(boosting.getOrDefault, names))
+
+    monkeypatch.setattr(GBTClassifier, "fit", refuse)
+    skipped = [(scoring, "fit_variants"), (scoring, "fit_forest"), (models, "final_feature_tables")]
+    for module, name in [*skipped, (end_to_end, "read_raw_csv"), (end_to_end, "write_feature_stages")]:
+        monkeypatch.setattr(module, name, lambda *arguments, **options: final_tables)
+    with pytest.raises(Crash) as refused:
+        job(spark, sample_dir)
+    assert refused.value.args == (500, 0.05, 6, 0.8, "0.8", "logistic", 42)
+
+
+def test_the_full_boosted_model_ranks_clients_like_the_logistic_one(spark, sample_dir, local_features, tmp_path):
+    scores = by_client(models.score_boosted_trees(spark, sample_dir, str(tmp_path)))
+    assert list(scores.index) == list(local_features.test.index)
+    assert rank_correlation(scores, local_features.optimal_scores()) >= 0.3
+    assert scores.mean() < 2 * local_features.labels.mean()
+    assert scores.equals(by_client(read_csv_folder(tmp_path / "predictions" / "boosted_trees")))
