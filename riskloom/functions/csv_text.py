@@ -33,6 +33,7 @@ MISSING_TOKENS = (
 # Possessive quantifiers keep matching linear in time and flat in stack depth, however long the line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_LEFT_OPEN = rf'\A(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z'
 _NUMBER_FORMS = {
     "bigint": r"\A *+[+-]?[0-9]++ *+\z",
     "double": r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z",
@@ -45,6 +46,11 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), fields)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line's last field is still open, so that its record goes on in the next line."""
+    return line.contains('"') & line.rlike(_LEFT_OPEN)
+
+
 def unquote(field: Column) -> Column:
     """The text of a well-quoted field."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.ordering import ascending
 from riskloom.plans.intake import classify_applicant_lines, ingest_applications
 from riskloom.queries.common import output_folder
-from riskloom.sources.csv_files import write_csv, write_csv_indexed
+from riskloom.sources.csv_files import read_csv, write_csv, write_csv_indexed
 from riskloom.sources.csv_lines import infer_file_schemas, parse_columns, validation_report
 from riskloom.sources.schemas import APPLICANT_FIELDS, CLIENT
 from riskloom.sources.tables import read_table
@@ -33,8 +33,13 @@ def read_csv_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_bureau_csv(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the outside loans, free text included, as CSV over any earlier export, and read them back."""
-    return write_csv(read_table(spark, sf_dir, "bureau"), f"{output_folder(spark, output_dir)}/bureau")
+    """Write the outside loans, free text included, as CSV over any earlier export, and read them back.
+
+    They are read as any receiver would, so empty text and tokens such as ``NA`` come back as null.
+    """
+    bureau, path = read_table(spark, sf_dir, "bureau"), f"{output_folder(spark, output_dir)}/bureau"
+    write_csv(bureau, path)
+    return read_csv(spark, path, dict(bureau.dtypes))
 
 
 def export_indexed_csv(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Listings and small files on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a file or folder."""
+    fs, hadoop_path = resolve(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names an existing file, as opposed to a folder."""
     fs, hadoop_path = resolve(spark, path)
@@ -31,3 +39,17 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It cannot be half written, so it can record that other output is complete."""
     fs, marker = resolve(spark, path)
     fs.create(marker, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, without a Spark job."""
+    fs, hadoop_path = resolve(spark, path)
+    with closing(fs.create(hadoop_path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file, without a Spark job."""
+    fs, hadoop_path = resolve(spark, path)
+    with closing(fs.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()

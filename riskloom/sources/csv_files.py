@@ -1,15 +1,21 @@
 """CSV files with a header, in the dialect of spreadsheets and pandas: inner quotes are doubled."""
 
+import json
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from riskloom.functions.csv_text import MISSING_TOKENS, type_needed
-from riskloom.functions.sql import literal, quoted
-from riskloom.operators.columns import keep_columns, nan_to_null, replace_columns, text_columns, to_cells
+from riskloom.functions.csv_text import ends_inside_quotes, is_missing_token, parse_field, type_needed
+from riskloom.functions.sql import quoted
+from riskloom.operators.columns import feature_columns, keep_columns, name_features, nan_to_null, text_columns, to_cells
 from riskloom.operators.ordering import with_row_number
+from riskloom.runtime.filesystem import exists, read_text, write_text
+
+# Beside the files of a table whose headers cannot be its features' exact names: a JSON map from the one to the other.
+FEATURE_NAMES_FILE = "_feature_names.json"
 
 _DIALECT = {
     "header": True,
@@ -19,7 +25,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_MISSING_TOKENS_SQL = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
@@ -27,19 +32,24 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
 
 
-def _may_span_lines(schema: Mapping[str, str] | None) -> bool:
-    return schema is None or "string" in schema.values() or not "".join(schema).isprintable()
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any record spans several lines. All tasks search in parallel, however few the files are."""
+    return not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, names: Sequence[str] | None = None, multiline: bool = True
+    spark: SparkSession, path: str, names: Sequence[str] | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Read every field as text. If ``names`` are given, each file's header must match them.
 
-    ``multiline`` allows line breaks inside quotes, at the price that each file is read by one task.
+    Files are split across tasks unless a field holds a line break; then each file takes one task. ``multiline``
+    True skips the search for line breaks and never splits, and False makes a line break an error.
     """
+    spans_lines = multiline or has_line_breaks(spark, path)
+    if spans_lines and multiline is False:
+        raise ValueError(f"{path} has a line break inside a field, where one record per line was expected")
     schema = None if names is None else StructType([StructField(name, StringType()) for name in names])
-    return _reader(spark, multiline).csv(path, schema)
+    return _reader(spark, spans_lines).csv(path, schema)
 
 
 def infer_types(text: DataFrame, cols: Sequence[str]) -> dict[str, str]:
@@ -57,49 +67,67 @@ def apply_types(text: DataFrame, known: Mapping[str, str] | None = None) -> Data
     """
     known = known or {}
     types = {**known, **infer_types(text, [name for name in text.columns if name not in known])}
-    return replace_columns(text, {name: _converted(name, types[name]) for name in text.columns})
+    return text.select(*(_converted(name, types[name]).alias(name) for name in text.columns))
 
 
-def _converted(name: str, dtype: str) -> str:
-    field = value = quoted(name)
-    if dtype != "string":
-        attempts = [f"try_cast({field} AS {dtype})"]
-        if dtype == "bigint":
-            # pandas writes the whole numbers of a column with gaps as 2.0.
-            attempts.append(f"try_cast(regexp_replace({field}, '[.]0*$', '') AS bigint)")
-        failure = f"raise_error({literal(f'Column {name} holds a value that is no {dtype}: ')} || {field})"
-        value = f"coalesce({', '.join(attempts)}, {failure})"
-    return f"CASE WHEN {field} NOT IN ({_MISSING_TOKENS_SQL}) THEN {value} END"
+def _converted(name: str, dtype: str) -> Column:
+    field = F.col(quoted(name))
+    attempts = [parse_field(field, dtype) if dtype in ("bigint", "double") else field.try_cast(dtype)]
+    if dtype == "bigint":
+        # pandas writes the whole numbers of a column with gaps as 2.0.
+        attempts.append(parse_field(F.regexp_replace(field, r"[.]0* *\z", ""), dtype))
+    failure = F.raise_error(F.concat(F.lit(f"Column {name} holds a value that is no {dtype}: "), field))
+    return F.when(~is_missing_token(field), F.coalesce(*attempts, failure))
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, multiline: bool | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Mapping[str, str] | None = None,
+    multiline: bool | None = None,
+    known: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder with a schema of column name to type, or infer the types from all values.
 
-    By default files are read ``multiline`` unless the schema leaves no room for a line break.
+    Inference makes a column of whole numbers with a gap double, which cannot tell large ids apart, so give such
+    columns ``known`` types. Exact feature names that ``write_csv`` saved are restored.
     """
-    multiline = _may_span_lines(schema) if multiline is None else multiline
-    names = None if schema is None else list(schema)
-    return apply_types(read_csv_text(spark, path, names, multiline), schema)
-
-
-def read_columns(spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True) -> DataFrame:
-    """Read only the named columns, with inferred types; the values of the others are never converted."""
-    return apply_types(keep_columns(read_csv_text(spark, path, multiline=multiline), columns))
+    text = read_csv_text(spark, path, None if schema is None else list(schema), multiline)
+    names_file = f"{path}/{FEATURE_NAMES_FILE}"
+    exact = json.loads(read_text(spark, names_file)) if exists(spark, names_file) else {}
+    return name_features(apply_types(text, schema or known), {exact.get(name, name): name for name in text.columns})
+
+
+def read_columns(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    multiline: bool | None = None,
+    known: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read only the named columns, with ``known`` or else inferred types; the others are never converted."""
+    return apply_types(keep_columns(read_csv_text(spark, path, multiline=multiline), columns), known)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV files, replacing earlier output, and return the table as stored there.
 
-    Null and NaN become empty fields. The returned frame is lazy, so it costs nothing if it isn't used.
+    Null and NaN become empty fields, and all text comes back as it was, even empty text or ``NA``. Only a table
+    of one column spells null as ``NA``, because readers skip blank lines. The returned frame is lazy, and its
+    files are split across tasks unless a line break was written.
     """
-    # A lone empty field would make a blank line, which readers skip.
-    missing = "NA" if len(df.columns) == 1 else ""
-    nan_to_null(df).write.mode("overwrite").options(**_DIALECT, nullValue=missing).csv(path)
-    # These files spell a missing number in just one way, so Spark's parser can convert the numbers itself.
-    stored = _reader(df.sparkSession, _may_span_lines(dict(df.dtypes))).csv(path, df.schema, nullValue=missing)
-    return replace_columns(stored, {name: _converted(name, "string") for name in text_columns(stored)})
+    spark, lone_column = df.sparkSession, len(df.columns) == 1
+    rows, texts, written = nan_to_null(df), text_columns(df), Observation()
+    if texts:
+        # Reading line by line would also take a byte order mark off the start of any record.
+        breaks = F.concat_ws("", *map(quoted, texts)).rlike(r"[\r\n\uFEFF]")
+        rows = rows.observe(written, F.bool_or(breaks).alias("breaks"))
+    rows.write.mode("overwrite").options(**_DIALECT, nullValue="NA" if lone_column else "").csv(path)
+    if exact := {column: feature for feature, column in feature_columns(df).items() if column != feature}:
+        write_text(spark, f"{path}/{FEATURE_NAMES_FILE}", json.dumps(exact))
+    multiline = not "".join(df.columns).isprintable() or bool(texts and (lone_column or written.get.get("breaks")))
+    # The parser gives an empty field without quotes the null value. One that no text has keeps "" apart from it.
+    return _reader(spark, multiline).csv(path, df.schema, nullValue="NA" if lone_column else uuid.uuid4().hex)
 
 
 def write_csv_indexed(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> DataFrame:

@@ -1,5 +1,6 @@
 import csv
 import io
+import json
 import math
 import random
 
@@ -9,9 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv_text import MISSING_TOKENS, split_fields, unquote
+from riskloom.operators.columns import feature_columns
+from riskloom.operators.encode import one_hot
+from riskloom.plans.histories import clean_histories
 from riskloom.plans.intake import classify_applicant_lines, ingest_applications
 from riskloom.sources import csv_files
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import LoanHistories, read_table
 from tests.made_up import LINES
 from tests.support import rows
 
@@ -37,12 +41,47 @@ def test_any_text_survives_writing_and_reading(table, tmp_path):
     assert rows(csv_files.write_csv(written, str(tmp_path / "out"))) == rows(written)
 
 
-def test_numbers_come_back_exactly_and_tokens_as_null(table, tmp_path):
+def test_numbers_come_back_exactly(table, tmp_path):
     numbers = [(2**63 - 1, 5e-324), (-(2**63), 0.1 + 0.2), (0, 1.7976931348623157e308), (None, None)]
     stored = csv_files.write_csv(table("n bigint, x double", *numbers, (1, math.nan)), str(tmp_path / "numbers"))
     assert rows(stored) == rows(table("n bigint, x double", *numbers, (1, None)))
+
+
+def test_tokens_are_missing_to_a_reader_but_text_to_the_stage_that_wrote_them(spark, table, tmp_path):
     tokens = table("t string", *MISSING_TOKENS, None, " NA", " ")
-    assert rows(csv_files.write_csv(tokens, str(tmp_path / "tokens"))) == [(" ",), (" NA",)] + [(None,)] * 20
+    csv_files.write_csv(tokens, str(tmp_path))
+    assert rows(csv_files.read_csv(spark, str(tmp_path), multiline=True)) == [(" ",), (" NA",)] + [(None,)] * 20
+    numbered = tokens.withColumn("n", F.lit(1))
+    assert rows(csv_files.write_csv(numbered, str(tmp_path))) == rows(numbered)
+
+
+def test_cleaning_creates_no_gaps_from_text_that_looks_missing(table, tmp_path):
+    months = table("sk_id_prev bigint, status string", (1, "NA"), (1, "NA"), (1, ""), (2, None))
+    cleaned = clean_histories(LoanHistories(months, months, months), str(tmp_path))
+    assert rows(cleaned.tables.pos_cash_balance) == [(1, ""), (1, "NA"), (1, "NA"), (2, "NA")]
+    assert rows(cleaned.report.select("missing_before", "missing_after")) == [(1, 0)] * 3
+
+
+def test_a_written_table_without_line_breaks_is_read_back_by_many_tasks(table, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    texts = troublesome_texts(3000, ['"', ",", "\\", " ", "\t", "#", "'", "\0", "a", "é", "😀"])
+    written = table("first string, id int, last string", *((text, index, text) for index, text in enumerate(texts)))
+    stored = csv_files.write_csv(written.coalesce(1), str(tmp_path))
+    assert rows(stored) == rows(written) and stored.rdd.getNumPartitions() > 4
+    marked = table("first string, id int", ("\ufeffa", 1))
+    assert rows(csv_files.write_csv(marked, str(tmp_path))) == rows(marked)
+
+
+def test_exact_feature_names_can_be_recovered_from_the_files(spark, table, tmp_path):
+    csv_files.write_csv(one_hot(table("kind string", "Paid", "paid")), str(tmp_path))
+    assert json.loads((tmp_path / csv_files.FEATURE_NAMES_FILE).read_text()) == {"kind_paid#2": "kind_paid"}
+    assert list(feature_columns(csv_files.read_csv(spark, str(tmp_path)))) == ["kind_Paid", "kind_paid"]
+
+
+def test_ids_of_a_known_type_stay_exact_despite_gaps(spark, csv_file):
+    path, known = csv_file(f"id,x\n{2**53},1\n{2**53 + 1},2\n,3\n"), {"id": "bigint"}
+    assert rows(csv_files.read_csv(spark, path, known=known)) == [(2**53, 1), (2**53 + 1, 2), (None, 3)]
+    assert rows(csv_files.read_columns(spark, path, ["id"], known=known)) == [(2**53,), (2**53 + 1,), (None,)]
 
 
 def test_pandas_reads_what_is_written(table, tmp_path):
@@ -75,10 +114,13 @@ def test_unwanted_columns_are_not_converted(spark, csv_file):
     assert rows(csv_files.read_columns(spark, csv_file("a,b,c\n1,two,0.5\n"), ["c", "a"])) == [(0.5, 1)]
 
 
-@pytest.mark.parametrize("value", ["two", "2.5"])
-def test_a_bad_number_fails_instead_of_becoming_a_gap(spark, csv_file, value):
-    with pytest.raises(PySparkException, match=f"Column n holds a value that is no bigint: {value}"):
-        csv_files.read_csv(spark, csv_file(f"n\n{value}\n"), {"n": "bigint"}).collect()
+@pytest.mark.parametrize(
+    ("dtype", "value"),
+    [("bigint", "two"), ("bigint", "2.5"), *(("double", text) for text in ("1d", "2f", "0x1p3", "Infinity", "1e999"))],
+)
+def test_a_bad_number_fails_instead_of_becoming_a_gap_or_a_value(spark, csv_file, dtype, value):
+    with pytest.raises(PySparkException, match=f"Column n holds a value that is no {dtype}: {value}"):
+        csv_files.read_csv(spark, csv_file(f"n\n{value}\n"), {"n": dtype}).collect()
 
 
 def test_a_header_that_differs_from_the_schema_fails(spark, csv_file):

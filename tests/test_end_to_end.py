@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from riskloom import cli
+from riskloom.functions.csv_text import MISSING_TOKENS
 from riskloom.plans.end_to_end import read_raw_csv
 from riskloom.plans.feature_tables import check_feature_tables
 from riskloom.queries.bureau_sql import BUREAU_FEATURES_SQL
@@ -50,6 +51,17 @@ def test_the_command_turns_raw_files_into_five_predictions(spark, sample_dir, ex
     assert train.notna().all(axis=None) and test.notna().all(axis=None)
 
 
+def test_single_files_are_split_unless_they_hold_line_breaks(spark, sample_dir, export, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+    folder = export()
+    raw = read_raw_csv(spark, folder, line_breaks_in=["bureau"])
+    assert all(len(table.inputFiles()) > 3 for table in (*raw.histories, raw.bureau_balance))
+    remarks = pd.read_parquet(f"{sample_dir}/bureau.parquet").remark.dropna()
+    assert sorted(raw.bureau.toPandas().remark.dropna()) == sorted(remarks[~remarks.isin(MISSING_TOKENS)])
+    with pytest.raises(ValueError, match="Bureau.csv has a line break inside a field"):
+        read_raw_csv(spark, folder, line_breaks_in=[])
+
+
 def test_unknown_columns_get_types_that_both_application_tables_share(spark, export):
     raw = read_raw_csv(
         spark,
