@@ -63,10 +63,9 @@ def _sorted_medians(df: DataFrame, key: str, outputs: Mapping[str, tuple[str, st
     )
 
 
-def _medians(df: DataFrame, key: str, outputs: Mapping[str, tuple[str, str]]) -> DataFrame:
+def _medians(df: DataFrame, key: str, outputs: Mapping[str, tuple[str, str]], sizes: DataFrame) -> DataFrame:
     """Exact medians: Spark's own for the groups that fit its buffer, and sorted ones for the others."""
-    sizes = df.groupBy(quoted(key)).agg(F.count("*").alias("_size"))
-    large = sizes.where(f"_size > {MAX_BUFFERED_ROWS}").drop("_size")
+    large = sizes.where(f"_size > {MAX_BUFFERED_ROWS}").select(quoted(key))
     n_large = large.count()
     if n_large == 0:
         return _aggregate(df, key, outputs)
@@ -80,7 +79,7 @@ def _medians(df: DataFrame, key: str, outputs: Mapping[str, tuple[str, str]]) ->
 def aggregate_named(df: DataFrame, key: str, /, **outputs: tuple[str, str]) -> DataFrame:
     """Aggregate by ``key`` with results given as ``name=(column, function)``.
 
-    If a median is wanted, the group sizes are checked first, in a pass over the key column.
+    If a median is wanted, one pass stores the other results and the group sizes, and a second takes the medians.
     """
     require_columns(df.columns, [key, *(col for col, _ in outputs.values())])
     if unknown := {fn for _, fn in outputs.values()} - set(_FUNCTIONS):
@@ -88,12 +87,11 @@ def aggregate_named(df: DataFrame, key: str, /, **outputs: tuple[str, str]) -> D
     rows = _keyed(df, key)
     medians = {name: source for name, source in outputs.items() if source[1] == "median"}
     others = {name: source for name, source in outputs.items() if name not in medians}
-    if not medians or not others:
-        return _medians(rows, key, medians) if medians else _aggregate(rows, key, others)
-    # Apart from the medians, the other results keep Spark's generated hash aggregation. Both sides come out
-    # partitioned by the key, so the join needs no shuffle of its own.
-    joined = _aggregate(rows, key, others).join(_medians(rows, key, medians), key)
-    return joined.selectExpr(*map(quoted, [key, *outputs]))
+    if not medians:
+        return _aggregate(rows, key, others)
+    summary = materialize(_aggregate(rows, key, others | {"_size": (key, "count")}))
+    middles = _medians(rows, key, medians, summary)
+    return (summary.join(middles, key) if others else middles).selectExpr(*map(quoted, [key, *outputs]))
 
 
 def aggregate_columns(df: DataFrame, key: str, spec: Mapping[str, str]) -> DataFrame:
@@ -135,5 +133,6 @@ def group_count_if(df: DataFrame, key: str, col: str, predicate: Column) -> Data
 
 
 def group_share(df: DataFrame, key: str, predicate: Column) -> DataFrame:
-    """Per group, the ``share`` of all its rows that match."""
-    return _keyed(df, key).groupBy(quoted(key)).agg((F.count_if(predicate) / F.count("*")).alias("share"))
+    """Per group, its ``n_rows``, the matching ones as ``n_matching``, and their ``share``."""
+    counts = group_count_if(df, key, key, predicate).withColumnRenamed("n_present", "n_rows")
+    return counts.withColumn("share", F.col("n_matching") / F.col("n_rows"))

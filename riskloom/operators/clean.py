@@ -10,7 +10,7 @@ from riskloom.functions.sql import inline_rows, literal, observed
 from riskloom.operators.columns import drop_columns, numeric_columns
 from riskloom.operators.fitted import FittedStep
 from riskloom.operators.impute import Imputer, Strategy, fit_imputer
-from riskloom.operators.profile import null_ratios
+from riskloom.operators.profile import null_ratios, total_nulls
 
 # A column is sparse if strictly more than this share of its values is missing.
 SPARSE_THRESHOLD = 0.3
@@ -34,11 +34,7 @@ def drop_sparse_columns(
 def fill_workload(df: DataFrame, threshold: float = SPARSE_THRESHOLD, exclude: Sequence[str] = ()) -> DataFrame:
     """One row: ``n_cells``, ``missing_cells``, and the ``cells_to_fill`` once sparse columns are dropped."""
     gets_filled = (F.col("missing_ratio") <= threshold) & ~F.col("column_name").isin(list(exclude))
-    return null_ratios(df).agg(
-        F.sum("n_rows").alias("n_cells"),
-        F.sum("n_missing").alias("missing_cells"),
-        F.sum(F.when(gets_filled, F.col("n_missing")).otherwise(0)).alias("cells_to_fill"),
-    )
+    return total_nulls(df, cells_to_fill=gets_filled)
 
 
 @dataclass

@@ -67,8 +67,11 @@ def _modes(df: DataFrame, cols: Sequence[str]) -> dict[str, Scalar]:
     return modes
 
 
-def fit_fills(df: DataFrame, strategies: Mapping[str, Strategy]) -> Imputer:
-    """Learn one fill value per column, each by its own strategy."""
+def fit_fills(df: DataFrame, strategies: Mapping[str, Strategy], reusable: bool = True) -> Imputer:
+    """Learn one fill value per column, each by its own strategy.
+
+    Fills that needn't be ``reusable`` on other tables leave out the medians of columns without a gap.
+    """
     require_columns(df.columns, strategies)
     unknown = {kind for kind in strategies.values() if isinstance(kind, str)} - {"median", "mode", *_AGGREGATES}
     if unknown:
@@ -77,21 +80,24 @@ def fit_fills(df: DataFrame, strategies: Mapping[str, Strategy]) -> Imputer:
     def using(*kinds: str) -> dict[str, str]:
         return {name: kind for name, kind in strategies.items() if kind in kinds}
 
-    fits = [(_aggregates, using(*_AGGREGATES)), (exact_medians, [*using("median")]), (_modes, [*using("mode")])]
+    medians = partial(exact_medians, only_with_gaps=not reusable)
+    fits = [(_aggregates, using(*_AGGREGATES)), (medians, [*using("median")]), (_modes, [*using("mode")])]
     fills = dict(strategies)
     for learned in concurrently(df.sparkSession, *(partial(fit, df, cols) for fit, cols in fits if cols)):
         fills.update(learned)
     return Imputer(fills, fractional=[*using("mean", "median")])
 
 
-def fit_imputer(train: DataFrame, strategy: Strategy = "median", exclude: Collection[str] = ()) -> Imputer:
+def fit_imputer(
+    train: DataFrame, strategy: Strategy = "median", exclude: Collection[str] = (), reusable: bool = True
+) -> Imputer:
     """Learn ``strategy`` for every numeric column and the mode for every text column."""
     numbers = dict.fromkeys(numeric_columns(train, exclude), strategy)
-    return fit_fills(train, numbers | dict.fromkeys(text_columns(train, exclude), "mode"))
+    return fit_fills(train, numbers | dict.fromkeys(text_columns(train, exclude), "mode"), reusable)
 
 
 def _impute(df: DataFrame, strategies: Mapping[str, Strategy]) -> DataFrame:
-    return fit_fills(df, strategies).transform(df)
+    return fit_fills(df, strategies, reusable=False).transform(df)
 
 
 def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -121,9 +127,16 @@ def fill_constant(df: DataFrame, value: float | str = 0, cols: Sequence[str] | N
     return Imputer(dict.fromkeys(cols, value)).transform(df)
 
 
-def impute_by_rules(df: DataFrame, rules: Sequence[FillRule], exclude: Collection[str] = ()) -> DataFrame:
-    """Fill each numeric column by the first rule that its name matches; without a match, gaps stay null."""
+def fit_rules(
+    df: DataFrame, rules: Sequence[FillRule], exclude: Collection[str] = (), reusable: bool = True
+) -> Imputer:
+    """Learn each numeric column's fill by the first rule that its name matches; without a match, it has none."""
     cols = numeric_columns(df, exclude)
     matches = {name: [rule.strategy for rule in rules if rule.name_part in name] for name in cols}
-    imputer = fit_fills(df, {name: strategies[0] for name, strategies in matches.items() if strategies})
-    return Imputer({**dict.fromkeys(cols), **imputer.fills}, imputer.fractional).transform(df)
+    imputer = fit_fills(df, {name: strategies[0] for name, strategies in matches.items() if strategies}, reusable)
+    return Imputer({**dict.fromkeys(cols), **imputer.fills}, imputer.fractional)
+
+
+def impute_by_rules(df: DataFrame, rules: Sequence[FillRule], exclude: Collection[str] = ()) -> DataFrame:
+    """Fill each numeric column by the first rule that its name matches; without a match, gaps stay null."""
+    return fit_rules(df, rules, exclude, reusable=False).transform(df)

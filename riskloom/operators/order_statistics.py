@@ -89,17 +89,24 @@ def _value_within(bucket: Row, slack: float) -> float | None:
     return bucket.high if bucket.above <= slack else None
 
 
-def values_at_ranks(df: DataFrame, series: Mapping[K, Series], rank_error: float = 0.0) -> dict[K, RankedValues]:
+def values_at_ranks(
+    df: DataFrame, series: Mapping[K, Series], rank_error: float = 0.0, only_with_gaps: bool = False
+) -> dict[K, RankedValues]:
     """For each series, the values that ascending order puts at its wanted ranks.
 
     The series are all double or all bigint, and ``df`` must give the same rows on every pass. With a
     ``rank_error``, a search stops at a value whose rank is off by at most that share of the values.
+    ``only_with_gaps`` gives up, after the first pass, the series that have a value in every row.
     """
     found = {name: RankedValues(0, {}) for name in series}
     if not series:
         return found
     names, wanted = list(series), list(series.values())
-    buckets = _locate(_cells(df, wanted), _LOGARITHMIC_BUCKET, wanted)
+    counted = wanted + [Series("0", ["1"])] * only_with_gaps
+    buckets = _locate(_cells(df, counted), _LOGARITHMIC_BUCKET, counted)
+    if only_with_gaps:
+        n_rows = max((bucket.n for bucket in buckets), default=0)
+        buckets = [bucket for bucket in buckets if bucket.n < n_rows]
     found |= {names[bucket.position]: RankedValues(bucket.n, {}) for bucket in buckets}
     searches = [_Search(names[bucket.position], bucket.rank, bucket) for bucket in buckets]
     while True:
@@ -111,16 +118,21 @@ def values_at_ranks(df: DataFrame, series: Mapping[K, Series], rank_error: float
         searches = _narrowed(df, series, searches)
 
 
-def _medians(df: DataFrame, cols: Sequence[str], rank_error: float) -> list[tuple[str, int, float | None]]:
+def _medians(
+    df: DataFrame, cols: Sequence[str], rank_error: float = 0.0, only_with_gaps: bool = False
+) -> list[tuple[str, int, float | None]]:
     values = observed(df)
     series = {name: Series(f"double({values[name]})", ["(n + 1) div 2", "n div 2 + 1"]) for name in cols}
-    middles = values_at_ranks(df, series, rank_error)
+    middles = values_at_ranks(df, series, rank_error, only_with_gaps)
     return [(name, n, statistics.mean(middle.values()) if n else None) for name, (n, middle) in middles.items()]
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """The median of each column's observed values, the mean of the middle two for an even count."""
-    return {name: median for name, _, median in _medians(df, cols, rank_error=0.0)}
+def exact_medians(df: DataFrame, cols: Sequence[str], only_with_gaps: bool = False) -> dict[str, float | None]:
+    """The median of each column's observed values, the mean of the middle two for an even count.
+
+    With ``only_with_gaps``, complete columns get None and cost no further pass.
+    """
+    return {name: median for name, _, median in _medians(df, cols, only_with_gaps=only_with_gaps)}
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str], rank_error: float = 0.0005) -> DataFrame:

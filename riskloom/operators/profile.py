@@ -5,7 +5,7 @@ Whatever is broadcast here, or ranked in a window without partitions, has one ro
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import inline_rows, literal, observed, quoted
@@ -66,9 +66,13 @@ def missing_report(df: DataFrame) -> DataFrame:
     return with_gaps.withColumn("missing_rank", F.row_number().over(worst_first))
 
 
-def total_nulls(df: DataFrame) -> DataFrame:
-    """One row with the table's ``n_cells`` and ``missing_cells``."""
-    return null_counts(df).selectExpr("sum(n_rows) AS n_cells", "sum(n_missing) AS missing_cells")
+def total_nulls(df: DataFrame, **subtotals: Column) -> DataFrame:
+    """One row with the table's ``n_cells`` and ``missing_cells``.
+
+    Each named condition on ``null_ratios`` adds the missing cells of the columns that meet it.
+    """
+    parts = (F.sum(F.when(chosen, F.col("n_missing")).otherwise(0)).alias(name) for name, chosen in subtotals.items())
+    return null_ratios(df).agg(F.sum("n_rows").alias("n_cells"), F.sum("n_missing").alias("missing_cells"), *parts)
 
 
 def row_completeness(df: DataFrame) -> DataFrame:

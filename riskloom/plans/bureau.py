@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import map_values, ratio, to_cents
 from riskloom.ml.selection import FULL_RANKING, Ranking, feature_list, select_top
-from riskloom.operators.aggregate import aggregate_columns, aggregate_named, group_count_if
+from riskloom.operators.aggregate import aggregate_columns, aggregate_named, group_count_if, group_share
 from riskloom.operators.clean import fit_cleaner
 from riskloom.operators.columns import as_double, keep_columns, nan_to_null, split_features_label
 from riskloom.operators.encode import encode_by_cardinality
@@ -166,15 +166,11 @@ def default_rate_by_delinquency(train: DataFrame, bureau: DataFrame, bureau_bala
         .when(F.col("max_delay").isNull(), "no_reports")
         .otherwise(F.concat(F.lit("delay_"), "max_delay"))
     )
-    segments = (
-        left_join(train.select(CLIENT, LABEL), worst, CLIENT)
-        .groupBy(segment.alias("segment"))
-        .agg(F.count("*").alias("n_clients"), F.count_if(F.col(LABEL) == 1).alias("n_defaults"))
-    )
+    clients = left_join(train.select(CLIENT, LABEL), worst, CLIENT).withColumn("segment", segment)
+    shares = group_share(clients, "segment", F.col(LABEL) == 1)
+    rates = shares.toDF("segment", "n_clients", "n_defaults", "default_rate")
     # The window sees at most eight segments.
-    return segments.selectExpr(
-        "*", "n_defaults / n_clients AS default_rate", "n_clients / sum(n_clients) OVER () AS client_share"
-    )
+    return rates.selectExpr("*", "n_clients / sum(n_clients) OVER () AS client_share")
 
 
 def debt_concentration(bureau: DataFrame) -> DataFrame:

@@ -1,18 +1,18 @@
 """Earlier applications to this lender: ranking their features, and rolling them up to one row per client."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from riskloom.ml.selection import FULL_RANKING, Ranking, feature_list, select_above
 from riskloom.operators.aggregate import aggregate_columns, spec_features
 from riskloom.operators.clean import fit_cleaner
-from riskloom.operators.columns import drop_columns, keep_columns, split_features_label
+from riskloom.operators.columns import keep_columns, split_features_label
 from riskloom.operators.encode import MAX_INDICATORS, OneHotEncoder, one_hot
-from riskloom.operators.impute import FillRule, fit_imputer, impute_by_rules
+from riskloom.operators.impute import FillRule, Imputer, fit_imputer, fit_rules, impute_by_rules
 from riskloom.operators.joins import attach_label
 from riskloom.operators.sample import stratified_sample
-from riskloom.plans.histories import CREDIT_CARD_SPEC, HISTORY_SPECS, join_loan_histories
+from riskloom.plans.histories import HISTORY_SPECS, join_loan_histories
 from riskloom.runtime.concurrency import map_concurrently
 from riskloom.runtime.scratch import materialize
 from riskloom.sources.schemas import CLIENT, LABEL, PREVIOUS_LOAN
@@ -47,14 +47,18 @@ COUNTED_LEVELS = {
 }
 
 _IDS = (PREVIOUS_LOAN, CLIENT)
+# These give features per loan, but none per client.
+_CARD_AMOUNTS = ("amt_balance", "amt_credit_limit_actual")
 
 # The columns of each raw table that the client features are built from.
 FEATURE_SOURCES = {
     "previous_application": (*_IDS, *APPLICATION_ROLLUP, *COUNTED_LEVELS),
-    **{table: (PREVIOUS_LOAN, *spec) for table, spec in HISTORY_SPECS.items()},
+    **{
+        table: (PREVIOUS_LOAN, *(name for name in spec if name not in _CARD_AMOUNTS))
+        for table, spec in HISTORY_SPECS.items()
+    },
 }
 
-_CARD_AMOUNTS = [name for name in spec_features(CREDIT_CARD_SPEC) if name.startswith("amt_")]
 # A history feature takes its own statistic again over a client's loans; distinct counts are added up.
 _HISTORY_ROLLUP = {
     name + suffix: "sum" if statistic == "nunique" else statistic
@@ -86,13 +90,17 @@ def previous_application_features(
     return keep_columns(encoded, _IDS, features)
 
 
+def _joined_loans(previous: DataFrame, histories: LoanHistories) -> DataFrame:
+    cards = histories.credit_card_balance.drop(*_CARD_AMOUNTS)
+    return join_loan_histories(previous, histories._replace(credit_card_balance=cards))
+
+
 def filled_loans(previous: DataFrame, histories: LoanHistories) -> DataFrame:
     """Each earlier application with its history features, except the card amounts, and its gaps filled by rule.
 
     The fill statistics take several passes, so the joined table is stored and the histories are read once.
     """
-    loans = drop_columns(join_loan_histories(previous, histories), _CARD_AMOUNTS, strict=False)
-    return impute_by_rules(materialize(loans), FILL_RULES, exclude=_IDS)
+    return impute_by_rules(materialize(_joined_loans(previous, histories)), FILL_RULES, exclude=_IDS)
 
 
 def client_previous_rollup(loans: DataFrame) -> DataFrame:
@@ -104,9 +112,19 @@ def client_previous_rollup(loans: DataFrame) -> DataFrame:
     return clients.toDF(*map(str.lower, clients.columns))
 
 
-def _filled_sources(name: str, table: DataFrame) -> DataFrame:
-    sources = keep_columns(table, FEATURE_SOURCES[name])
-    return fit_imputer(sources, "median", exclude=_IDS).transform(sources)
+def _sources(previous: DataFrame, histories: LoanHistories) -> dict[str, DataFrame]:
+    tables = {"previous_application": previous, **histories._asdict()}
+    return {name: keep_columns(table, FEATURE_SOURCES[name]) for name, table in tables.items()}
+
+
+def _fit_sources(sources: Mapping[str, DataFrame], names: Collection[str], reusable: bool) -> dict[str, Imputer]:
+    spark = sources["previous_application"].sparkSession
+    return map_concurrently(spark, lambda name: fit_imputer(sources[name], "median", _IDS, reusable), names)
+
+
+def _filled(sources: Mapping[str, DataFrame], fills: Mapping[str, Imputer]) -> tuple[DataFrame, LoanHistories]:
+    previous, *histories = (fills[name].transform(rows) if name in fills else rows for name, rows in sources.items())
+    return previous, LoanHistories(*histories)
 
 
 def previous_loan_features(previous: DataFrame, histories: LoanHistories, histories_filled: bool = False) -> DataFrame:
@@ -115,7 +133,23 @@ def previous_loan_features(previous: DataFrame, histories: LoanHistories, histor
     Gaps in the inputs first get their column's median or mode. Pass ``histories_filled`` to skip that step for
     histories that ``clean_histories`` has already filled.
     """
-    tables = {"previous_application": previous, **({} if histories_filled else histories._asdict())}
-    filled = map_concurrently(previous.sparkSession, lambda name: _filled_sources(name, tables[name]), tables)
-    previous = filled.pop("previous_application")
-    return client_previous_rollup(filled_loans(previous, histories._replace(**filled)))
+    sources = _sources(previous, histories)
+    fills = _fit_sources(sources, ["previous_application"] if histories_filled else sources, reusable=False)
+    return client_previous_rollup(filled_loans(*_filled(sources, fills)))
+
+
+def fit_previous_loan_features(previous: DataFrame, histories: LoanHistories) -> tuple[DataFrame, dict[str, Imputer]]:
+    """``previous_loan_features``, and a fill for every column of each input and of the joined ``loans``."""
+    sources = _sources(previous, histories)
+    fills = _fit_sources(sources, sources, reusable=True)
+    loans = materialize(_joined_loans(*_filled(sources, fills)))
+    fills["loans"] = fit_rules(loans, FILL_RULES, exclude=_IDS)
+    return client_previous_rollup(fills["loans"].transform(loans)), fills
+
+
+def apply_previous_loan_features(
+    previous: DataFrame, histories: LoanHistories, fills: Mapping[str, Imputer]
+) -> DataFrame:
+    """The same features with the fills of ``fit_previous_loan_features``; nothing is learned from these rows."""
+    loans = _joined_loans(*_filled(_sources(previous, histories), fills))
+    return client_previous_rollup(materialize(fills["loans"].transform(loans)))

@@ -60,7 +60,7 @@ def test_conditional_counts_and_shares(table):
     months = table("id int, dpd double", (1, 0.0), (1, 5.0), (1, 5.0), (1, None), (2, math.nan), (None, 1.0))
     late = F.col("dpd").between(1, 99)
     assert rows(aggregate.group_count_if(months, "id", "dpd", late)) == [(1, 3, 2), (2, 0, 0)]
-    assert rows(aggregate.group_share(months, "id", late)) == [(1, 0.5), (2, 0.0)]
+    assert rows(aggregate.group_share(months, "id", late)) == [(1, 4, 2, 0.5), (2, 1, 0, 0.0)]
     assert rows(aggregate.group_nunique(months, "id", "dpd")) == [(1, 2), (2, 0)]
 
 

@@ -8,6 +8,7 @@ import pytest
 from riskloom.operators.encode import label_encode
 from riskloom.operators.impute import fit_imputer
 from riskloom.operators.joins import attach_label, filter_by_keys
+from riskloom.operators.order_statistics import exact_medians
 from riskloom.queries import bureau, csv_exchange, histories, key_audits, models, profiling
 
 
@@ -95,3 +96,11 @@ def test_more_columns_take_no_more_jobs(spark):
         return jobs_run_by(spark, lambda: fit_imputer(spark.range(500).selectExpr(*numbers, *texts)))
 
     assert 0 < fit(2) == fit(60)
+
+
+def test_no_median_is_refined_for_a_column_without_gaps(spark):
+    amounts = spark.range(9000).selectExpr("sqrt(id) AS complete", "nullif(id % 4, 0) AS gappy")
+    one_pass = jobs_run_by(spark, lambda: exact_medians(amounts, ["gappy"]))
+    assert jobs_run_by(spark, lambda: fit_imputer(amounts, reusable=False)) == one_pass
+    assert jobs_run_by(spark, lambda: fit_imputer(amounts)) > one_pass
+    assert fit_imputer(amounts, reusable=False).fills == {"complete": None, "gappy": 2}
