@@ -1,72 +1,120 @@
 """Stored client delay features that take new bureau reports without going back to the old ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DecimalType, LongType, StructField, StructType
 
-from riskloom.operators.aggregate import aggregate_columns, aggregate_named
-from riskloom.operators.joins import enrich, filter_by_keys
-from riskloom.operators.keys import distinct_keys
-from riskloom.plans.bureau import DELAY_ROLLUP, delay_features, delay_totals
+from riskloom.functions.scalars import ratio
+from riskloom.operators.aggregate import aggregate_columns
+from riskloom.plans.bureau import DELAY_ROLLUP, delay_totals
 from riskloom.runtime.scratch import materialize, scratch_scope
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import BUREAU_LOAN, CLIENT
 
-# How a loan's stored totals and those of a delivery combine.
-_MERGE = {"n_rows": "sum", "late_rows": "sum", "total_delay": "sum", "max_delay": "max"}
-_TOTALS = StructType([StructField(name, LongType()) for name in (BUREAU_LOAN, *_MERGE)])
+BUCKETS = 16
 
+_COUNTS = ("n_rows", "late_rows", "total_delay")
+# A loan's row also keeps the counts before its last change, so that its client can be brought up to date from it.
+_LOANS = StructType(
+    [StructField(name, LongType()) for name in (BUREAU_LOAN, CLIENT, "max_delay", *_COUNTS)]
+    + [StructField(f"earlier_{name}", LongType()) for name in _COUNTS]
+    + [StructField("newly_listed", BooleanType())]
+)
+# Sums of decimals are exact, so a loan's old ratio can be taken out again without leaving a trace.
+_EXACT = DecimalType(34, 18)
+_CLIENT_MERGE = {"n_loans": "sum", "n_reports": "sum", "max_delay": "max", "delay_sum": "sum", "unpaid_sum": "sum"}
+_CLIENTS = StructType(
+    [StructField(name, _EXACT if name.endswith("_sum") else LongType()) for name in (CLIENT, *_CLIENT_MERGE)]
+)
 
-def _client_delays(loans: DataFrame, totals: DataFrame) -> DataFrame:
-    delays = totals.select(BUREAU_LOAN, "n_rows", *delay_features())
-    return aggregate_named(
-        enrich(loans, [delays], BUREAU_LOAN, exclude=[CLIENT]),
-        CLIENT,
-        n_loans=(BUREAU_LOAN, "count"),
-        n_reports=("n_rows", "sum"),
-        **{name: (name, statistic) for name, statistic in DELAY_ROLLUP.items()},
-    )
+
+def _ratio_change(count: str) -> Column:
+    now, earlier = (F.coalesce(ratio(time + count, time + "n_rows"), F.lit(0)) for time in ("", "earlier_"))
+    return now.cast(_EXACT) - earlier.cast(_EXACT)
 
 
 class DelayStore:
-    """Two tables under ``folder``: whole-number totals per loan, and the features of each client in ``bureau``.
+    """Two tables under ``folder``: whole-number totals per loan, and sums over the loans of each client.
+
+    A delivery of reports reads only the buckets of its loans and of their owners, and writes only their rows; the
+    features still equal those of a full rebuild. Choose ``buckets`` so that one holds some millions of loans.
 
-    A delivery of reports is added to the totals of its loans, and only the owners of those loans are computed
-    anew, so the features always equal those of a full rebuild. ``bureau`` must stay the same between deliveries.
+    Opening the store completes a delivery that was interrupted, and takes in the loans that ``bureau`` has gained,
+    with any reports that came ahead of them. A loan that has left ``bureau`` or changed its client is an error.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, bureau: DataFrame) -> None:
-        self._loans = bureau.select(BUREAU_LOAN, CLIENT)
-        self._totals = KeyedTable(spark, f"{folder}/loan_totals", [BUREAU_LOAN], _TOTALS)
-        self._unreported = _client_delays(self._loans, self._totals.read().where("false"))
-        self._clients = KeyedTable(spark, f"{folder}/clients", [CLIENT], self._unreported.schema)
+    def __init__(self, spark: SparkSession, folder: str, bureau: DataFrame, buckets: int = BUCKETS) -> None:
+        self._loans = KeyedTable(spark, f"{folder}/loan_totals", [BUREAU_LOAN], _LOANS, buckets)
+        self._clients = KeyedTable(spark, f"{folder}/clients", [CLIENT], _CLIENTS, buckets)
+        with scratch_scope(spark):
+            self._update_clients()
+            self._take_in(bureau.select(*(F.col(name).cast("long") for name in (BUREAU_LOAN, CLIENT))))
 
     def clients(self) -> DataFrame:
         """Each client's ``n_loans``, ``n_reports`` and delay features as of now; zeros before any delivery."""
-        return self._clients.read() if self._clients.changes() else self._unreported
+        means = "double(delay_sum) / n_loans AS avg_delay", "double(unpaid_sum) / n_loans AS unpaid_ratio"
+        return self._clients.read().selectExpr(CLIENT, "n_loans", "n_reports", "max_delay", *means)
 
     def clients_touched_by(self, reports: DataFrame) -> DataFrame:
         """The clients who own a loan that the reports are about."""
-        reported = filter_by_keys(self._loans, distinct_keys(reports, BUREAU_LOAN), BUREAU_LOAN)
-        return distinct_keys(reported, CLIENT)
+        return self._loans.read(keys=reports.select(BUREAU_LOAN).distinct()).select(CLIENT).dropna().distinct()
 
     def apply(self, reports: DataFrame, delivery: str) -> bool:
-        """Take in a delivery of reports. Return False, changing nothing, if its name is already known.
-
-        The first delivery stores every client. After a failure, apply the same delivery again to complete it.
-        """
-        applied = self._clients.changes()
-        if delivery in applied:
-            return False
+        """Take in a delivery of reports. Return False, without reading it, if its name is already known."""
         with scratch_scope(reports.sparkSession):
-            arrived = materialize(delay_totals(reports).select(*_TOTALS.names))
-            known = self._totals.read(keys=arrived)
-            self._totals.upsert(aggregate_columns(arrived.unionByName(known), BUREAU_LOAN, _MERGE), delivery)
-            if not applied:
-                return self._clients.upsert(_client_delays(self._loans, self._totals.read()), delivery)
-            # Stored, the clients are a plain join side, which lets Spark split the loans of a hot client.
-            loans = filter_by_keys(self._loans, materialize(self.clients_touched_by(arrived)), CLIENT)
-            return self._clients.upsert(_client_delays(loans, self._totals.read(keys=loans)), delivery)
+            self._update_clients()
+            if self._loans.has(delivery):
+                return False
+            arrived = materialize(delay_totals(reports.dropna(subset=BUREAU_LOAN)))
+            both = arrived.alias("new").join(self._loans.read(keys=arrived).alias("old"), BUREAU_LOAN, "left")
+            changed = both.selectExpr(
+                BUREAU_LOAN,
+                CLIENT,
+                "false AS newly_listed",
+                "greatest(new.max_delay, old.max_delay) AS max_delay",
+                *(f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in _COUNTS),
+                *(f"coalesce(old.{name}, 0) AS earlier_{name}" for name in _COUNTS),
+            )
+            self._loans.upsert(changed.to(_LOANS), delivery)
+            self._update_clients()
+        return True
+
+    def _take_in(self, listed: DataFrame) -> None:
+        """Add the loans that are new. A loan list that was taken in before is known by its checksum."""
+        size, checksum = listed.agg(F.count("*"), F.bit_xor(F.xxhash64(*listed.columns))).first()
+        change = f"loans-{size}-{checksum}"
+        if self._loans.has(change):
+            return
+        both = listed.toDF(BUREAU_LOAN, "owner").join(self._loans.read(), BUREAU_LOAN, "full")
+        differing = materialize(both.where(f"NOT owner <=> {CLIENT}"))
+        if moved := differing.where(F.col(CLIENT).isNotNull()).first():
+            raise ValueError(f"Loan {moved[BUREAU_LOAN]} has left bureau or changed its client; build a new store")
+        added = differing.selectExpr(
+            BUREAU_LOAN,
+            f"owner AS {CLIENT}",
+            "true AS newly_listed",
+            *(f"coalesce({name}, 0) AS {name}" for name in ("max_delay", *_COUNTS)),
+            *(f"0 AS earlier_{name}" for name in _COUNTS),
+        )
+        self._loans.upsert(added.to(_LOANS), change)
+        self._update_clients()
+
+    def _update_clients(self) -> None:
+        """Pass the last change of the loans on to their clients, unless that is done."""
+        change = self._loans.manifest().change
+        if change is None or self._clients.has(change):
+            return
+        listed_loans = self._loans.last_upserted().dropna(subset=CLIENT)
+        differences = listed_loans.select(
+            CLIENT,
+            F.col("newly_listed").cast("long").alias("n_loans"),
+            (F.col("n_rows") - F.col("earlier_n_rows")).alias("n_reports"),
+            "max_delay",
+            _ratio_change("total_delay").alias("delay_sum"),
+            _ratio_change("late_rows").alias("unpaid_sum"),
+        )
+        parts = differences.unionByName(self._clients.read(keys=differences.select(CLIENT).distinct()))
+        self._clients.upsert(aggregate_columns(parts, CLIENT, _CLIENT_MERGE).to(_CLIENTS), change)
 
 
 def refresh_report(store: DelayStore, before: DataFrame, reports: DataFrame) -> DataFrame:

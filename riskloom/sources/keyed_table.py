@@ -1,76 +1,134 @@
 """A Parquet table that takes upserts by key, for clusters without a transactional table format.
 
-Each upsert writes only its own rows, as a new version, and then a marker that names the change. Readers take
-each key's row from the newest marked version, so they never see a half-written one, and a change that is
-already marked isn't applied again. The table expects one writer at a time and deletes nothing.
+Keys are hashed into buckets. Each upsert writes its own rows as a new version, with a manifest of the versions
+that every bucket now needs, and last a marker that names the change. Readers follow the newest marked manifest, so
+they never see a half-written version, and a change that is already marked isn't applied again. No step lists the
+history. The table expects one writer at a time and deletes nothing.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from riskloom.runtime.filesystem import list_names, write_marker
+from riskloom.runtime.filesystem import exists, list_names, read_text, write_marker, write_text
 
-# Every version whose number is a multiple of this holds the whole table, so a read merges at most this many.
-SNAPSHOT_INTERVAL = 16
+# A bucket that has this many versions is rewritten as one by the next upsert, so a read merges no more.
+MAX_LIVE_VERSIONS = 16
 
-_VERSION = "_version"
+_VERSION, _BUCKET = "_version", "_bucket"
 
 
-class KeyedTable:
-    """The latest row for every value of the ``key`` columns, stored under ``folder``."""
-
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], schema: StructType) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._key = list(key)
-        self._schema = StructType([*schema, StructField(_VERSION, IntegerType())])
+class Manifest(NamedTuple):
+    """A version, the change that made it, and for each bucket the versions that hold its rows."""
 
-    def changes(self) -> list[str]:
-        """The names of the changes applied so far, oldest first."""
-        return [marker.partition("-")[2] for marker in list_names(self._spark, f"{self._folder}/_changes")]
-
-    def _path(self, version: int) -> str:
-        return f"{self._folder}/version-{version:09d}"
+    version: int
+    change: str | None
+    live: list[list[int]]
 
-    def _live_versions(self) -> range:
-        newest = len(self.changes()) - 1
-        return range(max(0, newest - newest % SNAPSHOT_INTERVAL), newest + 1)
 
-    def superseded_paths(self) -> list[str]:
-        """The version folders that new reads no longer need, for a retention job to remove."""
-        return [self._path(version) for version in range(self._live_versions().start)]
+class KeyedTable:
+    """One row for every value of the ``key`` columns, stored under ``folder`` in so many ``buckets``.
+
+    A key's newest row replaces its older ones, unless ``merge`` is given to combine rows into one per key.
+    A table that already exists keeps its own number of buckets.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        schema: StructType,
+        buckets: int = 1,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        self._spark, self._folder, self._key, self._buckets = spark, folder, list(key), buckets
+        self._schema = StructType([*schema, StructField(_VERSION, IntegerType())])
+        self._merge = merge or self._newest
+
+    def manifest(self) -> Manifest:
+        """The newest complete version. Versions are numbered without gaps, so a few probes find it."""
+        beyond = 1
+        while exists(self._spark, self._path(beyond)):
+            beyond *= 2
+        written = bisect_left(range(beyond), True, key=lambda version: not exists(self._spark, self._path(version)))
+        for version in reversed(range(written)):
+            if list_names(self._spark, f"{self._path(version)}/_change"):
+                return Manifest(*json.loads(read_text(self._spark, f"{self._path(version)}/_manifest.json")))
+        return Manifest(-1, None, [[] for _ in range(self._buckets)])
+
+    def has(self, change: str) -> bool:
+        """Whether a change of this name was applied."""
+        if not re.fullmatch(r"[\w-][\w.-]*", change):
+            raise ValueError(f"The name of a change must be usable as a file name, unlike {change!r}")
+        pointer = f"{self._folder}/_changes/{change}"
+        version = read_text(self._spark, pointer) if exists(self._spark, pointer) else ""
+        return bool(version) and exists(self._spark, f"{self._path(int(version))}/_change/{change}")
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table as of now, or only its rows for ``keys``. Later upserts don't alter the returned frame."""
-        versions = self._live_versions()
-        rows = self._spark.read.schema(self._schema).parquet(*map(self._path, versions))
-        if keys is not None:
-            rows = rows.join(keys.select(*self._key), self._key, "left_semi")
-        return self._newest(rows) if len(versions) > 1 else rows.drop(_VERSION)
+        """The table as of now, or its rows for ``keys`` from their buckets alone. Later upserts don't alter it."""
+        live = self.manifest().live
+        if keys is None:
+            buckets, rows = range(len(live)), self._stored(live, range(len(live)))
+        else:
+            buckets = [row[0] for row in self._with_bucket(keys, len(live)).select(_BUCKET).distinct().collect()]
+            rows = self._stored(live, buckets).join(keys.select(*self._key), self._key, "left_semi")
+        return (self._merge(rows) if any(len(live[bucket]) > 1 for bucket in buckets) else rows).drop(_VERSION)
+
+    def last_upserted(self) -> DataFrame:
+        """The rows that the newest change brought."""
+        version, _, live = self.manifest()
+        return self._stored([[version] * (version in own) for own in live], range(len(live))).drop(_VERSION)
 
     def upsert(self, rows: DataFrame, change: str) -> bool:
         """Insert or replace ``rows``, one per key. Return False, doing nothing, if ``change`` is known."""
-        if not re.fullmatch(r"[\w.-]+", change):
-            raise ValueError(f"The name of a change must be usable as a file name, unlike {change!r}")
-        applied = self.changes()
-        if change in applied:
+        if self.has(change):
             return False
-        version = len(applied)
-        if version and version % SNAPSHOT_INTERVAL == 0:
-            rows = self._merged_with(rows)
-        # What an interrupted writer has left under this number was never marked, and is replaced.
-        rows.withColumn(_VERSION, F.lit(version)).write.mode("overwrite").parquet(self._path(version))
-        write_marker(self._spark, f"{self._folder}/_changes/{version:09d}-{change}")
+        version, _, live = self.manifest()
+        if full := [bucket for bucket, versions in enumerate(live) if len(versions) >= MAX_LIVE_VERSIONS]:
+            others = [[] if bucket in full else versions for bucket, versions in enumerate(live)]
+            version, _, live = self._write(self._merge(self._stored(live, full)), version + 1, None, others)
+        self._write(rows, version + 1, change, live)
         return True
 
-    def _merged_with(self, rows: DataFrame) -> DataFrame:
-        both = rows.withColumn(_VERSION, F.lit(1)).unionByName(self.read().withColumn(_VERSION, F.lit(0)))
-        return self._newest(both)
+    def superseded_paths(self) -> list[str]:
+        """The version folders whose Parquet files new reads no longer need, for a retention job to thin out."""
+        newest, _, live = self.manifest()
+        needed = set().union(*live)
+        return [self._path(version) for version in range(newest) if version not in needed]
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/version-{version:09d}"
+
+    def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
+        key = (F.col(name).cast(self._schema[name].dataType) for name in self._key)
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)) if buckets > 1 else F.lit(0))
+
+    def _stored(self, live: list[list[int]], buckets: Iterable[int]) -> DataFrame:
+        paths = (f"{self._path(version)}/{_BUCKET}={bucket}" for bucket in buckets for version in live[bucket])
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, version: int, change: str | None, live: list[list[int]]) -> Manifest:
+        """Add a version to the ``live`` ones. One without a ``change`` is a compaction."""
+        path, rows = self._path(version), self._with_bucket(rows, len(live)).withColumn(_VERSION, F.lit(version))
+        rows = rows.repartition(_BUCKET) if len(live) > 1 else rows
+        # What an interrupted writer has left under this number was never marked, and is replaced.
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy=_BUCKET)
+        folders = set(list_names(self._spark, path))
+        live = [own + [version] * (f"{_BUCKET}={bucket}" in folders) for bucket, own in enumerate(live)]
+        manifest = Manifest(version, change, live)
+        write_text(self._spark, f"{path}/_manifest.json", json.dumps(manifest))
+        if change:
+            write_text(self._spark, f"{self._folder}/_changes/{change}", str(version))
+        write_marker(self._spark, f"{path}/_change/{change or '+compaction'}")
+        return manifest
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc(_VERSION)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age", _VERSION)
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -1,7 +1,7 @@
 """The streaming jobs. Each keeps its output and its checkpoints under one ``folder``, and resumes from there.
 
 Reports and payments may be a year late and still count, so there are no watermarks: state holds one small row
-per loan or applicant. On a large book, keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+per loan. The recommended session settings keep it in RocksDB, off the heap.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.ml.evaluate import predict_probability
 from riskloom.ml.logistic import Scorecard
 from riskloom.plans.bureau import delay_features, delay_totals
-from riskloom.plans.delay_store import DelayStore
+from riskloom.plans.delay_store import BUCKETS, DelayStore
 from riskloom.plans.histories import INSTALLMENTS_SPEC
 from riskloom.plans.intake import classify_applicant_lines
+from riskloom.runtime.scratch import cached
 from riskloom.sources.csv_lines import accepted_records, quarantined_lines
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import APPLICANT_FIELDS, BUREAU_LOAN, CLIENT, LABEL, PREVIOUS_LOAN
@@ -63,28 +64,39 @@ def start_installments_rollup(payments: DataFrame, folder: str, trigger: Trigger
 
 
 def start_client_delays(
-    reports: DataFrame, bureau: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW
+    reports: DataFrame, bureau: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW, buckets: int = BUCKETS
 ) -> StreamingJob:
     """Keep the delay features of every client in ``bureau`` current, starting from zeros."""
-    store = DelayStore(reports.sparkSession, folder, bureau)
+    store = DelayStore(reports.sparkSession, folder, bureau, buckets)
     return StreamingJob([start_batches(reports, store.apply, f"{folder}/checkpoint", trigger)], store.clients)
 
 
-def start_application_intake(lines: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingJob:
-    """Keep each applicant's latest sound record, and append faulty lines to ``<folder>/quarantine``."""
-    classified = classify_applicant_lines(lines)
+def _latest_records(records: DataFrame) -> DataFrame:
+    """Each applicant's record with the greatest line id, and the sum of the records' ``n_versions``."""
     record = F.struct(*(name for name in APPLICANT_FIELDS if name != CLIENT), "line_id")
-    latest = (
-        accepted_records(classified)
-        .groupBy(CLIENT)
-        .agg(F.max_by(record, "line_id").alias("record"), F.count("*").alias("n_versions"))
-        .select(CLIENT, "record.*", "n_versions")
-    )
-    applicants = _keep_current(latest, [CLIENT], folder, trigger)
-    quarantine = start_appends(
-        quarantined_lines(classified), f"{folder}/quarantine", f"{folder}/quarantine_checkpoint", trigger
-    )
-    return StreamingJob([*applicants.queries, quarantine], applicants.result)
+    latest = records.groupBy(CLIENT).agg(F.max_by(record, "line_id").alias("record"), F.sum("n_versions").alias("n"))
+    return latest.select(CLIENT, "record.*", F.col("n").alias("n_versions"))
+
+
+def start_application_intake(lines: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingJob:
+    """Keep each applicant's latest sound record, and put faulty lines in ``<folder>/quarantine``, by ``batch``.
+
+    Each line is parsed once. The stream holds no state: the stored table merges the records of its batches.
+    """
+
+    def applicants(classified: DataFrame) -> DataFrame:
+        return _latest_records(accepted_records(classified).withColumn("n_versions", F.lit(1)))
+
+    stream = classify_applicant_lines(lines)
+    schema = applicants(stream).schema
+    table = KeyedTable(lines.sparkSession, f"{folder}/table", [CLIENT], schema, merge=_latest_records)
+
+    def take(batch: DataFrame, name: str) -> bool:
+        with cached(batch) as classified:
+            quarantined_lines(classified).write.mode("overwrite").parquet(f"{folder}/quarantine/batch={name}")
+            return table.upsert(applicants(classified), name)
+
+    return StreamingJob([start_batches(stream, take, f"{folder}/checkpoint", trigger)], table.read)
 
 
 def start_scoring(

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from riskloom import cli
 from riskloom.plans import staged_build
@@ -16,13 +17,16 @@ from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import read_raw_tables, read_table
 from tests.support import Crash, assert_same_rows, crash_before_marker, rows, run_sql
 
+LOANS = "sk_id_bureau bigint, sk_id_curr bigint"
+REPORTS = "sk_id_bureau bigint, months_balance bigint, status string"
+
 
 def files_in(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
 
-def test_the_newest_row_of_each_key_wins_across_snapshots(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_INTERVAL", 3)
+def test_the_newest_row_of_each_key_wins_across_compactions(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_VERSIONS", 3)
     stored = KeyedTable(spark, str(tmp_path), ["id"], table("id int, v string").schema)
     expected, views = {}, [(stored.read(), [])]
     for step, change in enumerate([{1: "a", 2: "a"}, {2: None}, {}, {3: "d", 1: "d"}, {1: "e"}]):
@@ -32,7 +36,7 @@ def test_the_newest_row_of_each_key_wins_across_snapshots(spark, table, tmp_path
     assert not stored.upsert(table("id int, v string", (1, "again")), "step-1")
     assert [rows(view) for view, _ in views] == [content for _, content in views]
     assert rows(stored.read(keys=table("id int", 1, 9))) == [(1, "e")]
-    assert stored.superseded_paths() == [str(path) for path in sorted(tmp_path.glob("version-*"))[:3]]
+    assert stored.superseded_paths() == [str(path) for path in sorted(tmp_path.glob("version-*"))[:4]]
 
 
 def test_an_unmarked_version_is_invisible_and_gets_replaced(spark, table, tmp_path):
@@ -41,15 +45,31 @@ def test_an_unmarked_version_is_invisible_and_gets_replaced(spark, table, tmp_pa
         stored.upsert(table("id int", 1), "lost")
     assert rows(stored.read()) == []
     stored.upsert(table("id int", 2), "kept")
-    assert (rows(stored.read()), stored.changes()) == ([(2,)], ["kept"])
+    assert (rows(stored.read()), stored.has("lost"), stored.has("kept")) == ([(2,)], False, True)
+
+
+def test_only_full_buckets_are_compacted_and_no_listing_grows(spark, tmp_path, monkeypatch):
+    listings = []
+
+    def record(*arguments, list_names=keyed_table.list_names):
+        listings.append(list_names(*arguments))
+        return listings[-1]
+
+    stored = KeyedTable(spark, str(tmp_path), ["id"], spark.range(0).schema, buckets=4)
+    stored.upsert(spark.range(40), "all")
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_VERSIONS", 3)
+    monkeypatch.setattr(keyed_table, "list_names", record)
+    for step in range(6):
+        stored.upsert(spark.range(1), f"step-{step}")
+    assert sorted(stored.manifest().live) == [[0], [0], [0], [6, 7, 8]]
+    assert stored.read().count() == 40 and max(map(len, listings)) <= 3
 
 
 def test_a_delivery_rewrites_only_its_clients_and_only_once(spark, table, tmp_path):
-    bureau = table("sk_id_bureau bigint, sk_id_curr bigint", (10, 1), (11, 1), (20, 2), (30, 3))
-    schema = "sk_id_bureau bigint, months_balance bigint, status string"
+    bureau = table(LOANS, (10, 1), (11, 1), (20, 2), (30, 3))
     store = DelayStore(spark, str(tmp_path), bureau)
-    store.apply(table(schema, (10, -1, "0"), (11, None, "2"), (20, -1, "1")), "history")
-    before, delivery = store.clients(), table(schema, (10, 0, "3"), (10, 0, "3"), (99, 0, "5"))
+    store.apply(table(REPORTS, (10, -1, "0"), (11, None, "2"), (20, -1, "1")), "history")
+    before, delivery = store.clients(), table(REPORTS, (10, 0, "3"), (10, 0, "3"), (99, 0, "5"))
 
     assert store.apply(delivery, "month0")
     assert spark.read.parquet(str(max((tmp_path / "clients").glob("version-*")))).count() == 1
@@ -72,6 +92,37 @@ def test_a_delivery_that_failed_halfway_is_completed_without_recounting(spark, a
     assert_same_rows(store.clients(), run_sql(CLIENT_DELAYS_SQL, awkward_dir))
 
 
+def test_the_next_delivery_first_completes_one_that_failed_halfway(spark, table, tmp_path):
+    store = DelayStore(spark, str(tmp_path), table(LOANS, (10, 1), (20, 2)))
+    with crash_before_marker(keyed_table, "/clients/"), pytest.raises(Crash):
+        store.apply(table(REPORTS, (10, -1, "5")), "february")
+    assert store.apply(table(REPORTS, (20, 0, "1")), "march")
+    assert rows(store.clients()) == [(1, 1, 1, 5, 5.0, 1.0), (2, 1, 1, 1, 1.0, 1.0)]
+
+
+def test_new_loans_are_taken_in_with_their_earlier_reports_and_lost_ones_refused(spark, table, tmp_path):
+    DelayStore(spark, str(tmp_path), table(LOANS, (10, 1))).apply(table(REPORTS, (10, 0, "1"), (11, 0, "4")), "all")
+    grown = DelayStore(spark, str(tmp_path), table(LOANS, (10, 1), (11, 1), (20, 2)))
+    assert rows(grown.clients()) == [(1, 2, 2, 4, 2.5, 1.0), (2, 1, 0, 0, 0.0, 0.0)]
+    for changed in ([], [(20, 3)]):
+        with pytest.raises(ValueError, match="Loan 20 has left bureau or changed its client"):
+            DelayStore(spark, str(tmp_path), table(LOANS, (10, 1), (11, 1), *changed))
+
+
+def test_a_delivery_on_one_loan_reads_one_bucket_of_each_table(spark, table, tmp_path, monkeypatch):
+    store = DelayStore(spark, str(tmp_path), table(LOANS, *((loan, loan % 99) for loan in range(300))))
+    opened = set()
+
+    def record(reader, *paths, parquet=DataFrameReader.parquet, **options):
+        opened.update((Path(path).parts[-3], Path(path).name) for path in paths if str(tmp_path) in path)
+        return parquet(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", record)
+    store.apply(table(REPORTS, (7, 0, "2")), "one")
+    assert sorted(name for name, _ in opened) == ["clients", "loan_totals"]
+    assert rows(store.clients().where("n_reports > 0")) == [(7, 3, 1, 2, pytest.approx(2 / 3), pytest.approx(1 / 3))]
+
+
 def test_a_restarted_build_keeps_finished_stages_and_redoes_the_broken_one(spark, awkward_dir, tmp_path):
     raw, store = read_raw_tables(spark, awkward_dir), StageStore(spark, str(tmp_path))
     with crash_before_marker(staged_build, "train_final"), pytest.raises(Crash):

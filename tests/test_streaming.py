@@ -13,6 +13,8 @@ from riskloom.sources.csv_lines import quarantined_lines
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import read_table
 from riskloom.streaming.aggregate import StreamingRollup
+from riskloom.streaming.io import read_stream
+from riskloom.streaming.jobs import start_loan_delinquency
 from tests.support import Crash, assert_same_rows, by_client, crash_before_marker, run_sql
 
 JOBS = {
@@ -58,7 +60,14 @@ def test_no_row_is_lost_or_recounted_after_crashes(spark, awkward_dir, deliver,
     assert_same_rows(job(spark, deliver(table, 1), output), run_sql(statement, awkward_dir))
     if table == "application_lines":
         faulty = quarantined_lines(classify_applicant_lines(read_table(spark, awkward_dir, table)))
-        assert_same_rows(spark.read.parquet(f"{output}/quarantine"), faulty)
+        assert_same_rows(spark.read.parquet(f"{output}/quarantine").drop("batch"), faulty)
+
+
+def test_state_is_kept_off_the_heap(spark, awkward_dir, tmp_path):
+    schema = read_table(spark, awkward_dir, "bureau_balance").schema
+    job = start_loan_delinquency(read_stream(spark, f"{awkward_dir}/bureau_balance.parquet", schema), str(tmp_path))
+    job.finish()
+    assert "rocksdbPutCount" in job.queries[0].lastProgress.stateOperators[0].customMetrics
 
 
 def test_each_application_is_scored_once_however_it_arrives(spark, awkward_dir, deliver, tmp_path):
