@@ -7,28 +7,38 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from riskloom.plans.delay_store import DelayStore
+from riskloom.plans.client_model import SCORING_TABLES, TRAINING_TABLES, fit_client_model, score_new_clients
+from riskloom.plans.delay_store import BUCKETS, DelayStore
 from riskloom.plans.end_to_end import raw_files_to_predictions
 from riskloom.plans.scoring import FULL_SIZE, ModelSizes
 from riskloom.plans.staged_build import StageStore, build_features
 from riskloom.runtime.scratch import scratch_scope
 from riskloom.runtime.session import build_session
-from riskloom.sources.tables import read_raw_tables
+from riskloom.sources.schemas import RAW_SCHEMAS
+from riskloom.sources.tables import read_raw_tables, read_tables
 
 _log = logging.getLogger("riskloom")
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     sizes = ModelSizes(**{name: getattr(args, name) for name in asdict(FULL_SIZE)})
-    raw_files_to_predictions(spark, args.input, args.output, sizes, multiline=not args.one_record_per_line)
+    raw_files_to_predictions(spark, args.input, args.output, sizes, args.line_breaks_in)
 
 
 def _build_features(spark: SparkSession, args: argparse.Namespace) -> None:
     build_features(read_raw_tables(spark, args.input), StageStore(spark, args.output))
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    fit_client_model(read_tables(spark, args.input, TRAINING_TABLES)).save(spark, args.model)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    score_new_clients(read_tables(spark, args.input, SCORING_TABLES), args.model, args.output)
+
+
 def _refresh_delays(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = DelayStore(spark, args.store, spark.read.parquet(args.bureau))
+    store = DelayStore(spark, args.store, spark.read.parquet(args.bureau), args.buckets)
     applied = store.apply(spark.read.parquet(args.reports), args.delivery)
     _log.info("Delivery %s %s", args.delivery, "is applied" if applied else "was already applied")
 
@@ -44,9 +54,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, default in asdict(FULL_SIZE).items():
         predict.add_argument("--" + name.replace("_", "-"), type=int, default=default, help="default: %(default)s")
     predict.add_argument(
-        "--one-record-per-line",
-        action="store_true",
-        help="no field holds a line break, so large files can be split across tasks",
+        "--line-breaks-in",
+        nargs="*",
+        choices=list(RAW_SCHEMAS),
+        default=list(RAW_SCHEMAS),
+        metavar="TABLE",
+        help="the only tables whose fields may hold line breaks, which keep a file from being split; default: any",
     )
 
     build = commands.add_parser("build-features", help="build the feature tables from Parquet, resumably")
@@ -54,12 +67,24 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("input", help="folder with one <table>.parquet per raw table")
     build.add_argument("output", help="folder for the stages; those already finished there are kept")
 
+    train = commands.add_parser("train", help="fit a logistic model with its feature build, and save both")
+    train.set_defaults(run=_train)
+    train.add_argument("input", help="folder with one <table>.parquet per raw table but application_test")
+    train.add_argument("model", help="JSON file for the model; an earlier one is replaced")
+
+    score = commands.add_parser("score", help="score new clients with a saved model")
+    score.set_defaults(run=_score)
+    score.add_argument("input", help="folder with one <table>.parquet per raw table but application_train")
+    score.add_argument("model", help="JSON file that the train command wrote")
+    score.add_argument("output", help="folder for the predictions; earlier ones are replaced")
+
     refresh = commands.add_parser("refresh-delays", help="merge new bureau reports into stored client features")
     refresh.set_defaults(run=_refresh_delays)
     refresh.add_argument("bureau", help="Parquet table of outside loans")
     refresh.add_argument("reports", help="Parquet table with the newly delivered monthly reports")
     refresh.add_argument("store", help="folder of the stored features")
     refresh.add_argument("--delivery", required=True, help="name of the delivery; a known name changes nothing")
+    refresh.add_argument("--buckets", type=int, default=BUCKETS, help="parts that a new store is divided into")
     return parser
 
 

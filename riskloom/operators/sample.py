@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.sql import Scalar, literal, quoted
 from riskloom.operators.columns import drop_missing_rows
 from riskloom.operators.order_statistics import Series, values_at_ranks
+from riskloom.operators.ordering import with_row_number
 
 SEED = 42
 # By default, a column with more values than this is refused as a class label.
@@ -104,6 +105,16 @@ def holdout_split(
     return train.drop("split", "n_holdout"), holdout.drop("split", "n_holdout")
 
 
+def assign_folds(df: DataFrame, key: str, label: str, folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Each key's ``fold``, from 1. The folds' sizes differ by one at most, in all and within each class.
+
+    The keys alone are sorted by class and draw, across the cluster, and dealt out in turn.
+    """
+    draws = df.selectExpr(quoted(key), f"{quoted(label)} AS _class", f"{_draw(key, seed)} AS _draw")
+    numbered = with_row_number(draws, ["_class", "_draw"], "_place")
+    return numbered.selectExpr(quoted(key), f"int(_place % {folds}) + 1 AS fold")
+
+
 def balanced_weights(df: DataFrame, label: str, name: str = "weight", max_classes: int = MAX_CLASSES) -> DataFrame:
     """Add a weight of n / (classes * rows of the class), so that every class weighs the same."""
     sizes = class_sizes(df, label, max_classes)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.ml import evaluate
 from riskloom.operators.columns import numeric_columns, to_cells
 from riskloom.operators.joins import attach_label
-from riskloom.plans import scoring
+from riskloom.plans import client_model, scoring
 from riskloom.plans.feature_tables import feature_sources, feature_table, final_feature_tables, separate_splits
 from riskloom.queries.common import output_folder
 from riskloom.runtime.local import local_table
@@ -42,6 +42,20 @@ def score_neural_network(spark: SparkSession, sf_dir: str, output_dir: str | Non
     return scoring.score_mlp(_final_tables(spark, sf_dir), output_folder(spark, output_dir))
 
 
+def score_new_clients(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and save a model with its feature build, then score the test clients from the saved values alone."""
+    folder = output_folder(spark, output_dir)
+    model_path = f"{folder}/client_model.json"
+    client_model.fit_client_model(read_tables(spark, sf_dir, client_model.TRAINING_TABLES)).save(spark, model_path)
+    new_rows = read_tables(spark, sf_dir, client_model.SCORING_TABLES)
+    return client_model.score_new_clients(new_rows, model_path, f"{folder}/predictions/new_clients")
+
+
+def cross_validated_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each training client's default probability from a model that never saw them, and the AUC of five folds."""
+    return scoring.cross_validate(_final_tables(spark, sf_dir).train)
+
+
 def network_training_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The network's training loss in each of its 20 passes."""
     _, losses = scoring.fit_network(_final_tables(spark, sf_dir).train)
