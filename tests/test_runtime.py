@@ -5,7 +5,7 @@ import pytest
 
 from riskloom.runtime.concurrency import concurrently, map_concurrently
 from riskloom.runtime.filesystem import list_names, write_marker
-from riskloom.runtime.scratch import checkpoint_folder, materialize, scratch_scope
+from riskloom.runtime.scratch import checkpoint_folder, materialize, materialize_phase, scratch_scope
 
 
 def folder_of(df) -> Path:
@@ -42,3 +42,14 @@ def test_markers_are_listed_by_name(spark, tmp_path):
     for name in ("b, c", "a"):
         write_marker(spark, str(tmp_path / name))
     assert list_names(spark, str(tmp_path)) == ["a", "b, c"]
+
+
+def test_a_phase_keeps_its_result_only_and_restores_the_settings(spark):
+    settings, steps = spark.conf.getAll, []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("sum(id) AS total")
+
+    assert materialize_phase(spark, build).first().total == 3
+    assert not folder_of(steps[0]).exists() and spark.conf.getAll == settings
