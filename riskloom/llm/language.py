@@ -6,6 +6,7 @@ with every dictionary, and the verdict is rejected when the runner-up does nearl
 
 import random
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +24,8 @@ EXCERPT_CHARS = 512
 # Texts are compressed window by window. A long text would otherwise serve as its own dictionary.
 WINDOW_BYTES = 2048
 
-_PHRASE_WORDS = 2
+_PHRASE_WORDS = 3
+_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _VERDICT = "struct<lang: string, score: double, margin: double, accepted: boolean>"
 
 
@@ -67,7 +69,7 @@ def identify_language(
     model: LanguageModel,
     text_col: str = "text",
     output_col: str = "language",
-    min_margin: float = 0.01,
+    min_margin: float = 0.02,
 ) -> DataFrame:
     """Add ``output_col``, a struct of ``lang``, ``score``, ``margin`` and ``accepted``, to every row.
 
@@ -83,13 +85,19 @@ def identify_language(
     return docs.withColumn(output_col, map_texts(docs[text_col], lambda texts: classifier().judge(texts), _VERDICT))
 
 
+def _words(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Each text's words in lower case. Digits and ASCII punctuation say nothing about the language."""
+    for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist():
+        yield text.translate(_LETTERS_ONLY).split()
+
+
 def _dictionary(excerpts: list[str]) -> bytes:
     """Distinct short phrases in shuffled order, so that a quoted foreign passage cannot match at length."""
     phrases = set()
-    for words in map(str.split, pc.utf8_lower(excerpts).to_pylist()):
-        phrases.update(" ".join(words[at : at + _PHRASE_WORDS]) for at in range(0, len(words), _PHRASE_WORDS))
+    for words in _words(pa.array(excerpts)):
+        phrases.update(b" ".join(words[at : at + _PHRASE_WORDS]) for at in range(0, len(words), _PHRASE_WORDS))
     shuffled = random.Random(0).sample(sorted(phrases), len(phrases))
-    return " ".join(["", *shuffled, ""]).encode().ljust(8)
+    return b" ".join([b"", *shuffled, b""]).ljust(8)
 
 
 class _Classifier:
@@ -97,7 +105,16 @@ class _Classifier:
         self.languages = np.array([*dictionaries, UNDETERMINED], object)
         self.min_margin = min_margin
         self.compressors = []
-        settings = zstandard.ZstdCompressionParameters.from_level(3, window_log=22, hash_log=17, chain_log=16)
+        # These settings store unmatched bytes as they are, so that only matches can shrink a text.
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_FAST,
+            target_length=1,
+            min_match=5,
+            window_log=22,
+            hash_log=17,
+            chain_log=16,
+            search_log=1,
+        )
         for content in dictionaries.values():
             dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
@@ -105,8 +122,8 @@ class _Classifier:
 
     def sizes(self, texts: pa.Array) -> np.ndarray:
         """The compressed bytes of each text (row) with each dictionary (column)."""
-        lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
-        windows = [[text[at : at + WINDOW_BYTES] for at in range(0, len(text), WINDOW_BYTES)] for text in lowered]
+        plain = (b" ".join([b"", *words, b""]) for words in _words(texts))
+        windows = [[text[at : at + WINDOW_BYTES] for at in range(0, len(text), WINDOW_BYTES)] for text in plain]
         sizes = np.zeros((len(texts), max(1, len(self.compressors))))
         for column, compressor in enumerate(self.compressors):
             sizes[:, column] = [sum(len(compressor.compress(window)) for window in text) for text in windows]
