@@ -5,7 +5,7 @@ shortest piece is exchanged for the two unpacked pieces that fill the widened ga
 """
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from riskloom.runtime.scratch import materialize
 
 _PLACEMENT = ("sequence_id", "offset")
+# Pieces below this share of a sequence take no part in exchanges; they are worth more for closing small gaps.
+_MIN_EXCHANGE_SHARE = 1 / 16
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length", pool_size: int = 16_384) -> DataFrame:
@@ -71,7 +73,8 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
             members.append(stock.take(length))
             gap -= length
         shortest = lengths[members[-1]]
-        if gap and len(members) > 1 and sum(pair := stock.best_pair_within(gap + shortest)) > shortest:
+        pair = stock.best_pair(gap + shortest, capacity * _MIN_EXCHANGE_SHARE) if gap and members[1:] else ()
+        if sum(pair) > shortest:
             stock.put(shortest, members.pop())
             members.extend(stock.take(length) for length in pair)
         yield members
@@ -98,10 +101,10 @@ class _Stock:
         fitting = bisect_right(self.lengths, room)
         return self.lengths[fitting - 1] if fitting else None
 
-    def best_pair_within(self, room: int) -> tuple[int, ...]:
+    def best_pair(self, room: int, min_length: float) -> tuple[int, ...]:
         """The two lengths with the largest sum that fits; of those the most even, to save short items for later."""
         lengths = np.array(self.lengths[: bisect_right(self.lengths, room)], np.int64)
-        shorter = np.arange(bisect_right(self.lengths, room // 2))[::-1]
+        shorter = np.arange(bisect_left(self.lengths, min_length), bisect_right(self.lengths, room // 2))[::-1]
         longer = np.searchsorted(lengths, room - lengths[shorter], side="right") - 1
         if len(shorter) and longer[0] == shorter[0] and len(self.items[self.lengths[shorter[0]]]) == 1:
             shorter, longer = shorter[1:], longer[1:]
