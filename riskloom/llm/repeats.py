@@ -13,7 +13,6 @@ texts themselves and anchored again by longer grams, at last by whole windows, w
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 

@@ -78,7 +78,8 @@ def test_null_ids_are_skipped(table):
 
 
 def test_the_report_equals_the_library_on_the_sample_documents(spark, sample_dir):
-    docs, library = pd.read_parquet(f"{sample_dir}/documents.parquet"), SentencePieceProcessor(tokenizer_file(PIECE_MODEL))
+    docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
+    library = SentencePieceProcessor(tokenizer_file(PIECE_MODEL))
     encoded = zip(docs.doc_id, library.encode(list(docs.text), add_eos=True))
     assert rows(piece_round_trip(spark, sample_dir)) == [
         (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids))) for doc_id, ids in encoded
