@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.scalars import map_values
 from riskloom.llm.batches import map_texts, once_per_worker, text_or_empty
 
 UNDETERMINED = "und"
@@ -54,10 +55,15 @@ def fit_language_model(
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
     if len(counts) > max_languages:
         raise ValueError(f"{lang_col} has more than {max_languages} values; raise max_languages if that is intended")
+    if not counts:
+        return LanguageModel({})
     middle = F.greatest((F.length("text") - EXCERPT_CHARS) / 2, F.lit(0)).cast("int") + 1
     excerpts = labelled.select("lang", F.substring("text", middle, EXCERPT_CHARS).alias("excerpt"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt"))
-    sample = excerpts.where(F.col("excerpt").rlike(r"\p{L}")).withColumn("place", place)
+    # A draw by hash leaves about twice the wanted examples, so that no language sends many rows to one task.
+    draw = F.pmod(F.xxhash64("excerpt"), map_values(F.col("lang"), dict(counts), default=1))
+    drawn = excerpts.where((draw < 2 * examples_per_language) & F.col("excerpt").rlike(r"\p{L}"))
+    sample = drawn.distinct().withColumn("place", place)
     by_language = defaultdict(list)
     for lang, excerpt, _ in sample.where(F.col("place") <= examples_per_language).collect():
         by_language[lang].append(excerpt)
