@@ -51,6 +51,8 @@ def remove_repeats(
     A null text has no spans and no kept bytes and stays null; shorter texts than ``min_bytes`` stay whole, and
     texts of any length are searched whole. Every row is a document, so repeated rows are copies of each other,
     and ids may be null. An empty table stays empty, and a column called ``output_col`` is replaced.
+
+    ``docs`` is read three times and must give its rows in the same order each time, as a stored table does.
     """
     if min_bytes < 1 or 2 * (block_bytes + 2 * min_bytes) > MAX_SYMBOLS:
         raise ValueError(f"min_bytes must be positive, and block_bytes + 2 * min_bytes at most {MAX_SYMBOLS // 2}")
