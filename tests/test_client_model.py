@@ -24,7 +24,9 @@ def test_a_saved_model_scores_each_client_alike_in_any_company(spark, sample_dir
     np.testing.assert_allclose(scores, expected.optimal_scores(), atol=2e-5)
 
     model_path = str(tmp_path / "client_model.json")
-    assert all(None not in imputer.fills.values() for imputer in ClientModel.load(spark, model_path).fills.values())
+    complete = raw["installments_payments"].days_instalment
+    saved = ClientModel.load(spark, model_path).fills["installments_payments"].fills
+    assert complete.notna().all() and saved["days_instalment"] == complete.median()
     few = scores.index[:7]
     for name, frame in raw.items():
         (frame[frame.sk_id_curr.isin(few)] if "sk_id_curr" in frame else frame).to_parquet(tmp_path / f"{name}.parquet")
