@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from riskloom.llm.skew import summary_for_join
 from riskloom.runtime.scratch import materialize
 
+# A graph is far smaller than the corpus that the session's shuffle partitions were chosen for.
+EDGES_PER_FILE = 2_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked nodes, ``node`` and ``component``: the smallest node that it can reach.
@@ -19,8 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("one", "other").where("one != other")
     graph = materialize(ends.selectExpr("greatest(one, other) AS child", "least(one, other) AS parent").distinct())
+    files = max(edges.sparkSession.sparkContext.defaultParallelism, graph.count() // EDGES_PER_FILE)
     while not _is_star_forest(graph):
-        graph = materialize(_small_star(_large_star(graph)))
+        graph = materialize(_small_star(_large_star(graph)).coalesce(files))
     return graph.toDF("node", "component")
 
 

@@ -48,21 +48,20 @@ def link_similar(
     ``members`` is a stored table of ``group``, ``id`` and ``payload``, and only members of one group are compared.
     ``to_set`` turns a payload into distinct 64-bit numbers.
     """
-    large = materialize(members.groupBy("group").agg(F.ceil(tiling.load()).alias("blocks")).where("blocks > 1"))
-    if not large.count():
-        return _label_tiles(members.withColumn("tile", F.lit(0)), to_set, threshold).select("id", "label")
-
-    dealt = members.join(large, "group", "left").withColumn("tile", _block(F.coalesce("blocks", F.lit(1))))
-    labels = materialize(_label_tiles(_with_pivots(dealt, tiling.pivots), to_set, threshold))
-    in_parts = labels.join(large, "group").groupBy("group").agg((F.min("label") != F.max("label")).alias("open"))
-    in_parts = materialize(in_parts.where("open").select("group"))
-    if not in_parts.count():
+    slot = F.pmod(F.hash("id"), F.lit(tiling.pivots))
+    pivots = F.array_compact(F.array(*(F.min(F.when(slot == own, F.col("id"))) for own in range(tiling.pivots))))
+    groups = members.groupBy("group").agg(F.ceil(tiling.load()).alias("blocks"), pivots.alias("pivots"))
+    large = materialize(groups.where("blocks > 1"))
+    labels = materialize(_label_tiles(_first_tiles(members, large), to_set, threshold))
+
+    of_large = labels.where(F.col("blocks").isNotNull())
+    spread = of_large.groupBy("group").agg((F.min("label") != F.max("label")).alias("in_parts"))
+    in_parts = materialize(spread.where("in_parts").select("group"))
+    if in_parts.isEmpty():
         return labels.select("id", "label")
 
-    unsettled = dealt.join(in_parts, "group")
-    parts = labels.join(in_parts, "group").groupBy("group", "id").agg(F.min("label").alias("label"))
-    rest = unsettled.join(_loners(unsettled, to_set, threshold), ["group", "id"], "left_anti")
-    rest = materialize(rest.join(parts, ["group", "id"]).select("group", "id", "payload", "label"))
+    unsettled = of_large.join(in_parts, "group", "left_semi")
+    rest = materialize(unsettled.join(_loners(unsettled, to_set, threshold), ["group", "id"], "left_anti"))
     across = _label_tiles(_tiles_across_parts(rest, tiling), to_set, threshold)
     return labels.union(across).select("id", "label")
 
@@ -99,26 +98,31 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("id"), blocks)
 
 
-def _with_pivots(dealt: DataFrame, pivots: int) -> DataFrame:
-    """Add a copy of each large group's pivots to all of its tiles."""
-    slots = dealt.where("blocks > 1").groupBy("group", "blocks", F.pmod(F.hash("id"), F.lit(pivots)))
-    chosen = slots.agg(F.min(F.struct("id", "payload")).alias("member"))
-    tile = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    copies = chosen.select("group", "member.*", tile.alias("tile"), F.lit(True).alias("pivot"))
-    return dealt.unionByName(copies, allowMissingColumns=True)
+def _first_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Deal every member to its own tile, and a pivot to the others too; there it has no number of ``blocks``."""
+    dealt = members.join(large, "group", "left").withColumn("pivot", F.array_contains("pivots", F.col("id")))
+    own = _block(F.coalesce("blocks", F.lit(1)))
+    tiles = F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    placed = dealt.withColumn("tile", F.explode(tiles))
+    return placed.withColumn("blocks", F.when(F.col("tile") == own, F.col("blocks")))
 
 
 def _label_tiles(tiles: DataFrame, to_set: Callable, threshold: Fraction) -> DataFrame:
-    """Label each member with the first member of its tile that it is connected to; pivots come first."""
-    first = [F.desc("pivot")] if "pivot" in tiles.columns else []
-    ordered = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile", *first, "id")
+    """Label each member with the first member of its tile that it is connected to; pivots come first.
+
+    Rows with a number of ``blocks`` may have to be compared again, and keep their payload.
+    """
 
     def label(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (group, _), tile in groupby(rows, itemgetter(0, 1)):
-            ids, sets = zip(*((member, to_set(payload)) for _, _, member, payload in tile))
-            yield from zip(repeat(group), ids, (ids[root] for root in similar_components(sets, threshold)))
+        for tile, members in groupby(rows, itemgetter(0, 1)):
+            _, _, blocks, ids, payloads = zip(*members)
+            roots = similar_components(list(map(to_set, payloads)), threshold)
+            for own_blocks, member, payload, root in zip(blocks, ids, payloads, roots):
+                yield *tile, own_blocks, member, payload if own_blocks else None, ids[root]
 
-    return map_row_stream(ordered.select("group", "tile", "id", "payload"), label, "group long, id long, label long")
+    ordered = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile", F.desc("pivot"), "id")
+    labelled = "group long, tile long, blocks long, id long, payload binary, label long"
+    return map_row_stream(ordered.select("group", "tile", "blocks", "id", "payload"), label, labelled, 256)
 
 
 def _loners(dealt: DataFrame, to_set: Callable, threshold: Fraction) -> DataFrame:
@@ -170,4 +174,5 @@ def _tiles_across_parts(rest: DataFrame, tiling: Tiling) -> DataFrame:
     own = F.when(outside, _block(outer)).otherwise(outer + _block(inner))
     partner = F.explode(F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1))
     paired = rest.join(layout.where(outer > 0), "group").withColumn("own", own).withColumn("partner", partner)
-    return paired.withColumn("tile", F.least("own", "partner") * (outer + inner) + F.greatest("own", "partner"))
+    tile = F.least("own", "partner") * (outer + inner) + F.greatest("own", "partner")
+    return paired.withColumns({"tile": tile, "pivot": F.lit(False), "blocks": F.lit(None).cast("long")})
