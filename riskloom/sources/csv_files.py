@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -32,9 +32,9 @@ def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
 
 
-def has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any record spans several lines. All tasks search in parallel, however few the files are."""
-    return not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
+def _any_line(spark: SparkSession, path: str, condition: Column) -> bool:
+    """Whether any line's ``value`` meets a condition. All tasks search in parallel, however few the files are."""
+    return spark.read.text(path).where(condition).count() > 0
 
 
 def read_csv_text(
@@ -45,7 +45,7 @@ def read_csv_text(
     Files are split across tasks unless a field holds a line break; then each file takes one task. ``multiline``
     True skips the search for line breaks and never splits, and False makes a line break an error.
     """
-    spans_lines = multiline or has_line_breaks(spark, path)
+    spans_lines = multiline or _any_line(spark, path, ends_inside_quotes(F.col("value")))
     if spans_lines and multiline is False:
         raise ValueError(f"{path} has a line break inside a field, where one record per line was expected")
     schema = None if names is None else StructType([StructField(name, StringType()) for name in names])
@@ -113,19 +113,18 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV files, replacing earlier output, and return the table as stored there.
 
     Null and NaN become empty fields, and all text comes back as it was, even empty text or ``NA``. Only a table
-    of one column spells null as ``NA``, because readers skip blank lines. The returned frame is lazy, and its
-    files are split across tasks unless a line break was written.
+    of one column spells null as ``NA``, because readers skip blank lines. The returned frame is lazy. Files
+    with text are searched for line breaks, and are split across tasks if they have none.
     """
     spark, lone_column = df.sparkSession, len(df.columns) == 1
-    rows, texts, written = nan_to_null(df), text_columns(df), Observation()
-    if texts:
-        # Reading line by line would also take a byte order mark off the start of any record.
-        breaks = F.concat_ws("", *map(quoted, texts)).rlike(r"[\r\n\uFEFF]")
-        rows = rows.observe(written, F.bool_or(breaks).alias("breaks"))
-    rows.write.mode("overwrite").options(**_DIALECT, nullValue="NA" if lone_column else "").csv(path)
+    nan_to_null(df).write.mode("overwrite").options(**_DIALECT, nullValue="NA" if lone_column else "").csv(path)
     if exact := {column: feature for feature, column in feature_columns(df).items() if column != feature}:
         write_text(spark, f"{path}/{FEATURE_NAMES_FILE}", json.dumps(exact))
-    multiline = not "".join(df.columns).isprintable() or bool(texts and (lone_column or written.get.get("breaks")))
+    multiline = not "".join(df.columns).isprintable()
+    if text_columns(df):
+        # Reading line by line would also take a byte order mark off the start of any record.
+        awkward = ends_inside_quotes(F.col("value")) | F.col("value").startswith("\ufeff")
+        multiline = multiline or lone_column or _any_line(spark, path, awkward)
     # The parser gives an empty field without quotes the null value. One that no text has keeps "" apart from it.
     return _reader(spark, multiline).csv(path, df.schema, nullValue="NA" if lone_column else uuid.uuid4().hex)
 

@@ -26,7 +26,8 @@ def test_the_first_trees_score_like_a_shorter_fit_on_any_layout(spark, final_tab
     longer = fit_boosted_trees(train.repartition(5), feature_names(train), "target", "sk_id_curr", trees=4)
     cut_short = by_client(predict_by_stage(longer, test, [3, 4], ["sk_id_curr"]).where("n_trees = 3"))
     fitted_short = by_client(scoring.score_boosted_trees(final_tables, str(tmp_path), ModelSizes(boosted_trees=3)))
-    np.testing.assert_array_equal(cut_short, fitted_short)
+    # The two take the sigmoid of the same margin by different formulas.
+    np.testing.assert_allclose(cut_short, fitted_short, rtol=0, atol=5e-16)
     with pytest.raises(ValueError, match="5 trees of 4"):
         predict_by_stage(longer, test, [5], [])
 
