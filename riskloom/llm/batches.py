@@ -15,6 +15,17 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session has its own limit.
+
+    With Spark's default of 64 MB, each task holds several copies of a batch outside the heap. The setting has to
+    last, because it is read when a query runs.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -29,16 +40,16 @@ def byte_slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slic
     return (slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(values)]))
 
 
-def map_texts(
-    text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = SLICE_BYTES
-) -> Column:
+def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that ``function`` computes from slices of whole texts, prepared by ``text_or_empty``."""
+    bound_arrow_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in byte_slices(texts, max_bytes):
+            for rows in byte_slices(texts):
                 yield function(texts[rows])
+            pa.default_memory_pool().release_unused()
 
     return over_slices(text_or_empty(text))
 
@@ -50,6 +61,7 @@ def map_row_stream(
     rows_per_batch: int = 4096,
 ) -> DataFrame:
     """Turn each partition's rows, in their order, into other rows without holding the partition in memory."""
+    bound_arrow_batches(df.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from riskloom.llm.anchors import cut_passages
-from riskloom.llm.batches import SLICE_BYTES, byte_slices, flat_bytes, map_row_stream
+from riskloom.llm.batches import SLICE_BYTES, bound_arrow_batches, byte_slices, flat_bytes, map_row_stream
 from riskloom.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
 from riskloom.runtime.scratch import materialize, materialize_phase
 
@@ -94,6 +94,7 @@ def _marks(texts: DataFrame, window: int, grams: Sequence[int], block_bytes: int
 
 def _places_with_company(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The place of every passage whose anchor occurs more than once, or might within the passage itself."""
+    bound_arrow_batches(texts.sparkSession)
     slice_bytes = max(1, SLICE_BYTES * (window - gram + 8) // window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

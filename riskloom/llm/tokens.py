@@ -1,6 +1,5 @@
 """Token ids from a ``tokenizers`` file, cut into pieces that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterator
 from functools import partial
@@ -41,7 +40,7 @@ def token_pieces(
     """
     build = partial(_Cutter, max_tokens=max_tokens, end_id=end_id)
     cutter = once_per_worker(docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8"), build)
-    pieces = map_texts(docs[text_col], lambda texts: cutter().pieces(texts), _PIECES, max_bytes=4 << 20)
+    pieces = map_texts(docs[text_col], lambda texts: cutter().pieces(texts), _PIECES)
     cut = docs.select(docs[id_col].alias("document"), F.posexplode(pieces).alias("piece", "tokens"))
     return cut.select(F.col("document").alias(id_col), "piece", "tokens.*")
 
@@ -52,7 +51,7 @@ class _Cutter:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        marks_word_ends = json.loads(definition)["model"].get("end_of_word_suffix")
+        marks_word_ends = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         by_word = marks_word_ends and sum(self.encode_words(_PROBE.split()), []) == self.encode_text(_PROBE)
         self.cache = WordCache(self.encode_words) if by_word else None
 

@@ -12,7 +12,7 @@ class WordCache:
     Frequent words turn up early, so a full cache keeps what it has and encodes other words again when they recur.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], max_bytes: int = 32 << 20) -> None:
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], max_bytes: int = 24 << 20) -> None:
         self.encode_words = encode_words
         self.max_bytes = max_bytes
         self.words = pa.array([], pa.string())
