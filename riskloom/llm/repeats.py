@@ -68,7 +68,9 @@ def remove_repeats(
         return marks.groupBy(*_TEXT).agg(F.collect_set(F.array("start", "stop")).alias("marks"))
 
     marked = rows.join(materialize_phase(docs.sparkSession, marks_by_text), _TEXT, "left")
-    remainder = F.arrow_udf(_remainders, _REMAINDER)(F.when(F.col("marks").isNotNull(), data), "marks")
+    # Spark would run a deterministic function again, in a second worker, for a filter on its result.
+    cut = F.arrow_udf(_remainders, _REMAINDER).asNondeterministic()
+    remainder = cut(F.when(F.col("marks").isNotNull(), data), "marks")
     result = F.coalesce(remainder, F.struct(F.array(), data, original).cast(_REMAINDER))
     others = (F.col("row")[name].alias(name) for name in docs.drop(output_col).columns)
     return marked.select(*others, result.alias(output_col))
