@@ -1,7 +1,7 @@
 """Language identification by compression: a text is in the language whose dictionary shrinks it most.
 
 Each language has a Zstandard raw-content dictionary made of phrases from its training texts. A text is compressed
-with every dictionary, and the verdict is rejected when the runner-up does nearly as well as the winner.
+with every dictionary, and the choice is rejected when the runner-up does nearly as well as the winner.
 """
 
 import random
@@ -27,7 +27,7 @@ WINDOW_BYTES = 2048
 
 _PHRASE_WORDS = 3
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
-_VERDICT = "struct<lang: string, score: double, margin: double, accepted: boolean>"
+_RESULT = "struct<lang: string, score: double, margin: double, accepted: boolean>"
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def identify_language(
     and a column that is already called ``output_col`` is replaced.
     """
     classifier = once_per_worker(docs.sparkSession, model.dictionaries, partial(_Classifier, min_margin=min_margin))
-    return docs.withColumn(output_col, map_texts(docs[text_col], lambda texts: classifier().judge(texts), _VERDICT))
+    return docs.withColumn(output_col, map_texts(docs[text_col], lambda texts: classifier().judge(texts), _RESULT))
 
 
 def _words(texts: pa.Array) -> Iterator[list[bytes]]:

@@ -55,12 +55,12 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     held_out = _fold(3) == 1
     judged = identify_language(docs, fit_language_model(docs.where(~held_out)))
-    verdict = F.col("language")
+    language = F.col("language")
     return judged.select(
         "doc_id",
         held_out.alias("held_out"),
-        verdict.lang.alias("lang_pred"),
-        *(verdict[name].alias(name) for name in ("score", "margin", "accepted")),
+        language.lang.alias("lang_pred"),
+        *(language[name].alias(name) for name in ("score", "margin", "accepted")),
     )
 
 

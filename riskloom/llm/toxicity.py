@@ -27,7 +27,7 @@ KNOWN_INSULTS = {word: weight for weight, words in INSULT_WEIGHTS.items() for wo
 
 _TOKEN_PATTERN = WORD_PATTERN + '|[,"“”«»]'
 _CLAUSE_END = r"[.!?;\n]+"
-_VERDICT = "struct<score: double, toxic: boolean, clauses: long>"
+_RESULT = "struct<score: double, toxic: boolean, clauses: long>"
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ def score_toxicity(
         scores[found] = logistic(odds + model.evidence_slope * np.log(evidence[found])).clip(model.background)
         return pa.StructArray.from_arrays([scores, scores >= 0.5, clauses], ["score", "toxic", "clauses"])
 
-    return docs.withColumn(output_col, map_texts(docs[text_col], judge, _VERDICT))
+    return docs.withColumn(output_col, map_texts(docs[text_col], judge, _RESULT))
 
 
 def log_length(texts: pa.Array) -> np.ndarray:

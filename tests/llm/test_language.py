@@ -16,7 +16,7 @@ def training(table):
     return table(LABELLED, *examples, ("north", None), (None, prose(50, 1)), ("digits", "12 34"))
 
 
-def verdicts(judged) -> list[tuple]:
+def choices(judged) -> list[tuple]:
     return [row[1:] for row in rows(judged.select("doc_id", "language.lang", "language.accepted"))]
 
 
@@ -32,14 +32,14 @@ def test_odd_rows(training, documents):
     docs = documents(None, "", "12, 34 — 😀", "q", prose(150_000, 100, "south"), repeated, repeated)
     judged = identify_language(docs.withColumn("language", F.lit("old")), fit_language_model(training))
     undetermined = [("und", False)] * 3
-    assert verdicts(judged) == [*undetermined, ("north", False), ("south", True), ("east", True), ("east", True)]
+    assert choices(judged) == [*undetermined, ("north", False), ("south", True), ("east", True), ("east", True)]
     assert judged.columns == ["doc_id", "text", "language"]
 
 
 def test_an_even_mix_of_two_languages_is_rejected(training, documents):
     mixed = f"{prose(330, 101, 'south')[:1750]} {prose(330, 101, 'east')[:1950]}"
     judged = identify_language(documents(mixed, mixed[:1500]), fit_language_model(training), min_margin=0.1)
-    assert [accepted for _, accepted in verdicts(judged)] == [False, True]
+    assert [accepted for _, accepted in choices(judged)] == [False, True]
 
 
 def test_the_model_is_bounded_and_independent_of_the_partitioning(training):
@@ -53,6 +53,6 @@ def test_the_model_is_bounded_and_independent_of_the_partitioning(training):
 
 def test_models_of_no_language_and_of_one(table, documents):
     nothing = fit_language_model(table(LABELLED))
-    assert verdicts(identify_language(documents("text"), nothing)) == [("und", False)]
-    assert verdicts(identify_language(documents("text"), LanguageModel({"only": b"some text"}))) == [("only", True)]
+    assert choices(identify_language(documents("text"), nothing)) == [("und", False)]
+    assert choices(identify_language(documents("text"), LanguageModel({"only": b"some text"}))) == [("only", True)]
     assert identify_language(documents(), nothing).count() == 0
