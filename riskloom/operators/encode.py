@@ -96,22 +96,42 @@ class CardinalityEncoder(FittedStep):
         return self.one_hot.transform(self.label.transform(dataset))
 
 
-def fit_one_hot(
-    df: DataFrame, cols: Sequence[str] | None = None, drop_first: bool = False, max_indicators: int = MAX_INDICATORS
-) -> OneHotEncoder:
-    """Learn the sorted values of the given or else all text columns, optionally without each one's smallest.
+@dataclass(frozen=True)
+class Vocabulary:
+    """For each text column, its values in sorted order and the rows that hold each."""
+
+    counts: Mapping[str, Mapping[str, int]]
+
+    def modes(self) -> dict[str, str | None]:
+        """Each column's most frequent value; the smallest wins a tie, and a column without values has none."""
+        return {name: max(counts, key=counts.get, default=None) for name, counts in self.counts.items()}
+
+    def encoder(self, drop_first: bool = False) -> OneHotEncoder:
+        """Indicators for all values, optionally without each column's smallest."""
+        return OneHotEncoder({name: list(counts)[int(drop_first) :] for name, counts in self.counts.items()})
+
+
+def fit_vocabulary(
+    df: DataFrame, cols: Sequence[str] | None = None, max_indicators: int = MAX_INDICATORS
+) -> Vocabulary:
+    """Count the values of the given or else all text columns in one pass.
 
     More than ``max_indicators`` values in all are an error; a vocabulary is never cut short.
     """
-    levels = {name: [] for name in (text_columns(df) if cols is None else cols)}
-    if not levels:
-        return OneHotEncoder({})
-    vocabulary = level_counts(df, list(levels)).select("column_name", "value").take(max_indicators + 1)
-    if len(vocabulary) > max_indicators:
+    counts = {name: {} for name in (text_columns(df) if cols is None else cols)}
+    levels = level_counts(df, list(counts)).take(max_indicators + 1) if counts else []
+    if len(levels) > max_indicators:
         raise ValueError(f"Over {max_indicators} values are too many; use label_encode or raise max_indicators")
-    for name, value in sorted(vocabulary):
-        levels[name].append(value)
-    return OneHotEncoder({name: values[1:] if drop_first else values for name, values in levels.items()})
+    for name, value, n_rows in sorted(levels):
+        counts[name][value] = n_rows
+    return Vocabulary(counts)
+
+
+def fit_one_hot(
+    df: DataFrame, cols: Sequence[str] | None = None, drop_first: bool = False, max_indicators: int = MAX_INDICATORS
+) -> OneHotEncoder:
+    """Learn indicators for the values that ``fit_vocabulary`` finds, optionally without each column's smallest."""
+    return fit_vocabulary(df, cols, max_indicators).encoder(drop_first)
 
 
 def one_hot(df: DataFrame, cols: Sequence[str] | None = None, max_indicators: int = MAX_INDICATORS) -> DataFrame:

@@ -6,10 +6,10 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 
 from riskloom.ml.selection import FULL_RANKING, REPORTED_FEATURES, Ranking, feature_list, select_cumulative, select_top
-from riskloom.operators.clean import Cleaner, fit_cleaner
+from riskloom.operators.clean import drop_sparse_columns
 from riskloom.operators.columns import keep_columns, nan_to_null, numeric_columns, split_features_label, text_columns
-from riskloom.operators.encode import MAX_INDICATORS, OneHotEncoder, fit_one_hot
-from riskloom.operators.impute import fill_constant, fit_imputer, impute_mean
+from riskloom.operators.encode import MAX_INDICATORS, OneHotEncoder, fit_one_hot, fit_vocabulary
+from riskloom.operators.impute import Imputer, fill_constant, fit_fills, fit_imputer, impute_mean
 from riskloom.runtime.concurrency import concurrently
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.schemas import CLIENT, LABEL
@@ -26,16 +26,21 @@ class SelectedApplications(NamedTuple):
     importances: DataFrame | None
 
 
-def _fit_preparation(train: DataFrame, max_indicators: int, keep: Sequence[str] = ()) -> tuple[Cleaner, OneHotEncoder]:
-    cleaner = fit_cleaner(train, "mean", exclude=[CLIENT, LABEL], keep=keep)
-    texts = text_columns(train, exclude=cleaner.dropped)
-    return cleaner, fit_one_hot(train, texts, drop_first=True, max_indicators=max_indicators)
+def _fit_preparation(train: DataFrame, max_indicators: int) -> tuple[Imputer, OneHotEncoder]:
+    """Fills by mean and mode, and the indicators. One count of the text values gives both modes and indicators."""
+    means, vocabulary = concurrently(
+        train.sparkSession,
+        lambda: fit_fills(train, dict.fromkeys(numeric_columns(train, exclude=[CLIENT, LABEL]), "mean")),
+        lambda: fit_vocabulary(train, text_columns(train, exclude=[CLIENT, LABEL]), max_indicators),
+    )
+    return Imputer({**means.fills, **vocabulary.modes()}, means.fractional), vocabulary.encoder(drop_first=True)
 
 
 def encode_training_applications(train: DataFrame, max_indicators: int = MAX_INDICATORS) -> DataFrame:
     """Drop the sparse columns, fill with mean and mode, and encode text without each column's first value."""
-    cleaner, encoder = _fit_preparation(train, max_indicators)
-    return encoder.transform(cleaner.transform(train))
+    train = drop_sparse_columns(train, keep=[CLIENT, LABEL])
+    imputer, encoder = _fit_preparation(train, max_indicators)
+    return encoder.transform(imputer.transform(train))
 
 
 def encode_applications(
@@ -50,11 +55,15 @@ def encode_applications(
     The test table's gaps are filled from its ``own`` rows or from ``train``. The latter makes a client's
     features independent of the clients who are scored with them.
     """
-    cleaner, encoder = _fit_preparation(train, max_indicators, keep)
-    train = cleaner.transform(train)
+    train = drop_sparse_columns(train, keep=[CLIENT, LABEL, *keep])
     test = keep_columns(test, [name for name in train.columns if name != LABEL])
-    imputer = fit_imputer(test, "mean", exclude=[CLIENT]) if test_stats == "own" else cleaner.imputer
-    return TrainTest(encoder.transform(train), encoder.transform(imputer.transform(test)))
+    (imputer, encoder), own_imputer = concurrently(
+        train.sparkSession,
+        lambda: _fit_preparation(train, max_indicators),
+        lambda: fit_imputer(test, "mean", exclude=[CLIENT]) if test_stats == "own" else None,
+    )
+    train, test = imputer.transform(train), (own_imputer or imputer).transform(test)
+    return TrainTest(encoder.transform(train), encoder.transform(test))
 
 
 def application_importances(encoded_train: DataFrame, ranking: Ranking = FULL_RANKING) -> DataFrame:

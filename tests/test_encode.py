@@ -3,6 +3,7 @@ import pytest
 
 from riskloom.operators import encode
 from riskloom.operators.columns import align_schema, feature_columns, keep_columns
+from riskloom.operators.impute import fit_imputer
 from riskloom.runtime.scratch import materialize
 from riskloom.sources.tables import read_table
 from tests.support import rows
@@ -23,6 +24,13 @@ def test_indicators_equal_those_of_pandas(spark, awkward_dir, drop_first):
     assert rows(encoded) == sorted(expected.itertuples(index=False, name=None))
 
 
+def test_a_vocabulary_gives_the_same_modes_as_an_imputer(table):
+    values = [("b", "😀", None), ("b", "\uffff", None), ("a", None, None)]
+    texts = table("clear string, tied string, void string", *values)
+    expected = {"clear": "b", "tied": "\uffff", "void": None}
+    assert encode.fit_vocabulary(texts).modes() == fit_imputer(texts).fills == expected
+
+
 def test_unseen_values_give_zeros(table):
     encoder = encode.fit_one_hot(table("c string", "a", "b"))
     assert rows(encoder.transform(table("c string", "A", "b"))) == [(0, 0), (0, 1)]
