@@ -88,4 +88,6 @@ def running_total(
     offsets = [_sum_of_earlier_slices(F.sum(term)).alias(total) for total, term in terms.items()]
     so_far = Window.partitionBy(_SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     totals = {total: F.col(quoted(total)) + F.sum(term).over(so_far) for total, term in terms.items()}
-    return _with_slice_values(sliced, *offsets).withColumns(totals).drop(_SLICE)
+    # Each slice is one stored file and gets its own task. The window's own hashing would pile up several in some.
+    dealt = _with_slice_values(sliced, *offsets).repartitionById(max(1, len(sliced.inputFiles())), F.col(_SLICE))
+    return dealt.withColumns(totals).drop(_SLICE)

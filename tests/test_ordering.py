@@ -36,6 +36,12 @@ def test_running_totals_add_tied_rows_one_at_a_time(repetitive):
     assert rows(totals.select("rank", "total")) == list(enumerate(expected, start=1))
 
 
+def test_every_slice_of_a_running_total_has_a_task_of_its_own(repetitive):
+    totals = ordering.running_total(repetitive, "v", ["v"], rank="rank").withColumn("task", F.spark_partition_id())
+    tasks = rows(totals.groupBy("task").agg(F.min("rank"), F.max("rank"), F.count("*")))
+    assert len(tasks) == 8 and all(last - first + 1 == size for _, first, last, size in tasks)
+
+
 def test_missing_values_add_nothing_to_a_running_total(table):
     values = table("id int, v double", (1, None), (2, 0.5), (3, math.nan), (4, 0.25))
     assert rows(ordering.running_total(values, "v", ["id"]).drop("v")) == [(1, 0), (2, 0.5), (3, 0.5), (4, 0.75)]
