@@ -35,7 +35,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length", po
     pieces = pieces.drop(*_PLACEMENT)
     stored = materialize(pieces.select(F.struct("*").alias("piece"), pieces[length_col].cast("long").alias("length")))
     pools = max(1, math.ceil(stored.count() / pool_size))
-    dealt = stored.withColumn("draw", F.xxhash64("piece")).withColumn("pool", F.pmod("draw", F.lit(pools)))
+    # Spark refuses to hash a map, but not its JSON.
+    draw = F.xxhash64(F.to_json("piece") if "map<" in pieces.schema.simpleString() else "piece")
+    dealt = stored.withColumn("draw", draw).withColumn("pool", F.pmod("draw", F.lit(pools)))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("draw")

@@ -89,3 +89,12 @@ def test_odd_pieces_and_assembly(table):
     assert rows(packed.drop("ids")) == [(2, "p", 0, 0), (2, "p", 0, 2), (6, "q", None, None), (None,) * 4]
     assert rows(assemble_sequences(packed)) == [(0, b"aaaa", [0, 2])]
     assert pack_pieces(table(schema), 5).count() == 0
+
+
+def test_columns_that_hold_maps_travel_with_their_piece(spark):
+    pieces = spark.range(6).selectExpr("2 AS length", "map('id', id) AS tags", "array(map(id, 1)) AS `more.tags`")
+    columns = "tags.id", "sequence_id", "offset"
+    placed = rows(pack_pieces(pieces, 4).select(*columns))
+    assert [row[0] for row in placed] == list(range(6))
+    assert sorted(row[1:] for row in placed) == [(sequence, offset) for sequence in range(3) for offset in (0, 2)]
+    assert placed == rows(pack_pieces(pieces.orderBy(F.desc("tags.id")), 4).select(*columns))
