@@ -52,7 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("input", help="folder with one CSV file or folder per raw table")
     predict.add_argument("output", help="folder for the stage tables and predictions; earlier ones are replaced")
     for name, default in asdict(FULL_SIZE).items():
-        predict.add_argument("--" + name.replace("_", "-"), type=int, default=default, help="default: %(default)s")
+        shown = "by the size of the table" if default is None else default
+        predict.add_argument("--" + name.replace("_", "-"), type=int, default=default, help=f"default: {shown}")
     predict.add_argument(
         "--line-breaks-in",
         nargs="*",
