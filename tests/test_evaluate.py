@@ -1,10 +1,13 @@
+from types import SimpleNamespace
+
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.ml.evaluate import approx_roc_auc, roc_auc
+from riskloom.ml.evaluate import approx_roc_auc, compare_models, predict_with_each, roc_auc
 from riskloom.queries import models
 from tests.support import pairwise_auc, rows, run_sql
 
@@ -57,3 +60,18 @@ def test_every_loan_column_is_screened(spark, request, tables):
         labels = loans.target[loans[feature].notna()]
         assert (n_positive, n_negative) == (labels.sum(), len(labels) - labels.sum())
         assert area == pytest.approx(pairwise_auc(loans.target, loans[feature]), abs=0.005)
+
+
+def test_compared_models_score_each_row_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        calls.add(1)
+        return value / 100
+
+    model = SimpleNamespace(transform=lambda df: df.withColumn("probability", counted("id")))
+    clients = spark.range(100).selectExpr("id", "'train' AS split", "int(id >= 50) AS label")
+    scored = predict_with_each({"a": model, "b": model}, clients, ["split", "label"])
+    assert sorted(compare_models(scored, "label").collect()) == [(name, "train", 100, 50, 1.0) for name in "ab"]
+    assert calls.value == 200
