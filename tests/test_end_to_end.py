@@ -96,3 +96,12 @@ def test_feature_tables_must_match_and_be_complete(table):
         check_feature_tables(TrainTest(train, table("sk_id_curr int, b double", (2, 1.0))))
     with pytest.raises(ValueError, match="Gaps are left in test.a"):
         check_feature_tables(TrainTest(train, table("sk_id_curr int, a double", (2, None))))
+
+
+def test_the_command_leaves_task_sizes_to_the_fits_unless_one_is_given(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(cli, "raw_files_to_predictions", lambda *arguments, **options: asked.append(arguments[3]))
+    for options in ([], ["--rows-per-partition=500"]):
+        cli.main(["predict", "input", "output", *options])
+    assert [sizes.rows_per_partition for sizes in asked] == [None, 500]
+    assert [sizes.ranking.rows_per_partition for sizes in asked] == [None, 500]
