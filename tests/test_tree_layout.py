@@ -33,3 +33,9 @@ def test_partitions_grow_to_a_bounded_size_before_more_are_added():
 
 def test_the_boosting_curve_is_fitted_on_few_partitions(boosted_partitions):
     assert boosted_partitions(lambda tables: scoring.boosting_curve(tables.train)) == 6
+
+
+def test_boosted_scores_are_fitted_on_few_partitions_unless_a_size_is_given(boosted_partitions, tmp_path):
+    sizes = scoring.ModelSizes(rows_per_partition=10_000)
+    assert boosted_partitions(lambda tables: scoring.score_boosted_trees(tables, str(tmp_path))) == 6
+    assert boosted_partitions(lambda tables: scoring.score_boosted_trees(tables, str(tmp_path), sizes)) == 20
