@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
@@ -63,3 +64,23 @@ def test_one_class_gives_no_splits_and_gaps_are_refused(spark):
     assert set(scores(forest, train)) == {1} and set(forest.importances()) == {0}
     with pytest.raises(ValueError, match="fill the gaps first"):
         fit_binned_forest(train.selectExpr("*", "nullif(flag, 1) AS x"), ["x"], "label", "id", 3, 10, True, 42)
+
+
+def packed_rows(n_rows, n_bins):
+    random = np.random.default_rng(0)
+    hashes = random.integers(0, 2**64, n_rows, np.uint64)
+    bins = random.integers(0, n_bins, (n_rows, 4), np.int8)
+    labels = (random.random(n_rows) < bins[:, 0] // 8 / 6).astype(np.int8)
+    columns = {"hashes": hashes, "labels": labels, "bins": bins}
+    return pa.record_batch({name: [values.tobytes()] for name, values in columns.items()}), hashes, labels, bins
+
+
+@pytest.mark.parametrize("n_rows, n_bytes", [(100, 1), (1000, 2), (100_000, 4)])
+def test_counts_are_shuffled_in_as_few_bytes_as_fit(n_rows, n_bytes):
+    level = binned_forest._Level({0: binned_forest._new_leaves(0, 0, np.zeros(1))}, 0, 4, np.ones(2), 42)
+    parts = packed_rows(n_rows, 1), packed_rows(300, 32)
+    counted = [next(level._count([batch])) for batch, *_ in parts]
+    assert len(counted[0]["counts"][0].as_py()) == 2 * 32 * 2 * n_bytes
+    hashes, labels = (np.concatenate([part[index] for part in parts]) for index in (1, 2))
+    (tree,) = next(level._split(counted)).to_pylist()
+    assert tree["share"][0] == pytest.approx(np.average(labels, weights=binned_forest._bootstrap(hashes, 0)))
