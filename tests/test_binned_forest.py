@@ -84,3 +84,24 @@ def test_counts_are_shuffled_in_as_few_bytes_as_fit(n_rows, n_bytes):
     hashes, labels = (np.concatenate([part[index] for part in parts]) for index in (1, 2))
     (tree,) = next(level._split(counted)).to_pylist()
     assert tree["share"][0] == pytest.approx(np.average(labels, weights=binned_forest._bootstrap(hashes, 0)))
+
+
+def test_ten_levels_are_counted_without_following_single_rows_and_all_counts_are_exact(monkeypatch):
+    batch, hashes, labels, bins = packed_rows(20_001, 32)
+    tree, rows = binned_forest._new_leaves(0, 0, np.zeros(1)), np.arange(len(bins))
+    follow = binned_forest._Tree.leaves
+    for depth in range(12):
+        level = binned_forest._Level({3: tree}, depth, 4, np.ones(2), 42)
+        candidates = level._candidates(3)
+        nodes = follow(tree, bins, rows * 4) - np.count_nonzero(tree.level < depth)
+        own, expected = nodes >= 0, np.zeros((2, len(candidates), 32, 2), np.int64)
+        for slot, features in enumerate(candidates[nodes[own]].T):
+            cells = slot, nodes[own], bins[rows[own], features], labels[own]
+            np.add.at(expected, cells, binned_forest._bootstrap(hashes, 3)[own])
+
+        monkeypatch.setattr(binned_forest._Tree, "leaves", None if depth < 10 else follow)
+        counts = next(level._count([batch]))["counts"][0].as_py()
+        assert counts == expected.astype(np.min_scalar_type(expected.max())).tobytes()
+        assert not any(next(level._count([]))["counts"][0].as_py())
+        tree = level._grown(3, expected)
+    assert own.any() and not own.all()
